@@ -28,11 +28,9 @@ def epoch_to_timestamp(col: Column) -> Column:
     The fraction is dropped by flooring; text that is not a number, or a
     number outside the timestamp range, gives null.
     """
-    seconds = F.floor(col.try_cast("decimal(38,18)")).try_cast("bigint")
-    return F.when(
-        seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS),
-        F.timestamp_add("SECOND", seconds, ntz("1970-01-01 00:00:00")),
-    )
+    seconds = F.when(col.rlike("[0-9]"), F.floor(col.try_cast("decimal(38,18)")).try_cast("bigint"))
+    in_range = F.when(seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), seconds)
+    return F.timestamp_add("SECOND", in_range, ntz("1970-01-01 00:00:00"))
 
 
 def parse_timestamp(col: Column) -> Column:

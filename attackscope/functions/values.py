@@ -7,6 +7,22 @@ from pyspark.sql import functions as F
 
 # Leading or trailing white space, Unicode-aware (tabs, no-break spaces, ...).
 _EDGE_SPACE = r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$"
+# Text that can be a number has a digit, or names NaN or infinity.
+_MAY_BE_NUMBER = r"[0-9]|(?i)nan|inf"
+
+
+def may_be_number(col: Column) -> Column:
+    """False for text that no numeric cast accepts (``-``, ``NaN`` for integers aside).
+
+    A failed cast costs far more than this check, and log fields are ``-``
+    for a large share of rows, so casts are guarded by it. It only rules out
+    text the cast would reject anyway, so results do not change.
+    """
+    return col.rlike(_MAY_BE_NUMBER)
+
+
+def _has_digit(col: Column) -> Column:
+    return col.rlike("[0-9]")
 
 
 def empty_to_null(col: Column) -> Column:
@@ -16,12 +32,12 @@ def empty_to_null(col: Column) -> Column:
 
 def integer_or_null(col: Column, type_name: str = "bigint") -> Column:
     """Integer text as a number; anything else (``-``, ``NaN``, ``1.5``) gives null."""
-    return col.try_cast(type_name)
+    return F.when(_has_digit(col), col.try_cast(type_name))
 
 
 def number_or_null(col: Column) -> Column:
     """Numeric text as a double; anything else gives null."""
-    return col.try_cast("double")
+    return F.when(may_be_number(col), col.try_cast("double"))
 
 
 def whole_number_or_zero(col: Column) -> Column:
@@ -30,12 +46,13 @@ def whole_number_or_zero(col: Column) -> Column:
     Null, non-numeric or out-of-range text gives 0. Exported byte counts are
     written from doubles, so the text goes through a decimal first.
     """
-    return F.coalesce(col.try_cast("decimal(38,6)").try_cast("bigint"), F.lit(0).cast("bigint"))
+    whole = F.when(_has_digit(col), col.try_cast("decimal(38,6)").try_cast("bigint"))
+    return F.coalesce(whole, F.lit(0).cast("bigint"))
 
 
 def duration_or_zero(col: Column) -> Column:
     """Duration text as ``decimal(15,6)``; ``-``, null or non-numeric give 0."""
-    return F.coalesce(col.try_cast("decimal(15,6)"), F.lit(0).cast("decimal(15,6)"))
+    return F.coalesce(F.when(_has_digit(col), col.try_cast("decimal(15,6)")), F.lit(0).cast("decimal(15,6)"))
 
 
 def encode_label(col: Column) -> Column:

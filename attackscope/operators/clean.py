@@ -6,7 +6,7 @@ built-in, so the whole parse runs inside one whole-stage-codegen span.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attackscope.constants import RAW_FIELDS
@@ -28,10 +28,15 @@ def flow_lines(lines: DataFrame) -> DataFrame:
     return lines.where((line != "") & ~line.startswith("#"))
 
 
-def _fields(line: Column) -> dict[str, Column]:
-    """The 21 raw fields of a line by position; absent or empty fields are null."""
-    parts = F.split(line, "\t", -1)
-    return {name: empty_to_null(F.get(parts, i)) for i, name in enumerate(RAW_FIELDS)}
+def _raw_fields(lines: DataFrame) -> DataFrame:
+    """The 21 raw fields of each line by position; absent or empty fields are null.
+
+    The line is split once into an array column, and the fields are read
+    from it in a second projection; Catalyst keeps the two projections apart
+    because the split is not cheap to repeat.
+    """
+    parts = lines.select(F.split(F.col("line"), "\t", -1).alias("_fields"))
+    return parts.select(*[empty_to_null(F.get(F.col("_fields"), i)).alias(name) for i, name in enumerate(RAW_FIELDS)])
 
 
 def parse_flows(lines: DataFrame) -> DataFrame:
@@ -44,33 +49,30 @@ def parse_flows(lines: DataFrame) -> DataFrame:
     ``-`` becomes ``Benign``. Counts and ports that are not integer text, and
     durations that are not numbers, are null.
     """
-    raw = _fields(F.col("line"))
-    trailer = F.split(raw["trailer"], r"\s+", -1)
-    label = F.get(trailer, 1)
-    family = F.get(trailer, 2)
+    raw = _raw_fields(flow_lines(lines)).withColumns(
+        {
+            "_trailer": F.split(F.col("trailer"), r"\s+", -1),
+            "timestamp": epoch_to_timestamp(F.col("timestamp")),
+        }
+    )
+    label = F.get(F.col("_trailer"), 1)
+    family = F.get(F.col("_trailer"), 2)
     typed = {
-        "timestamp": epoch_to_timestamp(raw["timestamp"]),
-        "connection_uid": raw["connection_uid"],
-        "source_ip": raw["source_ip"],
-        "source_port": integer_or_null(raw["source_port"], "int"),
-        "destination_ip": raw["destination_ip"],
-        "destination_port": integer_or_null(raw["destination_port"], "int"),
-        "conn_proto": raw["conn_proto"],
-        "app_proto_service": raw["app_proto_service"],
-        "conn_duration": number_or_null(raw["conn_duration"]),
-        "orig_bytes": integer_or_null(raw["orig_bytes"]),
-        "resp_bytes": integer_or_null(raw["resp_bytes"]),
-        "conn_state": raw["conn_state"],
-        "missed_bytes": integer_or_null(raw["missed_bytes"]),
-        "conn_history": raw["conn_history"],
-        "orig_pkts": integer_or_null(raw["orig_pkts"]),
-        "orig_ip_bytes": integer_or_null(raw["orig_ip_bytes"]),
-        "resp_pkts": integer_or_null(raw["resp_pkts"]),
-        "resp_ip_bytes": integer_or_null(raw["resp_ip_bytes"]),
+        "timestamp": F.col("timestamp"),
+        "source_port": integer_or_null(F.col("source_port"), "int"),
+        "destination_port": integer_or_null(F.col("destination_port"), "int"),
+        "conn_duration": number_or_null(F.col("conn_duration")),
+        "orig_bytes": integer_or_null(F.col("orig_bytes")),
+        "resp_bytes": integer_or_null(F.col("resp_bytes")),
+        "missed_bytes": integer_or_null(F.col("missed_bytes")),
+        "orig_pkts": integer_or_null(F.col("orig_pkts")),
+        "orig_ip_bytes": integer_or_null(F.col("orig_ip_bytes")),
+        "resp_pkts": integer_or_null(F.col("resp_pkts")),
+        "resp_ip_bytes": integer_or_null(F.col("resp_ip_bytes")),
         "label": F.when(label == "benign", F.lit("Benign")).otherwise(label),
         "malware_name": F.when(family == "-", F.lit("Benign")).otherwise(family),
     }
-    return flow_lines(lines).select(*[typed[name].alias(name) for name in FLOW_COLUMNS])
+    return raw.select(*[typed.get(name, F.col(name)).alias(name) for name in FLOW_COLUMNS])
 
 
 def malformed_lines(lines: DataFrame, expected_fields: int = len(RAW_FIELDS)) -> DataFrame:
