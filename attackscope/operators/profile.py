@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attackscope.constants import ATTACK_1, ATTACK_2, ATTACK_FAMILY, TOP_K, TimeWindow
-from attackscope.functions import in_window
+from attackscope.functions import in_window, ntz
 
 # The windows of the attack profile: the whole extract, then each attack.
 PROFILE_WINDOWS: tuple[TimeWindow | None, ...] = (None, ATTACK_1, ATTACK_2)
@@ -37,8 +37,19 @@ def family_is(df: DataFrame, family: str = ATTACK_FAMILY) -> DataFrame:
 
 
 def within(df: DataFrame, window: TimeWindow | None) -> DataFrame:
-    """Rows inside a closed time window; ``None`` keeps every row."""
-    return df if window is None else df.where(in_window(F.col("timestamp"), window))
+    """Rows inside a closed time window; ``None`` keeps every row.
+
+    On a table laid out by ``event_date`` the matching date range is added,
+    so Spark reads only the partitions of the window's days.
+    """
+    if window is None:
+        return df
+    condition = in_window(F.col("timestamp"), window)
+    if "event_date" in df.columns:
+        condition = condition & F.col("event_date").between(
+            F.to_date(ntz(window.start)), F.to_date(ntz(window.end))
+        )
+    return df.where(condition)
 
 
 def value_counts(df: DataFrame, key: str, count_name: str = "total_count") -> DataFrame:

@@ -99,13 +99,18 @@ def exact_quantiles(
     """Exact cuts: the smallest value v with at least ``p * n`` baseline values at most v.
 
     Same shape as :func:`approx_quantiles`; null cuts on an empty baseline.
-    Works on counts per distinct value, then narrows each target rank down
+    Works on counts per distinct value (computed once, with a checkpoint in
+    the session's checkpoint folder), then narrows each target rank down
     through three levels of value buckets, ranking at most 2^22 buckets per
     metric and probability at each level.
     """
     long = baseline.unpivot([], list(metrics), "metric", "value")
-    counts = long.groupBy("metric", F.col("value").cast("bigint").alias("value")).agg(
-        F.count(F.lit(1)).alias("cnt")
+    # One row per metric and distinct value; every radix level reads it, so it
+    # is checkpointed once to the shared folder instead of re-reading the flows.
+    counts = (
+        long.groupBy("metric", F.col("value").cast("bigint").alias("value"))
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .checkpoint(eager=True)
     )
     totals = counts.groupBy("metric").agg(F.sum("cnt").alias("n"))
     probs = baseline.sparkSession.range(1).select(
