@@ -114,6 +114,26 @@ def _window_names(windows: Sequence[TimeWindow | None]) -> Column:
     return F.filter(F.array(*tags), lambda name: name.isNotNull())
 
 
+def source_fan_out(
+    ddos_ip: DataFrame,
+    windows: Sequence[TimeWindow | None] = PROFILE_WINDOWS,
+    family: str = ATTACK_FAMILY,
+) -> DataFrame:
+    """Per window and source of a family: flows, distinct destinations, destination and source ports.
+
+    A flood hits few destinations from many source ports; a scan touches
+    many destinations or ports. One row per window and source address (null
+    its own); distinct counts ignore nulls.
+    """
+    tagged = family_is(ddos_ip, family).withColumn("window_name", F.explode(_window_names(windows)))
+    return tagged.groupBy("window_name", "source_ip").agg(
+        F.count(F.lit(1)).alias("flows"),
+        F.count_distinct("destination_ip").alias("destinations"),
+        F.count_distinct("destination_port").alias("destination_ports"),
+        F.count_distinct("source_port").alias("source_ports"),
+    )
+
+
 def attack_profile(
     ddos_ip: DataFrame,
     ddos_conn: DataFrame,

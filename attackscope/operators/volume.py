@@ -287,6 +287,25 @@ def volume_summary(volume: DataFrame, metrics: Sequence[str] = VOLUME_METRICS) -
     )
 
 
+def volume_summary_by_family(volume: DataFrame, metrics: Sequence[str] = VOLUME_METRICS) -> DataFrame:
+    """Per family and metric: ``rows, min, max, sum, mean`` of the zero-filled values.
+
+    The metrics are unpivoted to one row per flow and metric, so a single
+    grouped aggregate (partial on every task) covers all of them; sums are
+    exact as in :func:`volume_summary`.
+    """
+    long = volume.unpivot(["malware_name"], list(metrics), "metric", "value")
+    total = F.sum(F.col("value").cast("decimal(38,0)"))
+    rows = F.count(F.lit(1))
+    return long.groupBy("malware_name", "metric").agg(
+        rows.alias("rows"),
+        F.min("value").cast("bigint").alias("min"),
+        F.max("value").cast("bigint").alias("max"),
+        total.try_cast("bigint").alias("sum"),
+        (total.cast("double") / rows.cast("double")).alias("mean"),
+    )
+
+
 def band_report_long(report: DataFrame) -> DataFrame:
     """One row per family, metric and band from the wide band report, zeros kept.
 

@@ -389,6 +389,62 @@ FROM metrics m LEFT JOIN (
   FROM volume_long GROUP BY metric) s USING (metric)"""
 )
 
+# ---------------------------------------------------------------- attack periods and added summaries
+
+TRAFFIC_PER_MINUTE = _with(FLOWS_CTE) + (
+    "SELECT date_trunc('minute', timestamp) AS minute, label, CAST(count(*) AS BIGINT) AS flows, "
+    "CAST(sum(coalesce(orig_bytes, 0)) AS BIGINT) AS orig_bytes FROM flows WHERE timestamp IS NOT NULL GROUP BY 1, 2"
+)
+ATTACK_WINDOWS = (
+    _with(
+        FLOWS_CTE,
+        """per_minute AS (
+  SELECT date_trunc('minute', timestamp) AS minute, count(*) AS flows, sum(coalesce(orig_bytes, 0)) AS orig_bytes
+  FROM flows WHERE timestamp IS NOT NULL AND malware_name = 'DDoS' GROUP BY 1)""",
+        """rate AS (
+  SELECT CAST(sum(flows) AS DOUBLE) / (date_diff('minute', min(minute), max(minute)) + 1) * 10.0 AS threshold
+  FROM per_minute)""",
+        """hot AS (SELECT p.*, r.threshold FROM per_minute p, rate r WHERE p.flows > r.threshold)""",
+        """islands AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR date_diff('minute', prev, minute) > 5 THEN 1 ELSE 0 END)
+              OVER (ORDER BY minute ROWS UNBOUNDED PRECEDING) AS window_id
+  FROM (SELECT *, lag(minute) OVER (ORDER BY minute) AS prev FROM hot))""",
+    )
+    + """SELECT min(minute) AS window_start, max(minute) + INTERVAL 59 SECOND AS window_end,
+       CAST(count(*) AS BIGINT) AS minutes, CAST(sum(flows) AS BIGINT) AS flows,
+       CAST(sum(orig_bytes) AS BIGINT) AS orig_bytes, CAST(max(flows) AS BIGINT) AS peak_flows,
+       max(threshold) AS threshold
+FROM islands GROUP BY window_id HAVING count(*) >= 3"""
+)
+VOLUME_SUMMARY_BY_FAMILY = (
+    _with(
+        FLOWS_CTE,
+        VOLUME_CTE,
+        "volume_long AS ("
+        + " UNION ALL ".join(f"SELECT malware_name, '{m}' AS metric, {m} AS value FROM volume" for m in VOLUME_METRICS)
+        + ")",
+    )
+    + """SELECT malware_name, metric, CAST(count(*) AS BIGINT) AS rows, CAST(min(value) AS BIGINT) AS min,
+       CAST(max(value) AS BIGINT) AS max, CAST(sum(value) AS BIGINT) AS sum,
+       CAST(sum(value) AS DOUBLE) / count(*) AS mean
+FROM volume_long GROUP BY malware_name, metric"""
+)
+SOURCE_FAN_OUT = (
+    _with(
+        DDOS_IP_CTE,
+        """windows(window_name, w_start, w_end) AS (VALUES
+  ('all', NULL, NULL),
+  ('attack_1', TIMESTAMP '2018-12-21 23:07:59', TIMESTAMP '2018-12-21 23:08:15'),
+  ('attack_2', TIMESTAMP '2019-01-10 14:00:00', TIMESTAMP '2019-01-10 18:00:00'))""",
+    )
+    + """SELECT w.window_name, d.source_ip, CAST(count(*) AS BIGINT) AS flows,
+       CAST(count(DISTINCT d.destination_ip) AS BIGINT) AS destinations,
+       CAST(count(DISTINCT d.destination_port) AS BIGINT) AS destination_ports,
+       CAST(count(DISTINCT d.source_port) AS BIGINT) AS source_ports
+FROM ddos_ip d JOIN windows w ON w.window_name = 'all' OR d.timestamp BETWEEN w.w_start AND w.w_end
+WHERE d.malware_name = 'DDoS' GROUP BY ALL"""
+)
+
 # ---------------------------------------------------------------- by query name
 
 BY_QUERY: dict[str, str] = {
@@ -440,4 +496,8 @@ BY_QUERY: dict[str, str] = {
     "rank_families": RANK_FAMILIES,
     "flows_above_quantile": FLOWS_ABOVE_QUANTILE,
     "volume_summary": VOLUME_SUMMARY,
+    "traffic_per_minute": TRAFFIC_PER_MINUTE,
+    "attack_windows_detected": ATTACK_WINDOWS,
+    "volume_summary_by_family": VOLUME_SUMMARY_BY_FAMILY,
+    "source_fan_out": SOURCE_FAN_OUT,
 }

@@ -19,7 +19,7 @@ from attackscope.constants import (
     ATTACK_2,
     GRAPH_SAMPLE_SIZE,
 )
-from attackscope.operators import graph, profile, ranking, series, trend, volume
+from attackscope.operators import graph, profile, ranking, series, trend, volume, windows
 from attackscope.operators.clean import malformed_lines, parse_flows
 from attackscope.operators.extracts import (
     attack_slice,
@@ -186,6 +186,24 @@ def attack_profile_by_window(spark: SparkSession, folder: str) -> DataFrame:
     return profile.attack_profile(ddos_ip(spark, folder), ddos_conn(spark, folder))
 
 
+def source_fan_out(spark: SparkSession, folder: str) -> DataFrame:
+    """Per window and DDoS source: flows, distinct destinations, destination and source ports."""
+    return profile.source_fan_out(ddos_ip(spark, folder))
+
+
+# ---------------------------------------------------------------- attack periods
+
+
+def traffic_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute and label, flows and originator bytes of the whole flow table."""
+    return windows.traffic_per_minute(flows(spark, folder))
+
+
+def attack_windows_detected(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of minutes whose DDoS flow count is above the 95th percentile of per-minute counts."""
+    return windows.attack_windows(flows(spark, folder))
+
+
 # ---------------------------------------------------------------- series
 
 
@@ -341,6 +359,11 @@ def volume_summary(spark: SparkSession, folder: str) -> DataFrame:
     return volume.volume_summary(volume.volume_metrics(flows(spark, folder)))
 
 
+def volume_summary_by_family(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, min, max, sum and mean of each zero-filled volume metric per family."""
+    return volume.volume_summary_by_family(volume.volume_metrics(flows(spark, folder)))
+
+
 def volume_band_long(spark: SparkSession, folder: str) -> DataFrame:
     """The exact band report, read back from its CSV, as one row per family, metric and band."""
     report = volume_band_report_exact(spark, folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -118,3 +119,17 @@ def test_attack_profile_ranks_are_dense_and_bounded(spark, tables):
     assert [r.total_count for r in top.collect()] == [
         r["count"] for r in df.where("window_name = 'all' AND dimension = 'history'").orderBy("rank").collect()
     ]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_detected_windows_are_the_two_attacks(spark, folder):
+    path = data_dir(folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    found = queries.attack_windows_detected(spark, path).orderBy("window_start").collect()
+    spans = [(r.window_start, r.window_end) for r in found]
+    assert len(spans) == 2
+    (s1, e1), (s2, e2) = spans
+    # The first attack's peak and the second attack's core lie inside what was found.
+    assert s1 <= dt.datetime(2018, 12, 21, 23, 7, 55) and e1 >= dt.datetime(2018, 12, 21, 23, 8, 25)
+    assert s2 <= dt.datetime(2019, 1, 10, 14, 0) and e2 >= dt.datetime(2019, 1, 10, 18, 0)
