@@ -125,10 +125,15 @@ def clustered_by_time_source(df: DataFrame) -> DataFrame:
     Range partitioning on ``(timestamp, source_ip)`` splits a busy day over
     many tasks by sampled boundaries, and the sort within each task orders
     every written file by date, time and source, so Parquet min/max
-    statistics prune row groups for time and source predicates.
+    statistics prune row groups for time and source predicates. A hash of
+    the whole row is the last range key: a single second of a single source
+    holding a large share of the rows is still cut into several ranges, and
+    the hash is deterministic, so a retried task sends every row where the
+    first attempt did.
     """
+    spread = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_spread")
     return (
         with_event_date(df)
-        .repartitionByRange("timestamp", "source_ip")
+        .repartitionByRange("timestamp", "source_ip", spread)
         .sortWithinPartitions("event_date", "timestamp", "source_ip")
     )
