@@ -221,13 +221,22 @@ def band_report(banded: DataFrame, metrics: Sequence[str] = VOLUME_METRICS) -> D
     return banded.groupBy("malware_name").agg(*counts)
 
 
-def band_flows(flows: DataFrame, relative_error: float = BAND_RELATIVE_ERROR, metrics: Sequence[str] = VOLUME_METRICS) -> DataFrame:
-    """Every flow's zero-filled metrics, label, family and the band of each metric."""
-    volume = volume_metrics(flows, metrics)
+def band_volume(volume: DataFrame, relative_error: float = BAND_RELATIVE_ERROR, metrics: Sequence[str] = VOLUME_METRICS) -> DataFrame:
+    """Bands of every row of a volume table (:func:`volume_metrics`), cut on its own benign baseline.
+
+    ``volume`` is read twice, once for the cuts and once to band every row,
+    so pass a stored table (or a cheap plan) rather than one that parses raw
+    text.
+    """
     cuts = cuts_row(baseline_quantiles(volume, metrics, BAND_PROBABILITIES, relative_error), metrics)
     return assign_bands(volume, cuts, metrics)
 
 
+def band_flows(flows: DataFrame, relative_error: float = BAND_RELATIVE_ERROR, metrics: Sequence[str] = VOLUME_METRICS) -> DataFrame:
+    """Every flow's zero-filled metrics, label, family and the band of each metric."""
+    return band_volume(volume_metrics(flows, metrics), relative_error, metrics)
+
+
 def volume_band_report(flows: DataFrame, relative_error: float = BAND_RELATIVE_ERROR) -> DataFrame:
     """The band report of a flow table: cuts from its benign baseline, counts per family."""
     return band_report(band_flows(flows, relative_error))

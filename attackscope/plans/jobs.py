@@ -23,7 +23,7 @@ from attackscope.operators.extracts import (
     type_state_rows,
 )
 from attackscope.operators.profile import value_counts
-from attackscope.operators.volume import volume_band_report
+from attackscope.operators.volume import band_report, band_volume, volume_metrics
 from attackscope.sources.logs import conn_log_lines
 from attackscope.sources.reports import read_csv_report, read_csv_text, write_csv_report
 from attackscope.sources.tables import save_table
@@ -93,9 +93,24 @@ def band_report_schema(report: DataFrame) -> list[tuple[str, str]]:
     return [("malware_name", "string")] + [(c, "bigint") for c in report.columns if c != "malware_name"]
 
 
-def write_band_report(flows: DataFrame, path: str, relative_error: float = BAND_RELATIVE_ERROR) -> DataFrame:
-    """Write the per-family band report (one small file) and read it back by header."""
-    report = volume_band_report(flows, relative_error)
+def stored_volume(flows: DataFrame, path: str) -> DataFrame:
+    """The zero-filled volume metrics, label and family of the flows, written once as Parquet.
+
+    Banding reads the volume twice (cuts, then bands); storing eight compact
+    columns once is cheaper than parsing the raw log text twice.
+    """
+    volume_metrics(flows).write.mode("overwrite").parquet(path)
+    return flows.sparkSession.read.parquet(path)
+
+
+def write_band_report(flows: DataFrame, path: str, relative_error: float = BAND_RELATIVE_ERROR, volume_path: str | None = None) -> DataFrame:
+    """Write the per-family band report (one small file) and read it back by header.
+
+    With ``volume_path`` the volume columns are stored there first and both
+    passes read them; without it both passes read ``flows``.
+    """
+    volume = stored_volume(flows, volume_path) if volume_path else volume_metrics(flows)
+    report = band_report(band_volume(volume, relative_error))
     write_csv_report(report, path, single_file=True)
     return read_csv_report(flows.sparkSession, path, band_report_schema(report))
 

@@ -324,6 +324,10 @@ def hub_port(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- traffic volume
 
 
+def _stored_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.stored_volume(flows(spark, folder), run_folder(spark, "volume"))
+
+
 def baseline_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate benign cuts (rank error 0.01) of the six volume metrics."""
     return volume.baseline_quantiles(volume.volume_metrics(flows(spark, folder)))
@@ -336,17 +340,24 @@ def baseline_quantiles_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 def volume_bands_per_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Every flow with a band for each of the six volume metrics (approximate cuts)."""
-    return volume.band_flows(flows(spark, folder))
+    return volume.band_volume(_stored_volume(spark, folder))
 
 
 def volume_band_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per family and band, flow counts with approximate cuts, written as a CSV report."""
-    return jobs.write_band_report(flows(spark, folder), run_folder(spark, "traffic_volume_by_name"))
+    return jobs.write_band_report(
+        flows(spark, folder), run_folder(spark, "traffic_volume_by_name"), volume_path=run_folder(spark, "volume")
+    )
 
 
 def volume_band_report_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Per family and band, flow counts with exact cuts, written as a CSV report."""
-    return jobs.write_band_report(flows(spark, folder), run_folder(spark, "traffic_volume_by_name_exact"), relative_error=0)
+    return jobs.write_band_report(
+        flows(spark, folder),
+        run_folder(spark, "traffic_volume_by_name_exact"),
+        relative_error=0,
+        volume_path=run_folder(spark, "volume"),
+    )
 
 
 def flows_above_quantile(spark: SparkSession, folder: str) -> DataFrame:
