@@ -31,11 +31,13 @@ def flow_lines(lines: DataFrame) -> DataFrame:
 def _raw_fields(lines: DataFrame) -> DataFrame:
     """The 21 raw fields of each line by position; absent or empty fields are null.
 
-    The line is split once into an array column, and the fields are read
-    from it in a second projection; Catalyst keeps the two projections apart
-    because the split is not cheap to repeat.
+    The line is split once, by a generator over a one-element array. A
+    filter on a typed column (a time range, a family, a byte threshold) then
+    runs on the split fields: Catalyst pushes filters below projections by
+    inlining their expressions, which would split every line again for each
+    reference, but it does not push them below a generator's output.
     """
-    parts = lines.select(F.split(F.col("line"), "\t", -1).alias("_fields"))
+    parts = lines.select(F.explode(F.array(F.split(F.col("line"), "\t", -1))).alias("_fields"))
     return parts.select(*[empty_to_null(F.get(F.col("_fields"), i)).alias(name) for i, name in enumerate(RAW_FIELDS)])
 
 
