@@ -22,15 +22,17 @@ def ntz(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def epoch_to_timestamp(col: Column) -> Column:
-    """Epoch-seconds text to a whole-second UTC wall-clock timestamp.
+def epoch_to_timestamp(col: Column, zone: str = "UTC") -> Column:
+    """Epoch-seconds text to a whole-second wall-clock timestamp in ``zone`` (UTC by default).
 
     The fraction is dropped by flooring; text that is not a number, or a
-    number outside the timestamp range, gives null.
+    number outside the timestamp range, gives null. The result does not
+    depend on the session time zone.
     """
     seconds = F.when(col.rlike("[0-9]"), F.floor(col.try_cast("decimal(38,18)")).try_cast("bigint"))
     in_range = F.when(seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), seconds)
-    return F.timestamp_add("SECOND", in_range, ntz("1970-01-01 00:00:00"))
+    utc = F.timestamp_add("SECOND", in_range, ntz("1970-01-01 00:00:00"))
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def parse_timestamp(col: Column) -> Column:

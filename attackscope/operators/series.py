@@ -32,7 +32,24 @@ def labelled(df: DataFrame) -> DataFrame:
 
 def malicious(df: DataFrame) -> DataFrame:
     """Rows labelled malicious (1)."""
-    return df.where(F.col("label") == F.lit(1))
+    return label_is(df, 1)
+
+
+def label_is(df: DataFrame, label: int) -> DataFrame:
+    """Rows with the given encoded label (0 benign, 1 malicious); null labels are in neither."""
+    return df.where(F.col("label") == F.lit(label))
+
+
+def history_contains(df: DataFrame, pattern: str = HISTORY_PATTERN) -> DataFrame:
+    """Rows whose connection history contains ``pattern`` (case-sensitive, literal)."""
+    return df.where(F.col("conn_history").contains(pattern))
+
+
+def watched_sources(
+    df: DataFrame, sources: Sequence[str] = WATCHED_SOURCES, window: TimeWindow | None = ATTACK_1_HOUR
+) -> DataFrame:
+    """Malicious rows from the watched source addresses (exact text) within a window."""
+    return malicious(within(df, window)).where(F.col("source_ip").isin(*sources))
 
 
 def bytes_series(df: DataFrame, window: TimeWindow | None = None) -> DataFrame:
@@ -49,7 +66,7 @@ def history_pattern_counts(
     df: DataFrame, pattern: str = HISTORY_PATTERN, window: TimeWindow | None = ATTACK_1_WIDE
 ) -> DataFrame:
     """For each row whose history contains ``pattern`` (case-sensitive): its non-overlapping count."""
-    rows = within(df, window).where(F.col("conn_history").contains(pattern))
+    rows = history_contains(within(df, window), pattern)
     return rows.select("timestamp", "conn_history", pattern_count(F.col("conn_history"), pattern).alias("pattern_count"))
 
 
@@ -74,7 +91,7 @@ def capped_bytes_by_source(
     The watch list is an ``IN`` predicate on literals; a hot source is summed
     partially on every task before the shuffle.
     """
-    rows = malicious(within(df, window)).where(F.col("source_ip").isin(*sources))
+    rows = watched_sources(df, sources, window)
     return rows.groupBy("timestamp", "source_ip").agg(
         F.sum(cap(F.col("orig_bytes"), limit)).cast("bigint").alias("capped_bytes")
     )

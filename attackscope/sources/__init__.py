@@ -1,6 +1,6 @@
 """Sources and sinks: log trees, CSV reports and extracts, stored tables."""
 
-from attackscope.sources.logs import conn_log_lines, read_log_tree
+from attackscope.sources.logs import conn_log_lines, read_log_tree, union_captures
 from attackscope.sources.reports import (
     read_csv_report,
     read_csv_text,
@@ -17,6 +17,7 @@ __all__ = [
     "run_folder",
     "save_table",
     "select_by_header",
+    "union_captures",
     "work_root",
     "write_csv_report",
 ]

@@ -8,6 +8,8 @@ table of already-collected log lines, so both feed the same parser.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,6 +80,17 @@ def _estimated_splits(spark: SparkSession, root: str) -> int:
     return int(summary.getFileCount()) + int(summary.getLength()) // max(split_bytes, 1) + 1
 
 
+def union_captures(*captures: DataFrame) -> DataFrame:
+    """Lines of several captures read apart, concatenated by column position; repeats are kept.
+
+    A single :func:`read_log_tree` over the common root does the same in one
+    scan; this is for captures that live under unrelated roots.
+    """
+    if not captures:
+        raise ValueError("no captures to combine")
+    return reduce(DataFrame.union, captures)
+
+
 def conn_log_lines(lines: DataFrame, suffix: str = CONN_LOG_SUFFIX) -> DataFrame:
     """Keep lines of files whose name (last path segment) ends in ``suffix``.
 
