@@ -35,7 +35,7 @@ def _raw_fields(lines: DataFrame) -> DataFrame:
     filter on a typed column (a time range, a family, a byte threshold) then
     runs on the split fields: Catalyst pushes filters below projections by
     inlining their expressions, which would split every line again for each
-    reference, but it does not push them below a generator's output.
+    use of a field, but it does not push them below a generator's output.
     """
     parts = lines.select(F.explode(F.array(F.split(F.col("line"), "\t", -1))).alias("_fields"))
     return parts.select(*[empty_to_null(F.get(F.col("_fields"), i)).alias(name) for i, name in enumerate(RAW_FIELDS)])
