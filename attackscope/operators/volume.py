@@ -7,7 +7,7 @@ metrics.
 
 Approximate cuts use Spark's mergeable quantile sketch (``percentile_approx``).
 Exact cuts use a radix selection over per-value counts: each step ranks at
-most 2^22 buckets of one metric, so no task ever holds all distinct values
+most 2^21 buckets of one metric, so no task ever holds all distinct values
 of a metric, as a sorting percentile aggregate would.
 """
 
@@ -29,9 +29,9 @@ from attackscope.constants import (
 )
 from attackscope.functions import band_column, band_count_column, band_from_name, band_of, metric_from_name
 
-# Bit shifts of the exact selection: buckets of value >> 42, then >> 21
-# within the chosen bucket, then the values themselves.
-_RADIX_SHIFTS = (42, 21, 0)
+# Bits resolved per level of the exact selection: a level ranks at most
+# 2^21 buckets of one metric and probability.
+_RADIX_BITS = 21
 
 
 def quantile_name(p: float) -> str:
@@ -101,18 +101,26 @@ def exact_quantiles(
     Same shape as :func:`approx_quantiles`; null cuts on an empty baseline.
     Works on counts per distinct value (computed once, with a checkpoint in
     the session's checkpoint folder), then narrows each target rank down
-    through three levels of value buckets, ranking at most 2^22 buckets per
-    metric and probability at each level.
+    through levels of value buckets (21 bits of the value per level),
+    ranking at most 2^21 buckets per metric and probability at each level.
+    The number of levels follows from the largest magnitude, read from the
+    one-row-per-metric totals.
     """
     long = baseline.unpivot([], list(metrics), "metric", "value")
-    # One row per metric and distinct value; every radix level reads it, so it
-    # is checkpointed once to the shared folder instead of re-reading the flows.
+    # One row per metric and distinct value; every level reads it, so it is
+    # checkpointed once to the shared folder instead of re-reading the input.
     counts = (
         long.groupBy("metric", F.col("value").cast("bigint").alias("value"))
         .agg(F.count(F.lit(1)).alias("cnt"))
         .checkpoint(eager=True)
     )
-    totals = counts.groupBy("metric").agg(F.sum("cnt").alias("n"))
+    totals = counts.groupBy("metric").agg(
+        F.sum("cnt").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    # One row per metric: the value range decides how many levels are needed.
+    bounds = totals.select("low", "high").collect()
+    bits = 1 + max((abs(v).bit_length() for row in bounds for v in row if v is not None), default=0)
+    shifts = [_RADIX_BITS * i for i in reversed(range(max(1, math.ceil(bits / _RADIX_BITS))))]
     probs = baseline.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(Decimal(str(p))).cast("decimal(20,10)") for p in probabilities])).alias("p")
     )
@@ -125,7 +133,7 @@ def exact_quantiles(
         F.lit(None).cast("bigint").alias("prefix"),
     )
     previous_shift = None
-    for shift in _RADIX_SHIFTS:
+    for shift in shifts:
         targets = _select_bucket(counts, targets, shift, previous_shift)
         previous_shift = shift
     cuts = targets.groupBy("metric").agg(
