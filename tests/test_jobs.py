@@ -26,7 +26,11 @@ def tables():
     return path
 
 
-def test_approximate_distinct_ports_within_five_percent(spark, tables):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_distinct_ports_within_five_percent(spark, folder):
+    tables = data_dir(folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
     exact = {r.source_ip: r.total_unique_ports for r in queries.unique_ports_all(spark, tables).collect()}
     approx = {r.source_ip: r.approx_unique_ports for r in queries.unique_ports_all_approx(spark, tables).collect()}
     assert set(exact) == set(approx)
