@@ -28,6 +28,7 @@ from attackscope.constants import (
     VOLUME_METRICS,
 )
 from attackscope.functions import band_column, band_count_column, band_from_name, band_of, metric_from_name
+from attackscope.sources.tables import work_root
 
 # Bits resolved per level of the exact selection: a level ranks at most
 # 2^21 buckets of one metric and probability.
@@ -107,6 +108,7 @@ def exact_quantiles(
     one-row-per-metric totals.
     """
     long = baseline.unpivot([], list(metrics), "metric", "value")
+    work_root(baseline.sparkSession)
     # One row per metric and distinct value; every level reads it, so it is
     # checkpointed once to the shared folder instead of re-reading the input.
     counts = (

@@ -17,24 +17,25 @@ from pyspark.sql import DataFrame, SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared work folder: ``spark.checkpoint.dir`` as the session names it.
 
-    Only a local session without that setting gets a fresh temporary folder
-    (and it becomes the checkpoint folder, so later calls agree); a cluster
+    The folder also becomes the context's checkpoint folder if it is not one
+    yet. Only a local session without the setting gets a fresh temporary
+    folder (set as its checkpoint folder, so later calls agree); a cluster
     session without it is an error, because a machine-local folder is not
     visible to executors.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="attackscope-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="attackscope-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
