@@ -151,18 +151,23 @@ def attack_profile(
     def tagged(df: DataFrame) -> DataFrame:
         return family_is(df, family).withColumn("window_name", F.explode(_window_names(windows)))
 
-    endpoint = tagged(ddos_ip)
+    return profile_tagged(tagged(ddos_ip), tagged(ddos_conn), k)
+
+
+def profile_tagged(endpoint: DataFrame, state: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ranked profile of rows already tagged with a ``window_name``.
+
+    ``endpoint`` rows give the history and source-port dimensions, ``state``
+    rows the state dimension. Ranks are by count descending, then value
+    ascending with null last; ranks 1 to ``k`` are kept.
+    """
     histories = endpoint.groupBy("window_name", F.col("conn_history").alias("value")).agg(
         F.count(F.lit(1)).alias("count")
     )
     ports = endpoint.groupBy("window_name", F.col("source_ip").alias("value")).agg(
         F.count_distinct("source_port").alias("count")
     )
-    states = (
-        tagged(ddos_conn)
-        .groupBy("window_name", F.col("conn_state").alias("value"))
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    states = state.groupBy("window_name", F.col("conn_state").alias("value")).agg(F.count(F.lit(1)).alias("count"))
     counts = (
         histories.withColumn("dimension", F.lit("history"))
         .unionByName(states.withColumn("dimension", F.lit("state")))

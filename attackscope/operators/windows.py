@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from attackscope.constants import ATTACK_FAMILY
+from attackscope.constants import ATTACK_FAMILY, TOP_K
+from attackscope.operators.profile import family_is, profile_tagged
+from attackscope.sources.tables import work_root
 
 # A minute is hot at this many times the family's average flows per minute.
 HOT_MINUTE_FACTOR = 10.0
@@ -87,3 +89,63 @@ def attack_windows(
         F.max("threshold").alias("threshold"),
     )
     return windows.where(F.col("minutes") >= min_minutes).drop("window_id")
+
+
+# Above this many window minutes the minute-to-window map is joined by a
+# shuffle instead of being broadcast.
+_MAX_BROADCAST_MINUTES = 2_000_000
+
+
+def window_minutes(windows: DataFrame) -> DataFrame:
+    """One row per minute covered by a window: ``minute, window_name, window_start, window_end``.
+
+    ``window_name`` is the window's start as ``YYYY-MM-DD HH:MM`` text.
+    """
+    return windows.select(
+        F.substring(F.col("window_start").cast("string"), 1, 16).alias("window_name"),
+        "window_start",
+        "window_end",
+        F.explode(
+            F.sequence(F.col("window_start"), minute_of(F.col("window_end")), F.expr("INTERVAL 1 MINUTE"))
+        ).alias("minute"),
+    )
+
+
+def tag_by_windows(df: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Rows of ``df`` inside some window, with that window's name, start and end.
+
+    A range condition (timestamp between start and end) would compare every
+    row with every window; instead each row's minute is looked up in the
+    minute-to-window map, an equi-join. The map has one row per minute of
+    the detected windows, bounded by the capture's time span, and it is
+    broadcast only when its counted size is under a fixed limit.
+    """
+    size = minutes.count()
+    lookup = F.broadcast(minutes) if size <= _MAX_BROADCAST_MINUTES else minutes
+    return df.where(F.col("timestamp").isNotNull()).withColumn("minute", minute_of(F.col("timestamp"))).join(
+        lookup, "minute"
+    ).drop("minute")
+
+
+def profile_detected_windows(
+    flows: DataFrame,
+    ddos_ip: DataFrame,
+    ddos_conn: DataFrame,
+    family: str = ATTACK_FAMILY,
+    k: int = TOP_K,
+) -> DataFrame:
+    """The attack profile over the windows :func:`attack_windows` finds in ``flows``.
+
+    One row per detected window, dimension and kept value:
+    ``window_name, window_start, window_end, dimension, value, count, rank``.
+    """
+    work_root(flows.sparkSession)
+    # Small (one row per window minute) and read three times: computed once.
+    minutes = window_minutes(attack_windows(flows, family)).checkpoint(eager=True)
+    bounds = minutes.select("window_name", "window_start", "window_end").distinct()
+    endpoint = tag_by_windows(family_is(ddos_ip, family), minutes)
+    state = tag_by_windows(family_is(ddos_conn, family), minutes)
+    ranked = profile_tagged(endpoint, state, k)
+    return ranked.join(F.broadcast(bounds), "window_name").select(
+        "window_name", "window_start", "window_end", "dimension", "value", "count", "rank"
+    )

@@ -395,26 +395,58 @@ TRAFFIC_PER_MINUTE = _with(FLOWS_CTE) + (
     "SELECT date_trunc('minute', timestamp) AS minute, label, CAST(count(*) AS BIGINT) AS flows, "
     "CAST(sum(coalesce(orig_bytes, 0)) AS BIGINT) AS orig_bytes FROM flows WHERE timestamp IS NOT NULL GROUP BY 1, 2"
 )
-ATTACK_WINDOWS = (
-    _with(
-        FLOWS_CTE,
-        """per_minute AS (
+HOT_MINUTES_CTES = (
+    """per_minute AS (
   SELECT date_trunc('minute', timestamp) AS minute, count(*) AS flows, sum(coalesce(orig_bytes, 0)) AS orig_bytes
   FROM flows WHERE timestamp IS NOT NULL AND malware_name = 'DDoS' GROUP BY 1)""",
-        """rate AS (
+    """rate AS (
   SELECT CAST(sum(flows) AS DOUBLE) / (date_diff('minute', min(minute), max(minute)) + 1) * 10.0 AS threshold
   FROM per_minute)""",
-        """hot AS (SELECT p.*, r.threshold FROM per_minute p, rate r WHERE p.flows > r.threshold)""",
-        """islands AS (
+    """hot AS (SELECT p.*, r.threshold FROM per_minute p, rate r WHERE p.flows > r.threshold)""",
+    """islands AS (
   SELECT *, sum(CASE WHEN prev IS NULL OR date_diff('minute', prev, minute) > 5 THEN 1 ELSE 0 END)
               OVER (ORDER BY minute ROWS UNBOUNDED PRECEDING) AS window_id
   FROM (SELECT *, lag(minute) OVER (ORDER BY minute) AS prev FROM hot))""",
+    """detected AS (
+  SELECT min(minute) AS window_start, max(minute) + INTERVAL 59 SECOND AS window_end,
+         CAST(count(*) AS BIGINT) AS minutes, CAST(sum(flows) AS BIGINT) AS flows,
+         CAST(sum(orig_bytes) AS BIGINT) AS orig_bytes, CAST(max(flows) AS BIGINT) AS peak_flows,
+         max(threshold) AS threshold
+  FROM islands GROUP BY window_id HAVING count(*) >= 3)""",
+)
+ATTACK_WINDOWS = _with(FLOWS_CTE, *HOT_MINUTES_CTES) + "SELECT * FROM detected"
+
+
+def _tagged(table: str) -> str:
+    return f"""tagged_{table} AS (
+  SELECT strftime(d.window_start, '%Y-%m-%d %H:%M') AS window_name, d.window_start, d.window_end, t.*
+  FROM {table} t JOIN detected d
+    ON date_trunc('minute', t.timestamp) BETWEEN d.window_start AND date_trunc('minute', d.window_end)
+  WHERE t.malware_name = 'DDoS')"""
+
+
+ATTACK_PROFILE_DETECTED = (
+    _with(
+        FLOWS_CTE,
+        *HOT_MINUTES_CTES,
+        DDOS_IP_CTE,
+        DDOS_CONN_CTE,
+        _tagged("ddos_ip"),
+        _tagged("ddos_conn"),
+        """counts AS (
+  SELECT window_name, window_start, window_end, 'history' AS dimension, conn_history AS value, count(*) AS count
+  FROM tagged_ddos_ip GROUP BY ALL
+  UNION ALL
+  SELECT window_name, window_start, window_end, 'state', conn_state, count(*) FROM tagged_ddos_conn GROUP BY ALL
+  UNION ALL
+  SELECT window_name, window_start, window_end, 'source_ports', source_ip, count(DISTINCT source_port)
+  FROM tagged_ddos_ip GROUP BY ALL)""",
     )
-    + """SELECT min(minute) AS window_start, max(minute) + INTERVAL 59 SECOND AS window_end,
-       CAST(count(*) AS BIGINT) AS minutes, CAST(sum(flows) AS BIGINT) AS flows,
-       CAST(sum(orig_bytes) AS BIGINT) AS orig_bytes, CAST(max(flows) AS BIGINT) AS peak_flows,
-       max(threshold) AS threshold
-FROM islands GROUP BY window_id HAVING count(*) >= 3"""
+    + """SELECT window_name, window_start, window_end, dimension, value, CAST(count AS BIGINT) AS count,
+       CAST(rank AS INTEGER) AS rank
+FROM (SELECT *, row_number() OVER (PARTITION BY window_name, dimension
+                                   ORDER BY count DESC, value ASC NULLS LAST) AS rank FROM counts)
+WHERE rank <= 20"""
 )
 VOLUME_SUMMARY_BY_FAMILY = (
     _with(
@@ -500,4 +532,5 @@ BY_QUERY: dict[str, str] = {
     "attack_windows_detected": ATTACK_WINDOWS,
     "volume_summary_by_family": VOLUME_SUMMARY_BY_FAMILY,
     "source_fan_out": SOURCE_FAN_OUT,
+    "attack_profile_detected_windows": ATTACK_PROFILE_DETECTED,
 }

@@ -204,6 +204,11 @@ def attack_windows_detected(spark: SparkSession, folder: str) -> DataFrame:
     return windows.attack_windows(flows(spark, folder))
 
 
+def attack_profile_detected_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Top histories, states and port-spreading sources of DDoS flows in each detected attack window."""
+    return windows.profile_detected_windows(flows(spark, folder), ddos_ip(spark, folder), ddos_conn(spark, folder))
+
+
 # ---------------------------------------------------------------- series
 
 
