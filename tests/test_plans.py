@@ -70,3 +70,10 @@ def test_band_report_reads_flows_twice_and_broadcasts_one_row(spark, tables):
 def test_unique_ports_partially_aggregates_each_source(spark, tables):
     plan = plan_of(queries.unique_ports_all(spark, tables))
     assert "partial_count(distinct source_port" in plan
+
+
+def test_detected_windows_join_rows_by_minute_not_by_range(spark, tables):
+    plan = plan_of(queries.attack_profile_detected_windows(spark, tables))
+    joins = re.findall(r"^\(\d+\) (\w*Join\w*)", plan, re.MULTILINE)
+    assert joins and "BroadcastNestedLoopJoin" not in joins
+    assert "WindowGroupLimit" in plan
