@@ -3,7 +3,7 @@
     python -m attackscope reports --logs LOG_TREE --out FOLDER
     python -m attackscope ingest  --logs LOG_TREE --out FOLDER
     python -m attackscope profile --endpoint-csv CSV --state-csv CSV --out FOLDER
-    python -m attackscope stream  --landing FOLDER --out FOLDER [--once]
+    python -m attackscope stream  --landing FOLDER --out FOLDER [--job NAME] [--once]
 
 Paths may be any file system Spark can reach (HDFS, object stores). Submit
 with ``spark-submit -m attackscope ...`` or run locally; the session's
@@ -22,7 +22,23 @@ from attackscope.plans import jobs
 from attackscope.sources.logs import read_log_tree
 from attackscope.sources.reports import write_csv_report
 from attackscope.sources.tables import work_root
-from attackscope.streaming import log_line_stream, start_flow_ingest
+from attackscope.streaming import (
+    log_line_stream,
+    start_bytes_per_second,
+    start_endpoint_extract,
+    start_family_counts,
+    start_flow_ingest,
+    start_high_volume,
+)
+
+# Stream jobs by name; counts are written as per-batch partials.
+_STREAM_JOBS = {
+    "flows": start_flow_ingest,
+    "family_counts": start_family_counts,
+    "bytes_per_second": start_bytes_per_second,
+    "endpoint_extract": start_endpoint_extract,
+    "high_volume": start_high_volume,
+}
 
 
 def _session() -> SparkSession:
@@ -49,6 +65,8 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--landing", required=True)
     stream.add_argument("--out", required=True)
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    stream.add_argument("--job", choices=sorted(_STREAM_JOBS), default="flows", help="what to keep current")
+    stream.add_argument("--max-files", type=int, default=None, help="capture files per micro-batch")
     args = parser.parse_args(argv)
 
     spark = _session()
@@ -64,7 +82,9 @@ def main(argv: list[str] | None = None) -> int:
         write_csv_report(attack_profile(ddos_ip, ddos_conn), f"{args.out}/attack_profile", single_file=True)
     elif args.command == "stream":
         trigger = {"availableNow": True} if args.once else None
-        query = start_flow_ingest(log_line_stream(spark, args.landing), f"{args.out}/flows", f"{args.out}/_checkpoint", trigger)
+        lines = log_line_stream(spark, args.landing, max_files_per_trigger=args.max_files)
+        start = _STREAM_JOBS[args.job]
+        query = start(lines, f"{args.out}/{args.job}", f"{args.out}/_checkpoint_{args.job}", trigger)
         query.awaitTermination()
     return 0
 

@@ -7,6 +7,7 @@ import os
 from test_edge_cases import flow_line
 
 from attackscope.__main__ import main
+from attackscope.streaming import read_family_counts
 
 
 def _tree(root: str) -> None:
@@ -46,3 +47,6 @@ def test_profile_and_stream_commands(spark, scratch):
     assert {r.window_name for r in profile.collect()} >= {"all", "attack_1"}
     assert main(["stream", "--landing", f"{scratch}/logs", "--out", f"{scratch}/live", "--once"]) == 0
     assert spark.read.parquet(f"{scratch}/live/flows").count() == 31
+    assert main(["stream", "--landing", f"{scratch}/logs", "--out", f"{scratch}/live", "--once", "--job", "family_counts", "--max-files", "1"]) == 0
+    counts = {r.malware_name: r["count"] for r in read_family_counts(spark, f"{scratch}/live/family_counts").collect()}
+    assert counts == {"DDoS": 20, "Benign": 11}
