@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attackscope.constants import ATTACK_FAMILY, TOP_K
@@ -20,7 +20,7 @@ from attackscope.sources.tables import work_root
 HOT_MINUTE_FACTOR = 10.0
 
 
-def minute_of(col) -> F.Column:
+def minute_of(col: Column) -> Column:
     """Start of the minute of a timestamp (a one-minute tumbling window, zone-free)."""
     return F.window(col, "1 minute").start
 

@@ -21,11 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from attackscope.constants import HIGH_VOLUME_BYTES
 from attackscope.operators.clean import FLOW_SCHEMA, parse_flows
 from attackscope.operators.extracts import endpoint_extract, high_volume_flows
 from attackscope.sources.logs import conn_log_lines
 from attackscope.sources.reports import TIMESTAMP_TEXT_FORMAT
 
+# Keyword arguments of ``DataStreamWriter.trigger``, e.g. ``{"availableNow": True}``;
+# the default is a micro-batch every 30 seconds.
 Trigger = dict
 
 
@@ -71,10 +74,11 @@ def start_endpoint_extract(lines: DataFrame, folder: str, checkpoint: str, trigg
     return _start(endpoint_extract(flow_stream(lines)), "csv", folder, checkpoint, trigger, **_CSV_OPTIONS)
 
 
-def start_high_volume(lines: DataFrame, folder: str, checkpoint: str, trigger: Trigger | None = None, threshold: int | None = None) -> StreamingQuery:
+def start_high_volume(
+    lines: DataFrame, folder: str, checkpoint: str, trigger: Trigger | None = None, threshold: int = HIGH_VOLUME_BYTES
+) -> StreamingQuery:
     """Append flows above the high-volume threshold to a CSV folder as their files arrive."""
-    rows = high_volume_flows(flow_stream(lines)) if threshold is None else high_volume_flows(flow_stream(lines), threshold)
-    return _start(rows, "csv", folder, checkpoint, trigger, **_CSV_OPTIONS)
+    return _start(high_volume_flows(flow_stream(lines), threshold), "csv", folder, checkpoint, trigger, **_CSV_OPTIONS)
 
 
 def start_partial_aggregates(
