@@ -21,7 +21,7 @@ from attackscope.constants import (
     WATCHED_SOURCES,
     TimeWindow,
 )
-from attackscope.functions import cap, in_window, minute_text, pattern_count
+from attackscope.functions import cap, minute_text, pattern_count
 from attackscope.operators.profile import within
 
 
