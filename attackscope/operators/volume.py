@@ -40,10 +40,10 @@ def quantile_name(p: float) -> str:
     return f"q{round(p * 100):02d}"
 
 
-def volume_metrics(flows: DataFrame, metrics: Sequence[str] = VOLUME_METRICS) -> DataFrame:
-    """The volume metrics with null taken as 0, plus ``label`` and ``malware_name``."""
+def volume_metrics(flows: DataFrame, metrics: Sequence[str] = VOLUME_METRICS, extra: Sequence[str] = ()) -> DataFrame:
+    """The volume metrics with null taken as 0, plus ``label``, ``malware_name`` and any ``extra`` columns."""
     filled = [F.coalesce(F.col(m).cast("bigint"), F.lit(0).cast("bigint")).alias(m) for m in metrics]
-    return flows.select(*filled, "label", "malware_name")
+    return flows.select(*filled, "label", "malware_name", *extra)
 
 
 def benign_baseline(volume: DataFrame) -> DataFrame:

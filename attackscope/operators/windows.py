@@ -12,8 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attackscope.constants import ATTACK_FAMILY, TOP_K
+from attackscope.constants import ATTACK_FAMILY, TOP_K, VOLUME_METRICS
+from attackscope.functions import band_column
 from attackscope.operators.profile import family_is, profile_tagged
+from attackscope.operators.volume import band_volume
 from attackscope.sources.tables import work_root
 
 # A minute is hot at this many times the family's average flows per minute.
@@ -149,3 +151,57 @@ def profile_detected_windows(
     return ranked.join(F.broadcast(bounds), "window_name").select(
         "window_name", "window_start", "window_end", "dimension", "value", "count", "rank"
     )
+
+
+def in_detected_windows(df: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Adds ``in_attack``: whether the row's minute lies in a detected window.
+
+    A left equi-join on the minute against the minute-to-window map (one row
+    per window minute, broadcast below a counted size); rows without a
+    timestamp are outside every window.
+    """
+    size = minutes.count()
+    flags = minutes.select("minute", F.lit(True).alias("in_attack")).distinct()
+    lookup = F.broadcast(flags) if size <= _MAX_BROADCAST_MINUTES else flags
+    tagged = df.withColumn("minute", minute_of(F.col("timestamp"))).join(lookup, "minute", "left")
+    return tagged.withColumn("in_attack", F.coalesce(F.col("in_attack"), F.lit(False))).drop("minute")
+
+
+def band_shift(
+    volume: DataFrame,
+    minutes: DataFrame,
+    relative_error: float = 0.0,
+    metrics: Sequence[str] = VOLUME_METRICS,
+) -> DataFrame:
+    """How each family's volume bands differ inside detected attack windows and outside them.
+
+    ``volume`` holds the zero-filled metrics, ``label``, ``malware_name`` and
+    ``timestamp`` of every flow; bands are cut on its benign baseline (exact
+    cuts by default). One row per family, metric and band that occurs:
+    ``inside_flows`` and ``outside_flows``, and each as a share of the
+    family's flows on that side (null when the family has no flow there).
+    """
+    banded = in_detected_windows(band_volume(volume, relative_error, metrics), minutes)
+    long = banded.select(
+        "malware_name",
+        "in_attack",
+        F.explode(
+            F.array(*[F.struct(F.lit(m).alias("metric"), F.col(band_column(m)).alias("band")) for m in metrics])
+        ).alias("b"),
+    ).select("malware_name", "in_attack", "b.metric", "b.band")
+    counts = long.groupBy("malware_name", "metric", "band").agg(
+        F.count_if(F.col("in_attack")).alias("inside_flows"),
+        F.count_if(~F.col("in_attack")).alias("outside_flows"),
+    )
+    family = Window.partitionBy("malware_name", "metric")
+    inside_total = F.sum("inside_flows").over(family)
+    outside_total = F.sum("outside_flows").over(family)
+    return counts.select(
+        "malware_name",
+        "metric",
+        "band",
+        "inside_flows",
+        "outside_flows",
+        F.when(inside_total > 0, F.col("inside_flows") / inside_total).alias("inside_share"),
+        F.when(outside_total > 0, F.col("outside_flows") / outside_total).alias("outside_share"),
+    )

@@ -477,6 +477,36 @@ FROM ddos_ip d JOIN windows w ON w.window_name = 'all' OR d.timestamp BETWEEN w.
 WHERE d.malware_name = 'DDoS' GROUP BY ALL"""
 )
 
+VOLUME_TS_CTE = (
+    "volume AS (SELECT "
+    + ", ".join(f"coalesce({m}, 0) AS {m}" for m in VOLUME_METRICS)
+    + ", label, malware_name, timestamp FROM flows)"
+)
+FAMILY_BAND_SHIFT = (
+    _with(
+        FLOWS_CTE,
+        VOLUME_TS_CTE,
+        BASELINE_CTE,
+        EXACT_CUTS_CTE,
+        *HOT_MINUTES_CTES,
+        "flagged AS (SELECT v.*, EXISTS (SELECT 1 FROM detected d WHERE date_trunc('minute', v.timestamp) "
+        "BETWEEN d.window_start AND date_trunc('minute', d.window_end)) AS in_attack FROM volume v)",
+        "band_rows AS ("
+        + " UNION ALL ".join(
+            f"SELECT malware_name, in_attack, '{m}' AS metric, {_band(m)} AS band FROM flagged" for m in VOLUME_METRICS
+        )
+        + ")",
+        """counts AS (
+  SELECT malware_name, metric, band, CAST(count(*) FILTER (WHERE in_attack) AS BIGINT) AS inside_flows,
+         CAST(count(*) FILTER (WHERE NOT in_attack) AS BIGINT) AS outside_flows
+  FROM band_rows GROUP BY ALL)""",
+    )
+    + """SELECT malware_name, metric, band, inside_flows, outside_flows,
+       CASE WHEN sum(inside_flows) OVER w > 0 THEN inside_flows / sum(inside_flows) OVER w END AS inside_share,
+       CASE WHEN sum(outside_flows) OVER w > 0 THEN outside_flows / sum(outside_flows) OVER w END AS outside_share
+FROM counts WINDOW w AS (PARTITION BY malware_name, metric)"""
+)
+
 # ---------------------------------------------------------------- by query name
 
 BY_QUERY: dict[str, str] = {
@@ -533,4 +563,5 @@ BY_QUERY: dict[str, str] = {
     "volume_summary_by_family": VOLUME_SUMMARY_BY_FAMILY,
     "source_fan_out": SOURCE_FAN_OUT,
     "attack_profile_detected_windows": ATTACK_PROFILE_DETECTED,
+    "family_band_shift": FAMILY_BAND_SHIFT,
 }

@@ -209,6 +209,14 @@ def attack_profile_detected_windows(spark: SparkSession, folder: str) -> DataFra
     return windows.profile_detected_windows(flows(spark, folder), ddos_ip(spark, folder), ddos_conn(spark, folder))
 
 
+def family_band_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per family, metric and band: flows inside detected attack windows and outside, with shares."""
+    flow_table = flows(spark, folder)
+    stored = jobs.stored_volume(flow_table, run_folder(spark, "volume"), with_timestamp=True)
+    minutes = windows.window_minutes(windows.attack_windows(stored)).checkpoint(eager=True)
+    return windows.band_shift(stored, minutes)
+
+
 # ---------------------------------------------------------------- series
 
 
