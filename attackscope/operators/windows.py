@@ -153,6 +153,19 @@ def profile_detected_windows(
     )
 
 
+def edges_by_window(df: DataFrame, minutes: DataFrame, src: str, dst: str) -> DataFrame:
+    """Flow-weighted edges ``(window_name, src, dst, count)`` of the rows inside each detected window.
+
+    Pairs with a null end drop out; self-loops are kept.
+    """
+    tagged = tag_by_windows(df, minutes)
+    return (
+        tagged.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+        .groupBy("window_name", F.col(src).alias("src"), F.col(dst).alias("dst"))
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+
+
 def in_detected_windows(df: DataFrame, minutes: DataFrame) -> DataFrame:
     """Adds ``in_attack``: whether the row's minute lies in a detected window.
 

@@ -507,6 +507,16 @@ FAMILY_BAND_SHIFT = (
 FROM counts WINDOW w AS (PARTITION BY malware_name, metric)"""
 )
 
+PORT_GRAPH_DETECTED = (
+    _with(FLOWS_CTE, *HOT_MINUTES_CTES, DDOS_IP_CTE)
+    + """SELECT strftime(d.window_start, '%Y-%m-%d %H:%M') AS window_name, i.source_port AS src,
+       i.destination_port AS dst, CAST(count(*) AS BIGINT) AS count
+FROM ddos_ip i JOIN detected d
+  ON date_trunc('minute', i.timestamp) BETWEEN d.window_start AND date_trunc('minute', d.window_end)
+WHERE i.label = 1 AND i.source_port IS NOT NULL AND i.destination_port IS NOT NULL
+GROUP BY ALL"""
+)
+
 # ---------------------------------------------------------------- by query name
 
 BY_QUERY: dict[str, str] = {
@@ -564,4 +574,5 @@ BY_QUERY: dict[str, str] = {
     "source_fan_out": SOURCE_FAN_OUT,
     "attack_profile_detected_windows": ATTACK_PROFILE_DETECTED,
     "family_band_shift": FAMILY_BAND_SHIFT,
+    "port_graph_detected_windows": PORT_GRAPH_DETECTED,
 }

@@ -30,7 +30,7 @@ from attackscope.operators.extracts import (
 from attackscope.plans import jobs
 from attackscope.sources.logs import conn_log_lines
 from attackscope.sources.reports import read_csv_report
-from attackscope.sources.tables import run_folder, save_table
+from attackscope.sources.tables import run_folder, save_table, work_root
 
 # ---------------------------------------------------------------- inputs
 
@@ -209,6 +209,13 @@ def attack_profile_detected_windows(spark: SparkSession, folder: str) -> DataFra
     return windows.profile_detected_windows(flows(spark, folder), ddos_ip(spark, folder), ddos_conn(spark, folder))
 
 
+def port_graph_detected_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Flow-weighted port graph of malicious endpoint rows inside each detected attack window."""
+    work_root(spark)
+    minutes = windows.window_minutes(windows.attack_windows(flows(spark, folder))).checkpoint(eager=True)
+    return windows.edges_by_window(series.malicious(ddos_ip(spark, folder)), minutes, "source_port", "destination_port")
+
+
 def family_band_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Per family, metric and band: flows inside detected attack windows and outside, with shares."""
     flow_table = flows(spark, folder)
