@@ -22,10 +22,12 @@ TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def write_csv_report(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with ``df`` as CSV with a header.
 
-    ``single_file`` coalesces to one part file; use it only for aggregates
-    whose size does not grow with the input (one row per family, say).
+    ``single_file`` writes one part file; use it only for aggregates whose
+    size does not grow with the input (one row per family, say). The small
+    result is shuffled into one partition, so the aggregate before it still
+    runs on every task (a coalesce would pull it into one).
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (
         out.write.mode("overwrite")
         .option("header", True)
