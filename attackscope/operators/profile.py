@@ -126,6 +126,11 @@ def source_fan_out(
     its own); distinct counts ignore nulls.
     """
     tagged = family_is(ddos_ip, family).withColumn("window_name", F.explode(_window_names(windows)))
+    return fan_out_tagged(tagged)
+
+
+def fan_out_tagged(tagged: DataFrame) -> DataFrame:
+    """Fan-out per ``window_name`` and source of rows already tagged with a window."""
     return tagged.groupBy("window_name", "source_ip").agg(
         F.count(F.lit(1)).alias("flows"),
         F.count_distinct("destination_ip").alias("destinations"),

@@ -517,6 +517,15 @@ WHERE i.label = 1 AND i.source_port IS NOT NULL AND i.destination_port IS NOT NU
 GROUP BY ALL"""
 )
 
+SOURCE_FAN_OUT_DETECTED = (
+    _with(FLOWS_CTE, *HOT_MINUTES_CTES, DDOS_IP_CTE, _tagged("ddos_ip"))
+    + """SELECT window_name, source_ip, CAST(count(*) AS BIGINT) AS flows,
+       CAST(count(DISTINCT destination_ip) AS BIGINT) AS destinations,
+       CAST(count(DISTINCT destination_port) AS BIGINT) AS destination_ports,
+       CAST(count(DISTINCT source_port) AS BIGINT) AS source_ports
+FROM tagged_ddos_ip GROUP BY window_name, source_ip"""
+)
+
 # ---------------------------------------------------------------- by query name
 
 BY_QUERY: dict[str, str] = {
@@ -575,4 +584,5 @@ BY_QUERY: dict[str, str] = {
     "attack_profile_detected_windows": ATTACK_PROFILE_DETECTED,
     "family_band_shift": FAMILY_BAND_SHIFT,
     "port_graph_detected_windows": PORT_GRAPH_DETECTED,
+    "source_fan_out_detected_windows": SOURCE_FAN_OUT_DETECTED,
 }

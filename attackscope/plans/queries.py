@@ -216,6 +216,14 @@ def port_graph_detected_windows(spark: SparkSession, folder: str) -> DataFrame:
     return windows.edges_by_window(series.malicious(ddos_ip(spark, folder)), minutes, "source_port", "destination_port")
 
 
+def source_fan_out_detected_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per detected attack window and DDoS source: flows, distinct destinations and ports."""
+    work_root(spark)
+    minutes = windows.window_minutes(windows.attack_windows(flows(spark, folder))).checkpoint(eager=True)
+    tagged = windows.tag_by_windows(profile.family_is(ddos_ip(spark, folder)), minutes)
+    return profile.fan_out_tagged(tagged)
+
+
 def family_band_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Per family, metric and band: flows inside detected attack windows and outside, with shares."""
     flow_table = flows(spark, folder)
