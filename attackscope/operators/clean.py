@@ -6,6 +6,8 @@ built-in, so the whole parse runs inside one whole-stage-codegen span.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def flow_lines(lines: DataFrame) -> DataFrame:
     return lines.where((line != "") & ~line.startswith("#"))
 
 
-def _raw_fields(lines: DataFrame) -> DataFrame:
+def _raw_fields(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The 21 raw fields of each line by position; absent or empty fields are null.
 
     The line is split once, by a generator over a one-element array. A
@@ -37,11 +39,12 @@ def _raw_fields(lines: DataFrame) -> DataFrame:
     inlining their expressions, which would split every line again for each
     use of a field, but it does not push them below a generator's output.
     """
-    parts = lines.select(F.explode(F.array(F.split(F.col("line"), "\t", -1))).alias("_fields"))
-    return parts.select(*[empty_to_null(F.get(F.col("_fields"), i)).alias(name) for i, name in enumerate(RAW_FIELDS)])
+    parts = lines.select(*carry, F.explode(F.array(F.split(F.col("line"), "\t", -1))).alias("_fields"))
+    fields = [empty_to_null(F.get(F.col("_fields"), i)).alias(name) for i, name in enumerate(RAW_FIELDS)]
+    return parts.select(*carry, *fields)
 
 
-def parse_flows(lines: DataFrame) -> DataFrame:
+def parse_flows(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed, cleaned flows from ``(file_path, line)`` rows of connection logs.
 
     Comment and empty lines are skipped, every other line is one flow
@@ -49,9 +52,10 @@ def parse_flows(lines: DataFrame) -> DataFrame:
     fields are ignored. The trailer splits on whitespace runs into tunnel
     parents, label and family; ``benign`` becomes ``Benign`` and the family
     ``-`` becomes ``Benign``. Counts and ports that are not integer text, and
-    durations that are not numbers, are null.
+    durations that are not numbers, are null. Columns named in ``carry``
+    (such as ``file_path``) are passed through in front of the flow columns.
     """
-    raw = _raw_fields(flow_lines(lines)).withColumns(
+    raw = _raw_fields(flow_lines(lines), carry).withColumns(
         {
             "_trailer": F.split(F.col("trailer"), r"\s+", -1),
             "timestamp": epoch_to_timestamp(F.col("timestamp")),
@@ -74,7 +78,7 @@ def parse_flows(lines: DataFrame) -> DataFrame:
         "label": F.when(label == "benign", F.lit("Benign")).otherwise(label),
         "malware_name": F.when(family == "-", F.lit("Benign")).otherwise(family),
     }
-    return raw.select(*[typed.get(name, F.col(name)).alias(name) for name in FLOW_COLUMNS])
+    return raw.select(*carry, *[typed.get(name, F.col(name)).alias(name) for name in FLOW_COLUMNS])
 
 
 def malformed_lines(lines: DataFrame, expected_fields: int = len(RAW_FIELDS)) -> DataFrame:

@@ -526,6 +526,13 @@ SOURCE_FAN_OUT_DETECTED = (
 FROM tagged_ddos_ip GROUP BY window_name, source_ip"""
 )
 
+FAMILY_COUNTS_BY_FILE = """WITH per_line AS (
+  SELECT file_path, regexp_split_to_array(nullif(string_split(line, chr(9))[21], ''), '\\s+') AS t
+  FROM conn_log_lines
+  WHERE suffix(file_path, 'conn.log.labeled') AND line <> '' AND NOT starts_with(line, '#'))
+SELECT file_path, CASE WHEN t[3] = '-' THEN 'Benign' ELSE t[3] END AS malware_name, CAST(count(*) AS BIGINT) AS flows
+FROM per_line GROUP BY ALL"""
+
 # ---------------------------------------------------------------- by query name
 
 BY_QUERY: dict[str, str] = {
@@ -585,4 +592,5 @@ BY_QUERY: dict[str, str] = {
     "family_band_shift": FAMILY_BAND_SHIFT,
     "port_graph_detected_windows": PORT_GRAPH_DETECTED,
     "source_fan_out_detected_windows": SOURCE_FAN_OUT_DETECTED,
+    "family_counts_by_file": FAMILY_COUNTS_BY_FILE,
 }

@@ -64,6 +64,16 @@ def family_counts(flows: DataFrame) -> DataFrame:
     return value_counts(flows, "malware_name", "count")
 
 
+def family_counts_by_file(lines: DataFrame) -> DataFrame:
+    """Flows per connection-log file and family (null its own family), repeats included.
+
+    A file that holds most of the flows is counted partially on every task
+    that reads a piece of it.
+    """
+    flows = parse_flows(conn_log_lines(lines), carry=("file_path",))
+    return flows.groupBy("file_path", "malware_name").agg(F.count(F.lit(1)).alias("flows"))
+
+
 def write_family_counts(flows: DataFrame, path: str) -> DataFrame:
     """Write the family counts report (one small file) and read it back by header."""
     write_csv_report(family_counts(flows), path, single_file=True)

@@ -82,6 +82,11 @@ def family_counts_report(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.write_family_counts(flows(spark, folder), run_folder(spark, "family_counts"))
 
 
+def family_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Flows per connection-log file and malware family, to compare captures."""
+    return jobs.family_counts_by_file(read_table(spark, folder, "conn_log_lines"))
+
+
 def high_volume_flow_report(spark: SparkSession, folder: str) -> DataFrame:
     """Flows above the fixed high-volume byte threshold, written as a CSV report."""
     return jobs.write_high_volume_report(flows(spark, folder), run_folder(spark, "origin_bytes_high"))
