@@ -184,10 +184,12 @@ __all__ = [
     "STATE_SCHEMA",
     "all_reports",
     "family_counts",
+    "family_counts_by_file",
     "ingest_log_lines",
     "load_endpoint_extract",
     "load_extract_csv",
     "load_state_extract",
+    "stored_volume",
     "write_band_report",
     "write_endpoint_extract",
     "write_family_counts",
