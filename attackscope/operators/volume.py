@@ -217,8 +217,10 @@ def assign_bands(volume: DataFrame, cuts: DataFrame, metrics: Sequence[str] = VO
     return banded.select(*volume.columns, *bands)
 
 
-def band_report(banded: DataFrame, metrics: Sequence[str] = VOLUME_METRICS) -> DataFrame:
-    """Per family, the flow count of every metric and band; empty cells are 0.
+def band_report(
+    banded: DataFrame, metrics: Sequence[str] = VOLUME_METRICS, keys: Sequence[str] = ("malware_name",)
+) -> DataFrame:
+    """Per family (or other ``keys``), the flow count of every metric and band; empty cells are 0.
 
     One aggregate computes all 24 counts; partial aggregation on each task
     absorbs a family that holds a large share of the flows.
@@ -228,7 +230,7 @@ def band_report(banded: DataFrame, metrics: Sequence[str] = VOLUME_METRICS) -> D
         for m in metrics
         for b in BANDS
     ]
-    return banded.groupBy("malware_name").agg(*counts)
+    return banded.groupBy(*keys).agg(*counts)
 
 
 def band_volume(volume: DataFrame, relative_error: float = BAND_RELATIVE_ERROR, metrics: Sequence[str] = VOLUME_METRICS) -> DataFrame:

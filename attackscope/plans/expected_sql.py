@@ -28,9 +28,9 @@ log_lines AS (
   SELECT file_path, line_no, line FROM conn_log_lines
   WHERE suffix(file_path, 'conn.log.labeled') AND line <> '' AND NOT starts_with(line, '#')
 ),
-split_lines AS (SELECT string_split(line, chr(9)) AS f FROM log_lines),
+split_lines AS (SELECT file_path, string_split(line, chr(9)) AS f FROM log_lines),
 raw_fields AS (
-  SELECT nullif(f[1], '') AS ts, nullif(f[2], '') AS connection_uid, nullif(f[3], '') AS source_ip,
+  SELECT file_path, nullif(f[1], '') AS ts, nullif(f[2], '') AS connection_uid, nullif(f[3], '') AS source_ip,
          nullif(f[4], '') AS source_port, nullif(f[5], '') AS destination_ip,
          nullif(f[6], '') AS destination_port, nullif(f[7], '') AS conn_proto,
          nullif(f[8], '') AS app_proto_service, nullif(f[9], '') AS conn_duration,
@@ -43,7 +43,7 @@ raw_fields AS (
   FROM split_lines
 ),
 flows AS (
-  SELECT CASE WHEN epoch_s BETWEEN -62135596800 AND 253402300799
+  SELECT file_path, CASE WHEN epoch_s BETWEEN -62135596800 AND 253402300799
               THEN make_timestamp(epoch_s * 1000000) END AS timestamp,
          connection_uid, source_ip, {_int('source_port', 'INTEGER')} AS source_port,
          destination_ip, {_int('destination_port', 'INTEGER')} AS destination_port,
@@ -106,7 +106,12 @@ def _with(*ctes: str) -> str:
 
 # ---------------------------------------------------------------- ingest and reports
 
-INGEST_CONN_LOGS = _with(FLOWS_CTE) + "SELECT * FROM flows"
+FLOW_COLS = (
+    "timestamp, connection_uid, source_ip, source_port, destination_ip, destination_port, conn_proto, "
+    "app_proto_service, conn_duration, orig_bytes, resp_bytes, conn_state, missed_bytes, conn_history, "
+    "orig_pkts, orig_ip_bytes, resp_pkts, resp_ip_bytes, label, malware_name"
+)
+INGEST_CONN_LOGS = _with(FLOWS_CTE) + f"SELECT {FLOW_COLS} FROM flows"
 
 MALFORMED_LOG_LINES = (
     _with(FLOWS_CTE)
@@ -533,6 +538,27 @@ FAMILY_COUNTS_BY_FILE = """WITH per_line AS (
 SELECT file_path, CASE WHEN t[3] = '-' THEN 'Benign' ELSE t[3] END AS malware_name, CAST(count(*) AS BIGINT) AS flows
 FROM per_line GROUP BY ALL"""
 
+VOLUME_FILE_CTE = (
+    "volume AS (SELECT "
+    + ", ".join(f"coalesce({m}, 0) AS {m}" for m in VOLUME_METRICS)
+    + ", label, malware_name, file_path FROM flows)"
+)
+BANDED_FILE_CTE = (
+    "banded AS (SELECT file_path, malware_name, "
+    + ", ".join(f"{_band(m)} AS {m}_band" for m in VOLUME_METRICS)
+    + " FROM volume)"
+)
+BAND_REPORT_BY_FILE = (
+    _with(FLOWS_CTE, VOLUME_FILE_CTE, BASELINE_CTE, EXACT_CUTS_CTE, BANDED_FILE_CTE)
+    + "SELECT file_path, malware_name, "
+    + ", ".join(
+        f"CAST(count(*) FILTER (WHERE {m}_band = '{b}') AS BIGINT) AS {m}_traffic_volume_category_{b}_count"
+        for m in VOLUME_METRICS
+        for b in BANDS
+    )
+    + " FROM banded GROUP BY file_path, malware_name"
+)
+
 # ---------------------------------------------------------------- by query name
 
 BY_QUERY: dict[str, str] = {
@@ -593,4 +619,5 @@ BY_QUERY: dict[str, str] = {
     "port_graph_detected_windows": PORT_GRAPH_DETECTED,
     "source_fan_out_detected_windows": SOURCE_FAN_OUT_DETECTED,
     "family_counts_by_file": FAMILY_COUNTS_BY_FILE,
+    "band_report_by_file": BAND_REPORT_BY_FILE,
 }

@@ -103,14 +103,16 @@ def band_report_schema(report: DataFrame) -> list[tuple[str, str]]:
     return [("malware_name", "string")] + [(c, "bigint") for c in report.columns if c != "malware_name"]
 
 
-def stored_volume(flows: DataFrame, path: str, with_timestamp: bool = False) -> DataFrame:
+def stored_volume(flows: DataFrame, path: str, with_timestamp: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """The zero-filled volume metrics, label and family of the flows, written once as Parquet.
 
     Banding reads the volume twice (cuts, then bands); storing eight compact
     columns once is cheaper than parsing the raw log text twice.
-    ``with_timestamp`` keeps each flow's timestamp as well.
+    ``with_timestamp`` keeps each flow's timestamp as well, and ``extra``
+    any other columns of ``flows``.
     """
-    volume_metrics(flows, extra=("timestamp",) if with_timestamp else ()).write.mode("overwrite").parquet(path)
+    keep = (("timestamp",) if with_timestamp else ()) + tuple(extra)
+    volume_metrics(flows, extra=keep).write.mode("overwrite").parquet(path)
     return flows.sparkSession.read.parquet(path)
 
 

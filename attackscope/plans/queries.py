@@ -229,6 +229,14 @@ def source_fan_out_detected_windows(spark: SparkSession, folder: str) -> DataFra
     return profile.fan_out_tagged(tagged)
 
 
+def band_report_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Band counts (exact benign cuts shared by all files) per log file and family."""
+    lines = read_table(spark, folder, "conn_log_lines")
+    flow_table = parse_flows(conn_log_lines(lines), carry=("file_path",))
+    stored = jobs.stored_volume(flow_table, run_folder(spark, "volume"), extra=("file_path",))
+    return volume.band_report(volume.band_volume(stored, relative_error=0), keys=("file_path", "malware_name"))
+
+
 def family_band_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Per family, metric and band: flows inside detected attack windows and outside, with shares."""
     flow_table = flows(spark, folder)
