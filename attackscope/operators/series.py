@@ -71,11 +71,12 @@ def history_pattern_counts(
 
 
 def history_pattern_per_minute(
-    df: DataFrame, pattern: str = HISTORY_PATTERN, window: TimeWindow | None = ATTACK_1_HOUR
+    df: DataFrame, pattern: str = HISTORY_PATTERN, window: TimeWindow | None = ATTACK_1_HOUR, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Per minute with matching rows: how many rows match ``pattern`` and how often it occurs."""
-    points = history_pattern_counts(df, pattern, window)
-    return points.groupBy(minute_text(F.col("timestamp")).alias("minute")).agg(
+    """Per minute (and ``keys``) with matching rows: how many rows match ``pattern`` and how often it occurs."""
+    rows = history_contains(within(df, window), pattern)
+    points = rows.select(*keys, "timestamp", pattern_count(F.col("conn_history"), pattern).alias("pattern_count"))
+    return points.groupBy(*keys, minute_text(F.col("timestamp")).alias("minute")).agg(
         F.count(F.lit(1)).alias("flows"), F.sum("pattern_count").cast("bigint").alias("pattern_total")
     )
 

@@ -559,6 +559,12 @@ BAND_REPORT_BY_FILE = (
     + " FROM banded GROUP BY file_path, malware_name"
 )
 
+HISTORY_PATTERN_BY_FILE = _with(FLOWS_CTE) + (
+    "SELECT file_path, strftime(timestamp, '%Y-%m-%d %H:%M') AS minute, CAST(count(*) AS BIGINT) AS flows, "
+    "CAST(sum(len(regexp_extract_all(conn_history, 'DT'))) AS BIGINT) AS pattern_total "
+    f"FROM flows WHERE {ATTACK_1_HOUR} AND contains(conn_history, 'DT') GROUP BY 1, 2"
+)
+
 # ---------------------------------------------------------------- by query name
 
 BY_QUERY: dict[str, str] = {
@@ -620,4 +626,5 @@ BY_QUERY: dict[str, str] = {
     "source_fan_out_detected_windows": SOURCE_FAN_OUT_DETECTED,
     "family_counts_by_file": FAMILY_COUNTS_BY_FILE,
     "band_report_by_file": BAND_REPORT_BY_FILE,
+    "history_pattern_by_file": HISTORY_PATTERN_BY_FILE,
 }

@@ -283,6 +283,13 @@ def history_pattern_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     return series.history_pattern_per_minute(ddos_ip(spark, folder))
 
 
+def history_pattern_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log file and minute of the first attack hour: flows showing ``DT`` and total occurrences."""
+    lines = read_table(spark, folder, "conn_log_lines")
+    flow_table = parse_flows(conn_log_lines(lines), carry=("file_path",))
+    return series.history_pattern_per_minute(flow_table, keys=("file_path",))
+
+
 def capped_bytes_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Per second, capped malicious bytes of each watched source in the first attack hour."""
     return series.capped_bytes_by_source(ddos_ip(spark, folder))
