@@ -565,6 +565,11 @@ HISTORY_PATTERN_BY_FILE = _with(FLOWS_CTE) + (
     f"FROM flows WHERE {ATTACK_1_HOUR} AND contains(conn_history, 'DT') GROUP BY 1, 2"
 )
 
+UNIQUE_PORTS_BY_FILE = _with(FLOWS_CTE) + (
+    "SELECT file_path, source_ip, CAST(count(DISTINCT source_port) AS BIGINT) AS total_unique_ports "
+    "FROM flows WHERE malware_name = 'DDoS' GROUP BY file_path, source_ip"
+)
+
 # ---------------------------------------------------------------- by query name
 
 BY_QUERY: dict[str, str] = {
@@ -627,4 +632,5 @@ BY_QUERY: dict[str, str] = {
     "family_counts_by_file": FAMILY_COUNTS_BY_FILE,
     "band_report_by_file": BAND_REPORT_BY_FILE,
     "history_pattern_by_file": HISTORY_PATTERN_BY_FILE,
+    "unique_ports_by_file": UNIQUE_PORTS_BY_FILE,
 }

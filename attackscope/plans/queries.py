@@ -11,6 +11,7 @@ under a fresh folder in the session's shared work folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attackscope.constants import (
     ATTACK_1,
@@ -181,6 +182,15 @@ def unique_ports_attack2(spark: SparkSession, folder: str) -> DataFrame:
     return profile.unique_ports(ddos_ip(spark, folder), ATTACK_2, k=20, count_name="total_count")
 
 
+def unique_ports_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct source ports of every DDoS source address in each log file, from the log lines."""
+    lines = read_table(spark, folder, "conn_log_lines")
+    flow_table = profile.family_is(parse_flows(conn_log_lines(lines), carry=("file_path",)))
+    return flow_table.groupBy("file_path", "source_ip").agg(
+        F.count_distinct("source_port").alias("total_unique_ports")
+    )
+
+
 def unique_ports_all_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct source ports of every DDoS source."""
     return profile.unique_ports_approx(ddos_ip(spark, folder))
