@@ -46,7 +46,7 @@ def whole_number_or_zero(col: Column) -> Column:
     Null, non-numeric or out-of-range text gives 0. Exported byte counts are
     written from doubles, so the text goes through a decimal first.
     """
-    whole = F.when(_has_digit(col), col.try_cast("decimal(38,6)").try_cast("bigint"))
+    whole = F.when(_has_digit(col), col.try_cast("decimal(38,18)").try_cast("bigint"))
     return F.coalesce(whole, F.lit(0).cast("bigint"))
 
 

@@ -44,7 +44,7 @@ def _raw_fields(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return parts.select(*carry, *fields)
 
 
-def parse_flows(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def parse_flows(lines: DataFrame, carry: Sequence[str] = (), zone: str = "UTC") -> DataFrame:
     """Typed, cleaned flows from ``(file_path, line)`` rows of connection logs.
 
     Comment and empty lines are skipped, every other line is one flow
@@ -54,15 +54,16 @@ def parse_flows(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     ``-`` becomes ``Benign``. Counts and ports that are not integer text, and
     durations that are not numbers, are null. Columns named in ``carry``
     (such as ``file_path``) are passed through in front of the flow columns.
+    Timestamps are wall-clock times in ``zone``.
     """
     raw = _raw_fields(flow_lines(lines), carry).withColumns(
         {
             "_trailer": F.split(F.col("trailer"), r"\s+", -1),
-            "timestamp": epoch_to_timestamp(F.col("timestamp")),
+            "timestamp": epoch_to_timestamp(F.col("timestamp"), zone),
         }
     )
-    label = F.get(F.col("_trailer"), 1)
-    family = F.get(F.col("_trailer"), 2)
+    label = empty_to_null(F.get(F.col("_trailer"), 1))  # white space at the end leaves an empty token
+    family = empty_to_null(F.get(F.col("_trailer"), 2))
     typed = {
         "timestamp": F.col("timestamp"),
         "source_port": integer_or_null(F.col("source_port"), "int"),

@@ -87,22 +87,17 @@ def unique_ports(
     return top_k(distinct_ports_per_source(rows, count_name), count_name, ["source_ip"], k)
 
 
-def unique_ports_approx(
-    df: DataFrame,
-    family: str = ATTACK_FAMILY,
-    relative_sd: float = 0.01,
-) -> DataFrame:
-    """Estimated distinct source ports per source address, from a HyperLogLog++ sketch.
+def unique_ports_approx(df: DataFrame, family: str = ATTACK_FAMILY, log2_size: int = 14) -> DataFrame:
+    """Estimated distinct source ports per source address, from HyperLogLog sketches.
 
-    Each group keeps a fixed-size sketch instead of its set of ports, so a
-    source with millions of ports costs the same memory as one with two.
-    The default standard error of 1% puts a 5% error five deviations out.
+    A sketch starts as a short list and only grows to its full size for a source
+    with many ports, so millions of sources with a few ports each stay cheap.
+    The standard error is below 1%, which puts a 5% error five deviations out.
     Null ports are ignored and a source with none gets exactly 0.
     """
-    rows = family_is(df, family)
-    return rows.groupBy("source_ip").agg(
-        F.approx_count_distinct("source_port", rsd=relative_sd).alias("approx_unique_ports")
-    )
+    sketch = F.hll_sketch_agg("source_port", log2_size)
+    estimate = F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint")
+    return family_is(df, family).groupBy("source_ip").agg(estimate.alias("approx_unique_ports"))
 
 
 def _window_names(windows: Sequence[TimeWindow | None]) -> Column:

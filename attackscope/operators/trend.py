@@ -17,6 +17,7 @@ from attackscope.constants import TimeWindow
 from attackscope.functions import ntz
 from attackscope.operators.profile import within
 from attackscope.operators.series import labelled
+from attackscope.sources.tables import work_root
 
 TREND_DEGREE = 3
 
@@ -39,26 +40,35 @@ def bytes_trend(df: DataFrame, degree: int = TREND_DEGREE, window: TimeWindow |
     label of 0 or 1.
     """
     rows = labelled(within(df, window)).where(F.col("timestamp").isNotNull())
-    seconds = F.timestamp_diff("SECOND", ntz("1970-01-01 00:00:00"), F.col("timestamp"))
-    rows = rows.select("label", F.col("timestamp"), seconds.alias("s"), F.col("orig_bytes").cast("double").alias("y"))
-    spans = rows.groupBy("label").agg(
+    bytes_sent = F.col("orig_bytes").cast("double")
+    work_root(df.sparkSession)
+    # Sums per second are all that the fit needs, so the rows are read once.
+    seconds = (
+        rows.groupBy("label", "timestamp")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(bytes_sent).alias("y"), F.sum(bytes_sent * bytes_sent).alias("yy"))
+        .withColumn("s", F.timestamp_diff("SECOND", ntz("1970-01-01 00:00:00"), F.col("timestamp")))
+        .checkpoint(eager=True)
+    )
+    spans = seconds.groupBy("label").agg(
         F.min("s").alias("s0"), F.max("s").alias("s1"), F.min("timestamp").alias("t_start"), F.max("timestamp").alias("t_end")
     )
     # One row per label: a broadcast of a table bounded by the label set.
-    scaled = rows.join(F.broadcast(spans), "label").select(
+    scaled = seconds.join(F.broadcast(spans), "label").select(
         "label",
         "t_start",
         "t_end",
         F.when(F.col("s1") > F.col("s0"), (F.col("s") - F.col("s0")) / (F.col("s1") - F.col("s0")))
         .otherwise(F.lit(0.0))
         .alias("x"),
+        "n",
         "y",
+        "yy",
     )
     sums = scaled.groupBy("label", "t_start", "t_end").agg(
-        F.count(F.lit(1)).alias("flows"),
-        *[F.sum(F.pow(F.col("x"), k)).alias(f"sx{k}") for k in range(2 * degree + 1)],
+        F.sum("n").alias("flows"),
+        *[F.sum(F.pow(F.col("x"), k) * F.col("n")).alias(f"sx{k}") for k in range(2 * degree + 1)],
         *[F.sum(F.pow(F.col("x"), k) * F.col("y")).alias(f"sxy{k}") for k in range(degree + 1)],
-        F.sum(F.col("y") * F.col("y")).alias("syy"),
+        F.sum("yy").alias("syy"),
     )
 
     def solve(groups: pd.DataFrame) -> pd.DataFrame:

@@ -1,4 +1,4 @@
-"""Finding attack periods in the data: per-minute traffic and contiguous hot minutes.
+"""Finding attack periods in the data, to the second.
 
 The attack windows of the analysis are fixed constants; these operators
 find such windows from the flows themselves, so a new capture can be
@@ -18,13 +18,16 @@ from attackscope.operators.profile import family_is, profile_tagged
 from attackscope.operators.volume import band_volume
 from attackscope.sources.tables import work_root
 
-# A minute is hot at this many times the family's average flows per minute.
-HOT_MINUTE_FACTOR = 10.0
+# How many times the usual traffic an attack has at least.
+ATTACK_FACTOR = 10
+# Busy minutes and burst seconds this far apart still belong together.
+MAX_GAP_MINUTES = 5
+MAX_GAP_SECONDS = 60
 
 
 def minute_of(col: Column) -> Column:
-    """Start of the minute of a timestamp (a one-minute tumbling window, zone-free)."""
-    return F.window(col, "1 minute").start
+    """Start of the minute of a whole-second timestamp, in any session zone; null stays null."""
+    return F.timestamp_add("SECOND", -F.second(col), col)
 
 
 def traffic_per_minute(flows: DataFrame, keys: Sequence[str] = ("label",)) -> DataFrame:
@@ -43,59 +46,75 @@ def traffic_per_minute(flows: DataFrame, keys: Sequence[str] = ("label",)) -> Da
     )
 
 
-def attack_windows(
-    flows: DataFrame,
-    family: str = ATTACK_FAMILY,
-    factor: float = HOT_MINUTE_FACTOR,
-    max_gap_minutes: int = 5,
-    min_minutes: int = 3,
-) -> DataFrame:
-    """Sustained runs of minutes in which a family sends far more flows than on average.
-
-    The background rate is the family's flows per minute over the whole
-    time span of its flows (empty minutes included); a minute is hot when
-    its flow count is above ``factor`` times that rate. Hot minutes at most
-    ``max_gap_minutes`` apart join one window, and windows with fewer than
-    ``min_minutes`` hot minutes (isolated blips) are dropped. Both the rate
-    and the counts grow with the data, so the detection does not depend on
-    the sampling rate of the capture.
-
-    One row per window: ``window_start``, ``window_end`` (last second of its
-    last hot minute), ``minutes`` (hot minutes in it), ``flows``,
-    ``orig_bytes``, ``peak_flows`` (busiest minute) and the ``threshold``
-    used. Only hot minutes are ordered to join them into windows: at most
-    one row per minute of the capture's time span, whatever the number of
-    flows.
+def attack_windows(flows: DataFrame, family: str = ATTACK_FAMILY, key: str | None = None, factor: int = ATTACK_FACTOR) -> DataFrame:
+    """When a family attacked: periods of far more flows than usual, or the burst inside them.
+
+    1. The quiet level is the median hour of all days on which the family
+       occurs, hours without a flow included, so neither a stray timestamp nor
+       a long attack moves it much, and a capture of nothing but a flood has a
+       quiet level of zero.
+    2. Minutes busier than ``factor`` times that level join into periods. A
+       period counts if it has more flows than ``factor`` quiet hours and more
+       than a hundredth of the busiest hour. It may be as short as a second.
+    3. Seconds with ``factor`` times the period's median second are a burst. If
+       a burst holds a tenth of the period's flows, it is the window; otherwise
+       the whole period is, without seconds far below its median.
+
+    One row per window: ``window_start`` and ``window_end`` (first and last
+    second), ``seconds`` (those with flows), ``flows``, ``orig_bytes`` and
+    ``peak_flows`` (busiest second). With ``key``, each value of that column is
+    looked at on its own and comes first in the result.
+
+    The flows are read once, into counts per second. All that follows works on
+    those, which grow with the time span and not with the traffic.
     """
-    per_minute = traffic_per_minute(flows.where(F.col("malware_name") == F.lit(family)), keys=())
-    # One row: the background rate and the threshold derived from it.
-    rate = per_minute.agg(
-        (
-            F.sum("flows")
-            / (F.timestamp_diff("MINUTE", F.min("minute"), F.max("minute")) + F.lit(1))
-            * F.lit(float(factor))
-        ).alias("threshold")
+    work_root(flows.sparkSession)
+    own = flows.where((F.col("malware_name") == F.lit(family)) & F.col("timestamp").isNotNull())
+    per_second = (
+        own.groupBy((F.col(key) if key else F.lit("")).alias("scope"), F.col("timestamp").alias("second"))
+        .agg(F.count(F.lit(1)).alias("flows"), F.sum(F.coalesce("orig_bytes", F.lit(0).cast("bigint"))).cast("bigint").alias("orig_bytes"))
+        .withColumn("minute", minute_of(F.col("second")))
+        .checkpoint(eager=True)
+    )
+    per_minute = per_second.groupBy("scope", "minute").agg(F.sum("flows").alias("flows"))
+    hours = per_minute.groupBy("scope", F.to_date("minute").alias("day"), F.hour("minute").alias("hour")).agg(F.sum("flows").alias("flows"))
+    levels = (
+        hours.groupBy("scope")
+        .agg(F.sort_array(F.collect_list("flows"), asc=False).alias("hourly"), F.count_distinct("day").cast("int").alias("days"))
+        .select("scope", F.coalesce(F.get("hourly", F.col("days") * 12), F.lit(0)).alias("quiet"), F.get("hourly", F.lit(0)).alias("busiest"))
     )
-    hot = per_minute.crossJoin(F.broadcast(rate)).where(F.col("flows") > F.col("threshold"))
-    order = Window.orderBy("minute")
-    gap = F.timestamp_diff("MINUTE", F.lag("minute").over(order), F.col("minute"))
-    starts = hot.withColumn("starts_window", F.when(gap.isNull() | (gap > max_gap_minutes), 1).otherwise(0))
-    numbered = starts.withColumn("window_id", F.sum("starts_window").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    windows = numbered.groupBy("window_id").agg(
-        F.min("minute").alias("window_start"),
-        F.timestamp_add("SECOND", F.lit(59), F.max("minute")).alias("window_end"),
-        F.count(F.lit(1)).alias("minutes"),
+    in_order = Window.partitionBy("scope").orderBy("minute")
+    gap = F.timestamp_diff("MINUTE", F.lag("minute").over(in_order), F.col("minute"))
+    busy = (
+        per_minute.join(levels, "scope")
+        .where(F.col("flows") * 60 > factor * F.col("quiet"))
+        .withColumn("period", F.sum(F.when(gap <= MAX_GAP_MINUTES, 0).otherwise(1)).over(in_order))
+        .withColumn("period_flows", F.sum("flows").over(Window.partitionBy("scope", "period")))
+        .where((F.col("period_flows") > factor * F.col("quiet")) & (F.col("period_flows") * 100 > F.col("busiest")))
+    )
+    seconds = per_second.join(busy.select("scope", "minute", "period", "period_flows"), ["scope", "minute"])
+    typical = seconds.groupBy("scope", "period").agg(F.median("flows").alias("typical"))
+    in_period = Window.partitionBy("scope", "period").orderBy("second")
+    pause = F.timestamp_diff("SECOND", F.lag("second").over(in_period), F.col("second"))
+    seconds = seconds.join(typical, ["scope", "period"])
+    hot = (
+        seconds.where(F.col("flows") > factor * F.col("typical"))
+        .withColumn("burst", F.sum(F.when(pause <= MAX_GAP_SECONDS, 0).otherwise(1)).over(in_period))
+    )
+    measures = [
+        F.min("second").alias("window_start"),
+        F.max("second").alias("window_end"),
+        F.count(F.lit(1)).alias("seconds"),
         F.sum("flows").cast("bigint").alias("flows"),
         F.sum("orig_bytes").cast("bigint").alias("orig_bytes"),
         F.max("flows").alias("peak_flows"),
-        F.max("threshold").alias("threshold"),
-    )
-    return windows.where(F.col("minutes") >= min_minutes).drop("window_id")
-
-
-# Above this many window minutes the minute-to-window map is joined by a
-# shuffle instead of being broadcast.
-_MAX_BROADCAST_MINUTES = 2_000_000
+    ]
+    bursts = hot.groupBy("scope", "period", "burst", "period_flows").agg(*measures).where(F.col("flows") * 10 >= F.col("period_flows"))
+    bursts = bursts.drop("burst", "period_flows")
+    steady = seconds.where(F.col("flows") * factor >= F.col("typical"))  # not the quiet seconds at the edges
+    whole = steady.groupBy("scope", "period").agg(*measures).join(bursts.select("scope", "period"), ["scope", "period"], "left_anti")
+    found = bursts.unionByName(whole).drop("period")
+    return found.withColumnRenamed("scope", key) if key else found.drop("scope")
 
 
 def window_minutes(windows: DataFrame) -> DataFrame:
@@ -108,25 +127,25 @@ def window_minutes(windows: DataFrame) -> DataFrame:
         "window_start",
         "window_end",
         F.explode(
-            F.sequence(F.col("window_start"), minute_of(F.col("window_end")), F.expr("INTERVAL 1 MINUTE"))
+            F.sequence(minute_of(F.col("window_start")), minute_of(F.col("window_end")), F.expr("INTERVAL 1 MINUTE"))
         ).alias("minute"),
     )
 
 
+def _inside() -> Column:
+    return F.col("timestamp").between(F.col("window_start"), F.col("window_end"))
+
+
 def tag_by_windows(df: DataFrame, minutes: DataFrame) -> DataFrame:
     """Rows of ``df`` inside some window, with that window's name, start and end.
 
-    A range condition (timestamp between start and end) would compare every
-    row with every window; instead each row's minute is looked up in the
-    minute-to-window map, an equi-join. The map has one row per minute of
-    the detected windows, bounded by the capture's time span, and it is
-    broadcast only when its counted size is under a fixed limit.
+    A range condition alone would compare every row with every window;
+    instead each row's minute is looked up in the minute-to-window map, an
+    equi-join, and the bounds are checked on what that finds. Spark chooses how
+    to join by the map's size, one row per minute of the detected windows.
     """
-    size = minutes.count()
-    lookup = F.broadcast(minutes) if size <= _MAX_BROADCAST_MINUTES else minutes
-    return df.where(F.col("timestamp").isNotNull()).withColumn("minute", minute_of(F.col("timestamp"))).join(
-        lookup, "minute"
-    ).drop("minute")
+    tagged = df.where(F.col("timestamp").isNotNull()).withColumn("minute", minute_of(F.col("timestamp")))
+    return tagged.join(minutes, "minute").where(_inside()).drop("minute")
 
 
 def profile_detected_windows(
@@ -167,17 +186,15 @@ def edges_by_window(df: DataFrame, minutes: DataFrame, src: str, dst: str) -> Da
 
 
 def in_detected_windows(df: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Adds ``in_attack``: whether the row's minute lies in a detected window.
+    """Adds ``in_attack``: whether the row's timestamp lies in a detected window.
 
-    A left equi-join on the minute against the minute-to-window map (one row
-    per window minute, broadcast below a counted size); rows without a
+    Windows don't overlap, so each row finds one at most. Rows without a
     timestamp are outside every window.
     """
-    size = minutes.count()
-    flags = minutes.select("minute", F.lit(True).alias("in_attack")).distinct()
-    lookup = F.broadcast(flags) if size <= _MAX_BROADCAST_MINUTES else flags
-    tagged = df.withColumn("minute", minute_of(F.col("timestamp"))).join(lookup, "minute", "left")
-    return tagged.withColumn("in_attack", F.coalesce(F.col("in_attack"), F.lit(False))).drop("minute")
+    windows = minutes.select("minute", "window_start", "window_end")
+    tagged = df.withColumn("_minute", minute_of(F.col("timestamp")))
+    found = tagged.join(windows, (F.col("_minute") == F.col("minute")) & _inside(), "left")
+    return found.withColumn("in_attack", F.col("window_start").isNotNull()).drop("_minute", *windows.columns)
 
 
 def band_shift(

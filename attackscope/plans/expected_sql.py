@@ -401,23 +401,41 @@ TRAFFIC_PER_MINUTE = _with(FLOWS_CTE) + (
     "CAST(sum(coalesce(orig_bytes, 0)) AS BIGINT) AS orig_bytes FROM flows WHERE timestamp IS NOT NULL GROUP BY 1, 2"
 )
 HOT_MINUTES_CTES = (
-    """per_minute AS (
-  SELECT date_trunc('minute', timestamp) AS minute, count(*) AS flows, sum(coalesce(orig_bytes, 0)) AS orig_bytes
-  FROM flows WHERE timestamp IS NOT NULL AND malware_name = 'DDoS' GROUP BY 1)""",
-    """rate AS (
-  SELECT CAST(sum(flows) AS DOUBLE) / (date_diff('minute', min(minute), max(minute)) + 1) * 10.0 AS threshold
-  FROM per_minute)""",
-    """hot AS (SELECT p.*, r.threshold FROM per_minute p, rate r WHERE p.flows > r.threshold)""",
-    """islands AS (
-  SELECT *, sum(CASE WHEN prev IS NULL OR date_diff('minute', prev, minute) > 5 THEN 1 ELSE 0 END)
-              OVER (ORDER BY minute ROWS UNBOUNDED PRECEDING) AS window_id
-  FROM (SELECT *, lag(minute) OVER (ORDER BY minute) AS prev FROM hot))""",
+    """per_second AS (
+  SELECT timestamp AS second, date_trunc('minute', timestamp) AS minute, count(*) AS flows,
+         sum(coalesce(orig_bytes, 0)) AS orig_bytes
+  FROM flows WHERE timestamp IS NOT NULL AND malware_name = 'DDoS' GROUP BY 1, 2)""",
+    """every_hour AS (
+  SELECT d.day + to_hours(h) AS hour FROM (SELECT DISTINCT date_trunc('day', second) AS day FROM per_second) d, range(24) r(h))""",
+    """hourly AS (
+  SELECT e.hour, coalesce(sum(p.flows), 0) AS flows
+  FROM every_hour e LEFT JOIN per_second p ON date_trunc('hour', p.second) = e.hour GROUP BY 1)""",
+    """levels AS (SELECT quantile_disc(flows, 0.5 ORDER BY flows) AS quiet, max(flows) AS busiest FROM hourly)""",
+    """periods AS (
+  SELECT *, sum(CASE WHEN date_diff('minute', prev, minute) <= 5 THEN 0 ELSE 1 END) OVER (ORDER BY minute) AS period
+  FROM (SELECT m.*, l.*, lag(minute) OVER (ORDER BY minute) AS prev
+        FROM (SELECT minute, sum(flows) AS minute_flows FROM per_second GROUP BY 1) m, levels l
+        WHERE minute_flows * 60 > 10 * quiet))""",
+    """kept AS (
+  SELECT * FROM (SELECT *, sum(minute_flows) OVER (PARTITION BY period) AS period_flows FROM periods)
+  WHERE period_flows > 10 * quiet AND period_flows * 100 > busiest)""",
+    """active AS (
+  SELECT s.*, k.period, k.period_flows, median(s.flows) OVER (PARTITION BY k.period) AS typical
+  FROM per_second s JOIN kept k USING (minute))""",
+    """hot AS (
+  SELECT *, sum(CASE WHEN date_diff('second', prev, second) <= 60 THEN 0 ELSE 1 END)
+              OVER (PARTITION BY period ORDER BY second) AS burst
+  FROM (SELECT *, lag(second) OVER (PARTITION BY period ORDER BY second) AS prev FROM active WHERE flows > 10 * typical))""",
+    """bursts AS (
+  SELECT period, min(second) AS window_start, max(second) AS window_end, count(*) AS seconds, sum(flows) AS flows,
+         sum(orig_bytes) AS orig_bytes, max(flows) AS peak_flows
+  FROM hot GROUP BY period, burst, period_flows HAVING sum(flows) * 10 >= period_flows)""",
     """detected AS (
-  SELECT min(minute) AS window_start, max(minute) + INTERVAL 59 SECOND AS window_end,
-         CAST(count(*) AS BIGINT) AS minutes, CAST(sum(flows) AS BIGINT) AS flows,
-         CAST(sum(orig_bytes) AS BIGINT) AS orig_bytes, CAST(max(flows) AS BIGINT) AS peak_flows,
-         max(threshold) AS threshold
-  FROM islands GROUP BY window_id HAVING count(*) >= 3)""",
+  SELECT window_start, window_end, CAST(seconds AS BIGINT) AS seconds, CAST(flows AS BIGINT) AS flows,
+         CAST(orig_bytes AS BIGINT) AS orig_bytes, CAST(peak_flows AS BIGINT) AS peak_flows
+  FROM (SELECT * FROM bursts UNION ALL
+        SELECT period, min(second), max(second), count(*), sum(flows), sum(orig_bytes), max(flows)
+        FROM active WHERE flows * 10 >= typical AND period NOT IN (SELECT period FROM bursts) GROUP BY period))""",
 )
 ATTACK_WINDOWS = _with(FLOWS_CTE, *HOT_MINUTES_CTES) + "SELECT * FROM detected"
 
@@ -426,7 +444,7 @@ def _tagged(table: str) -> str:
     return f"""tagged_{table} AS (
   SELECT strftime(d.window_start, '%Y-%m-%d %H:%M') AS window_name, d.window_start, d.window_end, t.*
   FROM {table} t JOIN detected d
-    ON date_trunc('minute', t.timestamp) BETWEEN d.window_start AND date_trunc('minute', d.window_end)
+    ON t.timestamp BETWEEN d.window_start AND d.window_end
   WHERE t.malware_name = 'DDoS')"""
 
 
@@ -494,8 +512,8 @@ FAMILY_BAND_SHIFT = (
         BASELINE_CTE,
         EXACT_CUTS_CTE,
         *HOT_MINUTES_CTES,
-        "flagged AS (SELECT v.*, EXISTS (SELECT 1 FROM detected d WHERE date_trunc('minute', v.timestamp) "
-        "BETWEEN d.window_start AND date_trunc('minute', d.window_end)) AS in_attack FROM volume v)",
+        "flagged AS (SELECT v.*, EXISTS (SELECT 1 FROM detected d WHERE v.timestamp "
+        "BETWEEN d.window_start AND d.window_end) AS in_attack FROM volume v)",
         "band_rows AS ("
         + " UNION ALL ".join(
             f"SELECT malware_name, in_attack, '{m}' AS metric, {_band(m)} AS band FROM flagged" for m in VOLUME_METRICS
@@ -517,7 +535,7 @@ PORT_GRAPH_DETECTED = (
     + """SELECT strftime(d.window_start, '%Y-%m-%d %H:%M') AS window_name, i.source_port AS src,
        i.destination_port AS dst, CAST(count(*) AS BIGINT) AS count
 FROM ddos_ip i JOIN detected d
-  ON date_trunc('minute', i.timestamp) BETWEEN d.window_start AND date_trunc('minute', d.window_end)
+  ON i.timestamp BETWEEN d.window_start AND d.window_end
 WHERE i.label = 1 AND i.source_port IS NOT NULL AND i.destination_port IS NOT NULL
 GROUP BY ALL"""
 )

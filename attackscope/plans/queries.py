@@ -215,10 +215,16 @@ def traffic_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attack_windows_detected(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs of minutes whose DDoS flow count is above the 95th percentile of per-minute counts."""
+    """Periods and bursts of far more DDoS flows than usual, to the second."""
     return windows.attack_windows(flows(spark, folder))
 
 
+def attack_windows_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The attack windows that each log file shows by itself, to tell which captures saw which attack."""
+    lines = conn_log_lines(read_table(spark, folder, "conn_log_lines"))
+    return windows.attack_windows(parse_flows(lines, carry=("file_path",)), key="file_path")
+
+
 def attack_profile_detected_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Top histories, states and port-spreading sources of DDoS flows in each detected attack window."""
     return windows.profile_detected_windows(flows(spark, folder), ddos_ip(spark, folder), ddos_conn(spark, folder))
@@ -420,7 +426,9 @@ def volume_band_report_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 def flows_above_quantile(spark: SparkSession, folder: str) -> DataFrame:
     """Flows whose originator bytes exceed the exact benign 75th percentile."""
-    return volume.flows_above_quantile(flows(spark, folder))
+    path = run_folder(spark, "flows")
+    flows(spark, folder).write.parquet(path)  # the cut and the rows then read columns, not text
+    return volume.flows_above_quantile(spark.read.parquet(path))
 
 
 def volume_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from attackscope.constants import CONN_LOG_SUFFIX
 
-# Above this many file splits the per-split line offsets are joined by a
-# shuffle instead of being broadcast.
-_MAX_BROADCAST_SPLITS = 2_000_000
-
 
 def read_log_tree(
     spark: SparkSession,
@@ -61,8 +57,6 @@ def read_log_tree(
         "first_row_id",
         (F.sum("block_lines").over(per_file) - F.col("block_lines")).alias("lines_before"),
     )
-    if _estimated_splits(spark, root) <= _MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     return raw.join(offsets, ["file_path", "block_start"]).select(
         "file_path",
         (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
@@ -70,16 +64,6 @@ def read_log_tree(
     )
 
 
-def _estimated_splits(spark: SparkSession, root: str) -> int:
-    """Upper bound on the number of file splits under ``root`` (files plus size over split size)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    summary = path.getFileSystem(conf).getContentSummary(path)
-    split_bytes = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b"))
-    return int(summary.getFileCount()) + int(summary.getLength()) // max(split_bytes, 1) + 1
-
-
 def union_captures(*captures: DataFrame) -> DataFrame:
     """Lines of several captures read apart, concatenated by column position; repeats are kept.
 

@@ -52,6 +52,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
+        .option("lineSep", "\n")  # a carriage return may be part of a value
         .csv(path)
     )
 
@@ -82,7 +83,7 @@ def read_csv_report(spark: SparkSession, path: str, schema: str | Sequence[tuple
 def _cast_text(col, kind: str):
     kind = kind.lower()
     if kind in ("bigint", "long", "int", "integer", "smallint"):
-        return col.try_cast("decimal(38,6)").try_cast(kind)
+        return col.try_cast("decimal(38,18)").try_cast(kind)
     if kind == "string":
         return col
     return col.try_cast(kind)

@@ -223,8 +223,9 @@ def test_thresholds_are_strict(spark):
     )
     typed = extracts.type_endpoint_rows(rows)
     assert series.burst_flows(typed).count() == 1
-    flows = spark.createDataFrame([(HIGH_VOLUME_BYTES,), (HIGH_VOLUME_BYTES + 1,), (None,)], "orig_bytes bigint")
-    assert flows.where(flows.orig_bytes > HIGH_VOLUME_BYTES).count() == 1
+    parsed = parse_flows(spark.createDataFrame([("a.conn.log.labeled", "1545433695.5")], "file_path string, line string"))
+    sizes = spark.createDataFrame([(HIGH_VOLUME_BYTES,), (HIGH_VOLUME_BYTES + 1,), (None,)], "orig_bytes bigint")
+    assert extracts.high_volume_flows(parsed.drop("orig_bytes").crossJoin(sizes)).count() == 1
 
 
 # ---------------------------------------------------------------- profiles and series

@@ -134,6 +134,8 @@ def test_detected_windows_are_the_two_attacks(spark, folder):
     spans = [(r.window_start, r.window_end) for r in found]
     assert len(spans) == 2
     (s1, e1), (s2, e2) = spans
-    # The first attack's peak and the second attack's core lie inside what was found.
-    assert s1 <= dt.datetime(2018, 12, 21, 23, 7, 55) and e1 >= dt.datetime(2018, 12, 21, 23, 8, 25)
-    assert s2 <= dt.datetime(2019, 1, 10, 14, 0) and e2 >= dt.datetime(2019, 1, 10, 18, 0)
+    # The burst of the first attack, to a few seconds, and the whole of the second attack.
+    near = dt.timedelta(seconds=3)
+    assert abs(s1 - dt.datetime(2018, 12, 21, 23, 7, 55)) <= near and abs(e1 - dt.datetime(2018, 12, 21, 23, 8, 24)) <= near
+    assert dt.datetime(2019, 1, 10, 13, 25) <= s2 <= dt.datetime(2019, 1, 10, 14, 0)
+    assert dt.datetime(2019, 1, 10, 18, 0) <= e2 <= dt.datetime(2019, 1, 10, 18, 35)

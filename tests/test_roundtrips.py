@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from support import data_dir, normalized_rows
 
 from attackscope.functions import epoch_to_timestamp
-from attackscope.operators import extracts, graph, profile, series, volume, windows
+from attackscope.operators import extracts, graph, profile, series, volume
 from attackscope.operators.clean import parse_flows
 from attackscope.plans import jobs, queries
 from attackscope.sources import logs
 from attackscope.sources.logs import conn_log_lines, union_captures
+from attackscope.sources.reports import read_csv_report, write_csv_report
 
 FOLDER = "sf0.01"
 
@@ -97,19 +98,20 @@ def test_epoch_wall_time_in_another_zone(spark):
     assert str(row.ny) == "2018-12-21 18:08:15"
 
 
-def test_large_lookup_tables_fall_back_to_shuffle_joins(spark, tables, scratch, monkeypatch):
-    """With the broadcast limits at zero (no forced broadcast) the results stay the same."""
-    flows = queries.flows(spark, tables)
-    ddos_ip = queries.ddos_ip(spark, tables)
-    ddos_conn = queries.ddos_conn(spark, tables)
-    broadcast = normalized_rows(windows.profile_detected_windows(flows, ddos_ip, ddos_conn).collect())
+def test_line_numbers_with_a_split_size_in_units(spark, scratch):
     os.makedirs(f"{scratch}/t")
     with open(f"{scratch}/t/a.conn.log.labeled", "w") as f:
         f.write("#h\nx\ty\n\nz\n")
-    numbered = sorted((r.line_no, r.line) for r in logs.read_log_tree(spark, scratch, with_line_numbers=True).collect())
-    monkeypatch.setattr(windows, "_MAX_BROADCAST_MINUTES", 0)
-    monkeypatch.setattr(logs, "_MAX_BROADCAST_SPLITS", 0)
-    shuffled = normalized_rows(windows.profile_detected_windows(flows, ddos_ip, ddos_conn).collect())
-    assert broadcast == shuffled and broadcast
-    again = sorted((r.line_no, r.line) for r in logs.read_log_tree(spark, scratch, with_line_numbers=True).collect())
-    assert numbered == again == [(1, "#h"), (2, "x\ty"), (3, ""), (4, "z")]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256m")
+    try:
+        numbered = sorted((r.line_no, r.line) for r in logs.read_log_tree(spark, scratch, with_line_numbers=True).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert numbered == [(1, "#h"), (2, "x\ty"), (3, ""), (4, "z")]
+
+
+def test_a_carriage_return_stays_inside_its_value(spark, scratch):
+    df = spark.createDataFrame([("S\rF", 1), ("plain", 2)], "conn_history string, n bigint")
+    write_csv_report(df, f"{scratch}/report")
+    assert sorted(map(tuple, read_csv_report(spark, f"{scratch}/report", "conn_history string, n bigint").collect())) == [("S\rF", 1), ("plain", 2)]
