@@ -1,12 +1,13 @@
 """Find licence notices in documents with MinHash over overlapping text windows.
 
-Texts are cut into windows that overlap by half and are at least twice as long
-as any template, so a notice always lies whole in one of them. Shingles that no
-template has cannot be shared with one and are left out of the signatures; what
-remains of a window resembles the notices inside it. Each band is one minimum:
-with 40 bands, a template that makes up a fifth of the remaining shingles is
-retrieved with a probability of 99.98 %. Retrieved templates are verified by
-exact containment. Everything is built from Spark's own functions.
+Notices are sorted into length classes (8 words, 16, 32, ...). For each class,
+texts are cut into windows of twice that length that overlap by half, so a
+notice always lies whole in one of them. Shingles that no notice has cannot be
+shared with one and are left out of the signatures. Each band is one minimum. A
+notice of a single shingle makes up at least a twelfth of its window's, so 80
+bands retrieve it with a probability of 99.9 %, and longer ones more surely.
+Retrieved notices are verified by exact containment. Everything is built from
+Spark's own functions.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 SHINGLE = 5  # words
 SIMILARITY = 0.8
-BANDS = 40
+BANDS = 80
 
 #: Usual short notices of public licences.
 NOTICES = {
@@ -67,27 +68,29 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataF
         raise ValueError(f"notices need at least {SHINGLE} words: {short}")
     known = {name: sorted({" ".join(w[i : i + SHINGLE]) for i in range(len(w) - SHINGLE + 1)}) for name, w in ((n, _words(t)) for n, t in notices.items())}
     vocabulary = sorted({s for shingles in known.values() for s in shingles})
-    step = max(len(_words(t)) for t in notices.values())
+    length_class = {name: 1 << (len(_words(text)) - 1).bit_length() for name, text in notices.items()}
 
-    templates = docs.sparkSession.createDataFrame(list(known.items()), "license string, notice array<string>")
-    templates = templates.select("license", "notice", F.explode(_bands(F.col("notice"))).alias("at")).select("license", "notice", "at.*")
+    rows = [(name, length_class[name], shingles) for name, shingles in known.items()]
+    templates = docs.sparkSession.createDataFrame(rows, "license string, step int, notice array<string>")
+    templates = templates.select("license", "step", "notice", F.explode(_bands(F.col("notice"))).alias("at")).select("license", "step", "notice", "at.*")
 
     plain = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "))
     # A shared shingle needs its longest word in the text; most documents have none of those.
     needed = sorted({max(s.split(), key=len) for s in vocabulary})
     mentions = F.exists(F.array(F.lower("text")), lambda text: reduce(Column.__or__, (text.contains(word) for word in needed)))
     words = docs.where(mentions).select("doc_id", F.split(plain, " ").alias("words"))
-    begins = F.explode(F.sequence(F.lit(0), F.size("words") - 1, F.lit(step)))
+    steps = words.select("doc_id", "words", F.explode(F.lit(sorted(set(length_class.values())))).alias("step"))
+    begins = F.explode(F.sequence(F.lit(0), F.size("words") - 1, F.col("step")))
     windows = (
-        words.select("doc_id", "words", begins.alias("first_word"))
-        .select("doc_id", "first_word", _shingles(F.slice("words", F.col("first_word") + 1, 2 * step)).alias("shingles"))
-        .select("doc_id", "first_word", F.array_intersect("shingles", F.lit(vocabulary)).alias("shingles"))
+        steps.select("doc_id", "words", "step", begins.alias("first_word"))
+        .select("doc_id", "step", "first_word", _shingles(F.slice("words", F.col("first_word") + 1, 2 * F.col("step"))).alias("shingles"))
+        .withColumn("shingles", F.array_intersect("shingles", F.lit(vocabulary)))
         .where(F.size("shingles") > 0)
     )
-    retrieved = windows.select("*", F.explode(_bands(F.col("shingles"))).alias("at")).select("doc_id", "first_word", "shingles", "at.*")
+    retrieved = windows.select("*", F.explode(_bands(F.col("shingles"))).alias("at")).select("doc_id", "step", "first_word", "shingles", "at.*")
     similarity = F.size(F.array_intersect("shingles", "notice")) / F.size("notice")
     return (
-        retrieved.join(F.broadcast(templates), ["band", "low"])  # a row per notice and band
+        retrieved.join(F.broadcast(templates), ["step", "band", "low"])  # a row per notice and band
         .select("doc_id", "license", "first_word", similarity.alias("similarity"))
         .where(F.col("similarity") >= SIMILARITY)
         .groupBy("doc_id", "license")

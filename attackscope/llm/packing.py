@@ -124,8 +124,22 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, rounds: int = 400)
     return x
 
 
-def plan_sequences(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
-    """(lengths of one sequence, how many such sequences), covering the histogram exactly."""
+Plan = list[tuple[tuple[int, ...], int]]
+
+
+def plan_sequences(histogram: np.ndarray) -> Plan:
+    """(lengths of one sequence, how many such sequences), covering the histogram exactly.
+
+    Where a few lengths dominate, patterns that fill sequences exactly can use up
+    the short pieces that long ones need. So the leftovers' best fit is also
+    tried on the whole histogram, and the plan with fewer sequences is taken.
+    """
+    plans = [_plan(histogram, fits) for fits in (3, 0)]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _plan(histogram: np.ndarray, fits: int) -> Plan:
+    """Fit patterns so many times, each to what rounding left over, then pack the rest best-fit."""
     left = histogram.astype(np.int64).copy()
     left[0] = 0
     plan: dict[tuple[int, ...], int] = {}
@@ -136,7 +150,7 @@ def plan_sequences(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
             for n in lengths:
                 left[n] -= times
 
-    for _ in range(3):  # rounding leaves pieces over, for which other patterns fit
+    for _ in range(fits):
         patterns = length_patterns(left)
         repeats = np.rint(fit_repeats(patterns, left)).astype(np.int64)
         for at in np.argsort(-repeats, kind="stable"):
@@ -153,7 +167,7 @@ def plan_sequences(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     return list(plan.items())
 
 
-def slots(plan: list[tuple[tuple[int, ...], int]]) -> pd.DataFrame:
+def slots(plan: Plan) -> pd.DataFrame:
     """``length, from_rank, sequence, offset``: pieces of a length take sequences in order of rank."""
     given: dict[int, int] = {}
     rows, sequence = [], 0
