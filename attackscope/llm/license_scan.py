@@ -12,7 +12,9 @@ Spark's own functions.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +41,18 @@ def _words(text: str) -> list[str]:
     return re.sub(r"[^\w]+|_", " ", text.lower()).split()
 
 
+def _needed_words(shingles: list[str]) -> list[str]:
+    """Words of which a text must have one to hold enough of a notice's shingles.
+
+    A word in more shingles than may be missing is needed by itself; a notice
+    without such a word needs the longest word of some shingle.
+    """
+    may_miss = len(shingles) - math.ceil(SIMILARITY * len(shingles))
+    counts = Counter(word for s in shingles for word in set(s.split()))
+    alone = sorted(word for word, n in counts.items() if n > may_miss)
+    return [max(alone, key=len)] if alone else [max(s.split(), key=len) for s in shingles]
+
+
 def _shingles(words: Column) -> Column:
     """Distinct runs of ``SHINGLE`` words; none if there are fewer words."""
     last = F.size(words) - SHINGLE + 1
@@ -75,8 +89,7 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataF
     templates = templates.select("license", "step", "notice", F.explode(_bands(F.col("notice"))).alias("at")).select("license", "step", "notice", "at.*")
 
     plain = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "))
-    # A shared shingle needs its longest word in the text; most documents have none of those.
-    needed = sorted({max(s.split(), key=len) for s in vocabulary})
+    needed = sorted({word for shingles in known.values() for word in _needed_words(shingles)})
     mentions = F.exists(F.array(F.lower("text")), lambda text: reduce(Column.__or__, (text.contains(word) for word in needed)))
     words = docs.where(mentions).select("doc_id", F.split(plain, " ").alias("words"))
     steps = words.select("doc_id", "words", F.explode(F.lit(sorted(set(length_class.values())))).alias("step"))
