@@ -51,10 +51,17 @@ def _cells(data: np.ndarray) -> np.ndarray:
 
 
 def learn_languages(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Trigram tables from at most ``per_language`` documents of each value of ``lang``."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"))
+    """Trigram tables from at most ``per_language`` documents of each value of ``lang``, picked by a hash of their id.
+
+    The hash, as a share of its range, first cuts each language to about twice
+    as many ids as needed; only those are ranked.
+    """
     known = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang")
-    picked = known.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_language).select("doc_id", "lang").distinct()
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("_ids"))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    near = known.join(F.broadcast(sizes), "lang").where(place * F.col("_ids") <= 2 * per_language).select("doc_id", "lang").distinct()
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"))
+    picked = near.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_language).drop("_rank")
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
