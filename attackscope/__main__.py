@@ -1,9 +1,9 @@
 """Command line: run the analysis jobs on a Spark session.
 
-    python -m attackscope reports --logs LOG_TREE --out FOLDER
-    python -m attackscope ingest  --logs LOG_TREE --out FOLDER
+    python -m attackscope reports --logs LOG_TREE... --out FOLDER [--zone ZONE]
+    python -m attackscope ingest  --logs LOG_TREE... --out FOLDER [--zone ZONE]
     python -m attackscope profile --endpoint-csv CSV --state-csv CSV --out FOLDER
-    python -m attackscope stream  --landing FOLDER --out FOLDER [--job NAME] [--once]
+    python -m attackscope stream  --landing FOLDER --out FOLDER [--job NAME] [--once] [--zone ZONE]
 
 Paths may be any file system Spark can reach (HDFS, object stores). Submit
 with ``spark-submit -m attackscope ...`` or run locally; the session's
@@ -15,11 +15,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from attackscope.operators.profile import attack_profile
 from attackscope.plans import jobs
-from attackscope.sources.logs import read_log_tree
+from attackscope.sources.logs import read_log_tree, union_captures
 from attackscope.sources.reports import write_csv_report
 from attackscope.sources.tables import work_root
 from attackscope.streaming import (
@@ -47,15 +47,19 @@ def _session() -> SparkSession:
     return spark
 
 
+def _lines(spark: SparkSession, trees: list[str]) -> DataFrame:
+    return union_captures(*(read_log_tree(spark, tree) for tree in trees))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="attackscope", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
     reports = sub.add_parser("reports", help="log tree to the flow table and every report")
-    reports.add_argument("--logs", required=True)
+    reports.add_argument("--logs", required=True, nargs="+", help="one or more log trees")
     reports.add_argument("--out", required=True)
     reports.add_argument("--exact", action="store_true", help="exact band cuts instead of the quantile sketch")
     ingest = sub.add_parser("ingest", help="log tree to the Parquet flow table")
-    ingest.add_argument("--logs", required=True)
+    ingest.add_argument("--logs", required=True, nargs="+", help="one or more log trees")
     ingest.add_argument("--out", required=True)
     profile = sub.add_parser("profile", help="attack profile of the two CSV extracts")
     profile.add_argument("--endpoint-csv", required=True)
@@ -67,24 +71,27 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     stream.add_argument("--job", choices=sorted(_STREAM_JOBS), default="flows", help="what to keep current")
     stream.add_argument("--max-files", type=int, default=None, help="capture files per micro-batch")
+    for command in (reports, ingest, stream):
+        command.add_argument("--zone", default="UTC", help="time zone of all timestamps, such as Europe/Prague")
     args = parser.parse_args(argv)
 
     spark = _session()
     if args.command == "reports":
-        manifest = jobs.all_reports(read_log_tree(spark, args.logs), args.out, relative_error=0 if args.exact else 0.01)
+        manifest = jobs.all_reports(_lines(spark, args.logs), args.out, relative_error=0 if args.exact else 0.01, zone=args.zone)
         manifest.show(truncate=False)
     elif args.command == "ingest":
-        flows = jobs.ingest_log_lines(read_log_tree(spark, args.logs), args.out)
+        flows = jobs.ingest_log_lines(_lines(spark, args.logs), args.out, args.zone)
         print(f"{flows.count()} flows written to {args.out}")
     elif args.command == "profile":
-        ddos_ip = jobs.load_extract_csv(spark, args.endpoint_csv, "endpoint", f"{args.out}/ddos_ip")
+        loaded = jobs.load_extract_csv(spark, args.endpoint_csv, "endpoint", f"{args.out}/ddos_ip")
+        ddos_ip = jobs.store_by_time_source(loaded, f"{args.out}/ddos_ip_by_time")
         ddos_conn = jobs.load_extract_csv(spark, args.state_csv, "state", f"{args.out}/ddos_conn")
         write_csv_report(attack_profile(ddos_ip, ddos_conn), f"{args.out}/attack_profile", single_file=True)
     elif args.command == "stream":
         trigger = {"availableNow": True} if args.once else None
         lines = log_line_stream(spark, args.landing, max_files_per_trigger=args.max_files)
         start = _STREAM_JOBS[args.job]
-        query = start(lines, f"{args.out}/{args.job}", f"{args.out}/_checkpoint_{args.job}", trigger)
+        query = start(lines, f"{args.out}/{args.job}", f"{args.out}/_checkpoint_{args.job}", trigger, zone=args.zone)
         query.awaitTermination()
     return 0
 

@@ -181,3 +181,32 @@ def profile_tagged(endpoint: DataFrame, state: DataFrame, k: int = TOP_K) -> Dat
         .where(F.col("rank") <= k)
         .select("window_name", "dimension", "value", "count", F.col("rank").cast("int"))
     )
+
+
+def source_histories(df: DataFrame, source_ip: str, window: TimeWindow | None = None) -> DataFrame:
+    """One source's flows in a window by connection history.
+
+    Returns ``source_ip, conn_history, flows, orig_bytes, source_ports,
+    destinations, first_seen, last_seen``. Both conditions are plain
+    comparisons, so a table ordered by time and source skips what lies outside.
+    """
+    return (
+        within(df, window)
+        .where(F.col("source_ip") == F.lit(source_ip))
+        .groupBy("source_ip", "conn_history")
+        .agg(
+            F.count(F.lit(1)).alias("flows"),
+            F.sum("orig_bytes").alias("orig_bytes"),
+            F.count_distinct("source_port").alias("source_ports"),
+            F.count_distinct("destination_ip").alias("destinations"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+    )
+
+
+def top_source_histories(df: DataFrame, window: TimeWindow | None = None, family: str = ATTACK_FAMILY) -> DataFrame:
+    """:func:`source_histories` of the source with most flows of ``family`` in the window; no rows if it has none."""
+    rows = family_is(df, family)
+    busiest = top_k(value_counts(within(rows, window).where(F.col("source_ip").isNotNull()), "source_ip"), "total_count", ["source_ip"], 1).first()
+    return source_histories(rows if busiest else rows.limit(0), busiest.source_ip if busiest else "", window)

@@ -588,6 +588,16 @@ UNIQUE_PORTS_BY_FILE = _with(FLOWS_CTE) + (
     "FROM flows WHERE malware_name = 'DDoS' GROUP BY file_path, source_ip"
 )
 
+TOP_SOURCE_ATTACK1 = _with(
+    DDOS_IP_CTE,
+    f"attack AS (SELECT * FROM ddos_ip WHERE malware_name = 'DDoS' AND {ATTACK_1})",
+    """busiest AS (SELECT source_ip FROM attack WHERE source_ip IS NOT NULL
+  GROUP BY source_ip ORDER BY count(*) DESC, source_ip LIMIT 1)""",
+) + """SELECT source_ip, conn_history, CAST(count(*) AS BIGINT) AS flows, CAST(sum(orig_bytes) AS BIGINT) AS orig_bytes,
+       CAST(count(DISTINCT source_port) AS BIGINT) AS source_ports, CAST(count(DISTINCT destination_ip) AS BIGINT) AS destinations,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM attack JOIN busiest USING (source_ip) GROUP BY source_ip, conn_history"""
+
 # ---------------------------------------------------------------- by query name
 
 BY_QUERY: dict[str, str] = {
@@ -604,6 +614,7 @@ BY_QUERY: dict[str, str] = {
     "top_histories_all": TOP_HISTORIES_ALL,
     "top_histories_attack1": TOP_HISTORIES_ATTACK1,
     "top_histories_attack2": TOP_HISTORIES_ATTACK2,
+    "top_source_attack1": TOP_SOURCE_ATTACK1,
     "top_states_all": TOP_STATES_ALL,
     "top_states_attack1": TOP_STATES_ATTACK1,
     "top_states_attack2": TOP_STATES_ATTACK2,

@@ -16,6 +16,7 @@ from attackscope.operators.clean import FLOW_SCHEMA, parse_flows
 from attackscope.operators.extracts import (
     ENDPOINT_SCHEMA,
     STATE_SCHEMA,
+    clustered_by_time_source,
     endpoint_extract,
     high_volume_flows,
     state_extract,
@@ -23,7 +24,7 @@ from attackscope.operators.extracts import (
     type_state_rows,
 )
 from attackscope.operators.profile import value_counts
-from attackscope.operators.volume import band_report, band_volume, volume_metrics
+from attackscope.operators.volume import band_report, band_volume, volume_metrics, volume_summary
 from attackscope.sources.logs import conn_log_lines
 from attackscope.sources.reports import read_csv_report, read_csv_text, write_csv_report
 from attackscope.sources.tables import save_table
@@ -54,9 +55,9 @@ def write_flow_table(flows: DataFrame, path: str) -> DataFrame:
     return flows.sparkSession.read.schema(FLOW_SCHEMA).parquet(path)
 
 
-def ingest_log_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Parse the connection-log lines of ``lines`` and store them as the flow table at ``path``."""
-    return write_flow_table(parse_flows(conn_log_lines(lines)), path)
+def ingest_log_lines(lines: DataFrame, path: str, zone: str = "UTC") -> DataFrame:
+    """Parse the connection-log lines of ``lines``, with times in ``zone``, and store them as the flow table at ``path``."""
+    return write_flow_table(parse_flows(conn_log_lines(lines), zone=zone), path)
 
 
 def family_counts(flows: DataFrame) -> DataFrame:
@@ -128,6 +129,24 @@ def write_band_report(flows: DataFrame, path: str, relative_error: float = BAND_
     return read_csv_report(flows.sparkSession, path, band_report_schema(report))
 
 
+def write_volume_summary(flows: DataFrame, path: str) -> DataFrame:
+    """Write the summary of each volume metric (one small file) and read it back by header."""
+    summary = volume_summary(volume_metrics(flows))
+    write_csv_report(summary, path, single_file=True)
+    return read_csv_report(flows.sparkSession, path, [(f.name, f.dataType.simpleString()) for f in summary.schema])
+
+
+def store_by_time_source(ddos_ip: DataFrame, path: str) -> DataFrame:
+    """Store endpoint rows partitioned by date, files ordered by time and source, and read them back.
+
+    Lookups by time window and source then read only the days, files and row
+    groups that can hold them.
+    """
+    laid_out = clustered_by_time_source(ddos_ip)
+    laid_out.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    return ddos_ip.sparkSession.read.schema(laid_out.schema).parquet(path).select(*laid_out.columns)
+
+
 def load_endpoint_extract(spark: SparkSession, csv_rows: DataFrame, path: str, table: str = "ddos_ip") -> DataFrame:
     """Type the endpoint extract's CSV rows and store them as table ``table`` at ``path``."""
     return save_table(type_endpoint_rows(csv_rows), table, path)
@@ -148,19 +167,20 @@ def load_extract_csv(spark: SparkSession, csv_path: str, kind: str, path: str) -
     raise ValueError(f"unknown extract kind {kind!r}")
 
 
-def all_reports(lines: DataFrame, out: str, relative_error: float = BAND_RELATIVE_ERROR) -> DataFrame:
+def all_reports(lines: DataFrame, out: str, relative_error: float = BAND_RELATIVE_ERROR, zone: str = "UTC") -> DataFrame:
     """From log lines to every report under ``out``; returns ``report, path, rows``.
 
-    Writes the flow table, then the family counts, the band report, the
-    high-volume report and both extracts, each as a CSV folder, and finally
+    Writes the flow table, then the family counts, the band report, the volume
+    summary, the high-volume report and both extracts, each as a CSV folder, and finally
     types both extracts into tables as the profiling stage loads them.
     """
     spark = lines.sparkSession
-    flows = ingest_log_lines(lines, f"{out}/flows")
+    flows = ingest_log_lines(lines, f"{out}/flows", zone)
     outputs = {
         "flows": flows,
         "family_counts": write_family_counts(flows, f"{out}/family_counts"),
         "traffic_volume_by_name": write_band_report(flows, f"{out}/traffic_volume_by_name", relative_error),
+        "traffic_volume_summary": write_volume_summary(flows, f"{out}/traffic_volume_summary"),
         "origin_bytes_high": write_high_volume_report(flows, f"{out}/origin_bytes_high"),
         "ddos_report": write_endpoint_extract(flows, f"{out}/ddos_report"),
         "ddos_report_conn": write_state_extract(flows, f"{out}/ddos_report_conn"),
@@ -191,6 +211,7 @@ __all__ = [
     "load_endpoint_extract",
     "load_extract_csv",
     "load_state_extract",
+    "store_by_time_source",
     "stored_volume",
     "write_band_report",
     "write_endpoint_extract",
@@ -198,4 +219,5 @@ __all__ = [
     "write_flow_table",
     "write_high_volume_report",
     "write_state_extract",
+    "write_volume_summary",
 ]

@@ -24,7 +24,6 @@ from attackscope.operators import graph, profile, ranking, series, trend, volume
 from attackscope.operators.clean import malformed_lines, parse_flows
 from attackscope.operators.extracts import (
     attack_slice,
-    clustered_by_time_source,
     type_endpoint_rows,
     type_state_rows,
 )
@@ -128,10 +127,12 @@ def attack_slice_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_endpoint_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the typed endpoint table partitioned by date, files ordered by time and source."""
-    laid_out = clustered_by_time_source(ddos_ip(spark, folder))
-    path = run_folder(spark, "ddos_ip_clustered")
-    laid_out.write.mode("overwrite").partitionBy("event_date").parquet(path)
-    return spark.read.schema(laid_out.schema).parquet(path).select(*laid_out.columns)
+    return jobs.store_by_time_source(ddos_ip(spark, folder), run_folder(spark, "ddos_ip_clustered"))
+
+
+def top_source_attack1(spark: SparkSession, folder: str) -> DataFrame:
+    """What the busiest DDoS source of the first attack did, looked up in the table ordered by time and source."""
+    return profile.top_source_histories(cluster_endpoint_table(spark, folder), ATTACK_1)
 
 
 # ---------------------------------------------------------------- attack profile

@@ -43,14 +43,14 @@ def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, trigger: Trigger
     return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
 
 
-def flow_stream(lines: DataFrame) -> DataFrame:
-    """Typed flows of a stream of log lines (the same parser as the batch ingest)."""
-    return parse_flows(conn_log_lines(lines))
+def flow_stream(lines: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Typed flows of a stream of log lines (the same parser as the batch ingest), with times in ``zone``."""
+    return parse_flows(conn_log_lines(lines), zone=zone)
 
 
-def start_flow_ingest(lines: DataFrame, table: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+def start_flow_ingest(lines: DataFrame, table: str, checkpoint: str, trigger: Trigger | None = None, zone: str = "UTC") -> StreamingQuery:
     """Append the flows of newly arrived files to the Parquet flow table at ``table``."""
-    return _start(flow_stream(lines), "parquet", table, checkpoint, trigger)
+    return _start(flow_stream(lines, zone), "parquet", table, checkpoint, trigger)
 
 
 def read_flow_table(spark: SparkSession, table: str) -> DataFrame:
@@ -69,16 +69,21 @@ _CSV_OPTIONS = {
 }
 
 
-def start_endpoint_extract(lines: DataFrame, folder: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+def start_endpoint_extract(lines: DataFrame, folder: str, checkpoint: str, trigger: Trigger | None = None, zone: str = "UTC") -> StreamingQuery:
     """Append Benign and DDoS flows with endpoints to the CSV extract folder."""
-    return _start(endpoint_extract(flow_stream(lines)), "csv", folder, checkpoint, trigger, **_CSV_OPTIONS)
+    return _start(endpoint_extract(flow_stream(lines, zone)), "csv", folder, checkpoint, trigger, **_CSV_OPTIONS)
 
 
 def start_high_volume(
-    lines: DataFrame, folder: str, checkpoint: str, trigger: Trigger | None = None, threshold: int = HIGH_VOLUME_BYTES
+    lines: DataFrame,
+    folder: str,
+    checkpoint: str,
+    trigger: Trigger | None = None,
+    zone: str = "UTC",
+    threshold: int = HIGH_VOLUME_BYTES,
 ) -> StreamingQuery:
     """Append flows above the high-volume threshold to a CSV folder as their files arrive."""
-    return _start(high_volume_flows(flow_stream(lines), threshold), "csv", folder, checkpoint, trigger, **_CSV_OPTIONS)
+    return _start(high_volume_flows(flow_stream(lines, zone), threshold), "csv", folder, checkpoint, trigger, **_CSV_OPTIONS)
 
 
 def start_partial_aggregates(
@@ -118,10 +123,10 @@ FAMILY_COUNT_SCHEMA = "malware_name string, count bigint"
 BYTES_PER_SECOND_SCHEMA = "second timestamp_ntz, malware_name string, flows bigint, orig_bytes bigint"
 
 
-def start_family_counts(lines: DataFrame, folder: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+def start_family_counts(lines: DataFrame, folder: str, checkpoint: str, trigger: Trigger | None = None, zone: str = "UTC") -> StreamingQuery:
     """Keep per-family flow counts of arriving files as per-batch partials."""
     return start_partial_aggregates(
-        flow_stream(lines),
+        flow_stream(lines, zone),
         [F.col("malware_name")],
         [F.count(F.lit(1)).alias("count")],
         folder,
@@ -137,12 +142,12 @@ def read_family_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def start_bytes_per_second(lines: DataFrame, folder: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+def start_bytes_per_second(lines: DataFrame, folder: str, checkpoint: str, trigger: Trigger | None = None, zone: str = "UTC") -> StreamingQuery:
     """Keep flows and originator bytes per second and family of arriving files.
 
     Rows without a timestamp are left out; missing byte counts add 0.
     """
-    flows = flow_stream(lines).where(F.col("timestamp").isNotNull())
+    flows = flow_stream(lines, zone).where(F.col("timestamp").isNotNull())
     return start_partial_aggregates(
         flows,
         [F.col("timestamp").alias("second"), F.col("malware_name")],

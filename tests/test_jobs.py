@@ -99,6 +99,7 @@ def test_all_reports_writes_every_output(spark, tables):
         "flows",
         "family_counts",
         "traffic_volume_by_name",
+        "traffic_volume_summary",
         "origin_bytes_high",
         "ddos_report",
         "ddos_report_conn",
@@ -108,6 +109,7 @@ def test_all_reports_writes_every_output(spark, tables):
     assert manifest["flows"].rows == queries.flows(spark, tables).count()
     assert manifest["ddos_report"].rows == manifest["ddos_ip"].rows == manifest["ddos_conn"].rows
     assert manifest["family_counts"].rows == manifest["traffic_volume_by_name"].rows
+    assert manifest["traffic_volume_summary"].rows == 6
     for r in manifest.values():
         assert os.path.isdir(r.path.replace("file:", ""))
 

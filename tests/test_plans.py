@@ -59,6 +59,13 @@ def test_window_on_stored_table_prunes_partitions_and_pushes_time(spark, tables)
     assert "GreaterThanOrEqual(timestamp,2018-12-21T23:07:59)" in plan
 
 
+def test_source_lookup_on_stored_table_pushes_day_time_and_source(spark, tables):
+    stored = queries.cluster_endpoint_table(spark, tables)
+    plan = plan_of(profile.source_histories(stored, "192.168.1.196", ATTACK_1))
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert "GreaterThanOrEqual(timestamp,2018-12-21T23:07:59)" in plan and "EqualTo(source_ip,192.168.1.196)" in plan
+
+
 def test_band_report_reads_flows_twice_and_broadcasts_one_row(spark, tables):
     report = volume.volume_band_report(queries.flows(spark, tables))
     plan = plan_of(report)
