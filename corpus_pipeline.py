@@ -7,6 +7,7 @@ shared work folder, so a lost executor never costs more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attackscope.llm import decontamination, near_duplicates, packing, quality_rules, repeated_words
 from attackscope.llm.storage import stored
@@ -24,7 +25,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document, or earlier text of the same one, already has."""
-    return repeated_words.remove_repeated_passages(docs).select(*docs.columns)
+    cut = repeated_words.remove_repeated_passages(docs)
+    return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,3 +16,11 @@ def test_each_stage_keeps_the_columns_and_packs_what_is_left(spark):
     assert counts == sorted(counts, reverse=True) and 0 < counts[-1] < counts[0]
     packed = corpus_pipeline.run(spark, folder)
     assert packed.select("doc_id").distinct().count() == counts[-1]
+
+
+def test_length_follows_the_text_when_passages_are_cut(spark, documents):
+    passage = " ".join(f"word{i}" for i in range(60))
+    docs = documents([f"first {passage}", f"second text {passage} goes on", None])
+    cut = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert cut[0].text == f"first {passage}" and cut[1].text == "second text goes on"
+    assert [cut[i].n_chars for i in range(3)] == [len(cut[0].text), len("second text goes on"), None]
