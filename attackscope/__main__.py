@@ -1,6 +1,7 @@
 """Command line: run the analysis jobs on a Spark session.
 
     python -m attackscope reports --logs LOG_TREE... --out FOLDER [--zone ZONE]
+    python -m attackscope study   --logs LOG_TREE... --out FOLDER [--zone ZONE]
     python -m attackscope ingest  --logs LOG_TREE... --out FOLDER [--zone ZONE]
     python -m attackscope profile --endpoint-csv CSV --state-csv CSV --out FOLDER
     python -m attackscope stream  --landing FOLDER --out FOLDER [--job NAME] [--once] [--zone ZONE]
@@ -58,6 +59,9 @@ def main(argv: list[str] | None = None) -> int:
     reports.add_argument("--logs", required=True, nargs="+", help="one or more log trees")
     reports.add_argument("--out", required=True)
     reports.add_argument("--exact", action="store_true", help="exact band cuts instead of the quantile sketch")
+    study = sub.add_parser("study", help="log tree to every report and the attack profile")
+    study.add_argument("--logs", required=True, nargs="+", help="one or more log trees")
+    study.add_argument("--out", required=True)
     ingest = sub.add_parser("ingest", help="log tree to the Parquet flow table")
     ingest.add_argument("--logs", required=True, nargs="+", help="one or more log trees")
     ingest.add_argument("--out", required=True)
@@ -71,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     stream.add_argument("--job", choices=sorted(_STREAM_JOBS), default="flows", help="what to keep current")
     stream.add_argument("--max-files", type=int, default=None, help="capture files per micro-batch")
-    for command in (reports, ingest, stream):
+    for command in (reports, study, ingest, stream):
         command.add_argument("--zone", default="UTC", help="time zone of all timestamps, such as Europe/Prague")
     args = parser.parse_args(argv)
 
@@ -79,6 +83,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "reports":
         manifest = jobs.all_reports(_lines(spark, args.logs), args.out, relative_error=0 if args.exact else 0.01, zone=args.zone)
         manifest.show(truncate=False)
+    elif args.command == "study":
+        captures = [read_log_tree(spark, tree) for tree in args.logs]
+        jobs.whole_study(captures, args.out, zone=args.zone).orderBy("window_name", "dimension", "rank").show(200, truncate=False)
     elif args.command == "ingest":
         flows = jobs.ingest_log_lines(_lines(spark, args.logs), args.out, args.zone)
         print(f"{flows.count()} flows written to {args.out}")

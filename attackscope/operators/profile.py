@@ -10,6 +10,7 @@ values there are.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -210,3 +211,68 @@ def top_source_histories(df: DataFrame, window: TimeWindow | None = None, family
     rows = family_is(df, family)
     busiest = top_k(value_counts(within(rows, window).where(F.col("source_ip").isNotNull()), "source_ip"), "total_count", ["source_ip"], 1).first()
     return source_histories(rows if busiest else rows.limit(0), busiest.source_ip if busiest else "", window)
+
+
+def source_targets(
+    df: DataFrame, source_ip: str, windows: Sequence[TimeWindow] = (ATTACK_1, ATTACK_2), family: str = ATTACK_FAMILY
+) -> DataFrame:
+    """What one source did in each window: its flows of ``family`` per destination address and port.
+
+    Returns ``window_name, destination_ip, destination_port, flows,
+    source_ports, orig_bytes, first_seen, last_seen``. Each window is its own
+    lookup, so a table ordered by time and source reads only the days, files
+    and row groups that can hold it.
+    """
+    own = family_is(df, family).where(F.col("source_ip") == F.lit(source_ip))
+    found = [
+        within(own, window)
+        .groupBy(F.lit(window.name).alias("window_name"), "destination_ip", "destination_port")
+        .agg(
+            F.count(F.lit(1)).alias("flows"),
+            F.count_distinct("source_port").alias("source_ports"),
+            F.sum("orig_bytes").alias("orig_bytes"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+        for window in windows
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
+def target_profile(df: DataFrame, family: str = ATTACK_FAMILY) -> DataFrame:
+    """How hard each address was hit: flows, sources, bytes, time span and busiest second of a family's traffic.
+
+    One row per destination (null its own). ``peak_second`` is the earliest of
+    equally busy seconds; flows without a timestamp count in no second. The
+    rows are read once and counted per second and per source side by side, so a
+    victim of most of the traffic is many small groups before it is one.
+    """
+    sides = [F.col("destination_ip"), F.col("timestamp"), F.col("source_ip")]
+    counts = (
+        family_is(df, family)
+        .groupingSets([sides[:2], [sides[0], sides[2]]], *sides)
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("orig_bytes").alias("bytes"), F.grouping("source_ip").alias("by_second"))
+    )
+    by_second = F.col("by_second") == 1
+    peak = F.min(F.when(by_second & F.col("timestamp").isNotNull(), F.struct((-F.col("n")).alias("n"), "timestamp")))
+    return (
+        counts.groupBy("destination_ip")
+        .agg(
+            F.sum(F.when(by_second, F.col("n"))).alias("flows"),
+            F.count_if(~by_second & F.col("source_ip").isNotNull()).alias("sources"),
+            F.sum(F.when(by_second, F.col("bytes"))).alias("orig_bytes"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+            peak.alias("peak"),
+        )
+        .select(
+            "destination_ip",
+            "flows",
+            "sources",
+            "orig_bytes",
+            "first_seen",
+            "last_seen",
+            F.col("peak.timestamp").alias("peak_second"),
+            F.coalesce(-F.col("peak.n"), F.lit(0)).cast("bigint").alias("peak_flows"),
+        )
+    )

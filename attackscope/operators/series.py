@@ -8,22 +8,27 @@ the pivot over a fixed watch list, whose width is a parameter.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attackscope.constants import (
     ATTACK_1_HOUR,
     ATTACK_1_WIDE,
+    ATTACK_2,
     BURST_BYTES,
     FLOW_BYTE_CAP,
     HISTORY_PATTERN,
     WATCHED_SOURCES,
     TimeWindow,
 )
-from attackscope.functions import cap, minute_text, pattern_count
+from attackscope.functions import cap, in_window, minute_text, ntz, pattern_count
 from attackscope.operators.profile import within
 
+# The attacks of the second-by-second timeline.
+TIMELINE_EVENTS = (ATTACK_1_WIDE._replace(name="attack_1"), ATTACK_2)
+
 
 def labelled(df: DataFrame) -> DataFrame:
     """Rows labelled benign (0) or malicious (1); null labels drop out."""
@@ -123,3 +128,38 @@ def burst_time_range(df: DataFrame, threshold: int = BURST_BYTES) -> DataFrame:
     return burst_flows(df, threshold).agg(
         F.min("timestamp").alias("time_min"), F.max("timestamp").alias("time_max")
     )
+
+
+def event_timeline(
+    df: DataFrame,
+    events: Sequence[TimeWindow] = TIMELINE_EVENTS,
+    sources: Sequence[str] = WATCHED_SOURCES,
+    limit: int = FLOW_BYTE_CAP,
+    pattern: str = HISTORY_PATTERN,
+) -> DataFrame:
+    """Every second of every event with all series side by side; a quiet second has zeros.
+
+    ``event, second``, flows and bytes of benign and of malicious rows, capped
+    malicious bytes of the watched sources, and occurrences of ``pattern`` in
+    the histories of all rows. Rows are summed per second first, so events may
+    overlap and a busy second is one row by the time it meets them.
+    """
+    benign, attack = F.col("label") == 0, F.col("label") == 1
+    measures = {
+        "benign_flows": F.count_if(benign),
+        "benign_bytes": F.sum(F.when(benign, F.col("orig_bytes"))),
+        "malicious_flows": F.count_if(attack),
+        "malicious_bytes": F.sum(F.when(attack, F.col("orig_bytes"))),
+        "watched_capped_bytes": F.sum(F.when(attack & F.col("source_ip").isin(*sources), cap(F.col("orig_bytes"), limit))),
+        "pattern_total": F.sum(pattern_count(F.col("conn_history"), pattern)),
+    }
+    inside = reduce(Column.__or__, (in_window(F.col("timestamp"), e) for e in events))
+    per_second = df.where(inside).groupBy(F.col("timestamp").alias("second")).agg(*(m.alias(name) for name, m in measures.items()))
+    spans = F.array(*(F.struct(F.lit(e.name).alias("event"), ntz(e.start).alias("start"), ntz(e.end).alias("end")) for e in events))
+    seconds = (
+        df.sparkSession.range(1)
+        .select(F.inline(spans))
+        .select("event", F.explode(F.sequence("start", "end", F.expr("INTERVAL 1 SECOND"))).alias("second"))
+    )
+    filled = [F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in measures]
+    return seconds.join(per_second, "second", "left").select("event", "second", *filled)

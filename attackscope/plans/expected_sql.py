@@ -598,6 +598,78 @@ TOP_SOURCE_ATTACK1 = _with(
        min(timestamp) AS first_seen, max(timestamp) AS last_seen
 FROM attack JOIN busiest USING (source_ip) GROUP BY source_ip, conn_history"""
 
+DISTINCT_FLOW_TABLE = _with(
+    FLOWS_CTE.replace("SELECT file_path, line_no, line FROM conn_log_lines", "SELECT line AS file_path, any_value(line) AS line FROM conn_log_lines", 1).replace(
+        "AND NOT starts_with(line, '#')", "AND NOT starts_with(line, '#') GROUP BY line", 1
+    ),
+    """counted AS (SELECT line, count(*) AS copies, count(DISTINCT file_path) AS files FROM conn_log_lines
+  WHERE suffix(file_path, 'conn.log.labeled') GROUP BY line)""",
+) + f"SELECT {FLOW_COLS}, copies, files FROM flows JOIN counted ON flows.file_path = counted.line"
+
+CAPTURE_INVENTORY = """WITH marked AS (
+  SELECT file_path, line_no, line, line <> '' AND NOT starts_with(line, '#') AS is_flow,
+         TRY_CAST(floor(TRY_CAST(split_part(line, chr(9), 1) AS DECIMAL(38,18))) AS BIGINT) AS epoch_s
+  FROM conn_log_lines WHERE suffix(file_path, 'conn.log.labeled')
+),
+timed AS (
+  SELECT *, CASE WHEN is_flow AND epoch_s BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(epoch_s * 1000000) END AS ts FROM marked
+),
+ordered AS (
+  SELECT *, max(ts) OVER (PARTITION BY file_path ORDER BY line_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS above FROM timed
+)
+SELECT file_path, count(*) FILTER (is_flow) AS flows,
+       count(*) FILTER (is_flow AND len(string_split(line, chr(9))) <> 21) AS malformed,
+       count(*) FILTER (is_flow) - count(DISTINCT line) FILTER (is_flow) AS repeated,
+       count(*) FILTER (ts < above) AS late, min(ts) AS first_time, max(ts) AS last_time,
+       bool_or(starts_with(line, '#close')) AS closed
+FROM ordered GROUP BY file_path"""
+
+PORT_PROTOCOL_REPORT = _with(FLOWS_CTE) + """SELECT malware_name, conn_proto, app_proto_service, destination_port,
+       count(*) AS flows, count(DISTINCT source_ip) AS sources, CAST(coalesce(sum(orig_bytes), 0) AS BIGINT) AS orig_bytes
+FROM flows GROUP BY ALL"""
+
+DDOS_TARGET_PROFILE = _with(
+    DDOS_IP_CTE,
+    "hits AS (SELECT * FROM ddos_ip WHERE malware_name = 'DDoS')",
+    """peaks AS (SELECT destination_ip, timestamp AS peak_second, count(*) AS peak_flows FROM hits WHERE timestamp IS NOT NULL
+  GROUP BY destination_ip, timestamp QUALIFY row_number() OVER (PARTITION BY destination_ip ORDER BY count(*) DESC, timestamp) = 1)""",
+    """totals AS (SELECT destination_ip, count(*) AS flows, count(DISTINCT source_ip) AS sources,
+  CAST(sum(orig_bytes) AS BIGINT) AS orig_bytes, min(timestamp) AS first_seen, max(timestamp) AS last_seen FROM hits GROUP BY ALL)""",
+) + """SELECT t.*, peak_second, coalesce(peak_flows, 0) AS peak_flows
+FROM totals t LEFT JOIN peaks p ON t.destination_ip IS NOT DISTINCT FROM p.destination_ip"""
+
+SOURCE_WINDOW_LOOKUP = _with(DDOS_IP_CTE) + " UNION ALL ".join(
+    f"""SELECT '{name}' AS window_name, destination_ip, destination_port, count(*) AS flows,
+  count(DISTINCT source_port) AS source_ports, CAST(sum(orig_bytes) AS BIGINT) AS orig_bytes,
+  min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM ddos_ip WHERE malware_name = 'DDoS' AND source_ip = '192.168.1.196' AND {window} GROUP BY ALL"""
+    for name, window in {"attack_1": ATTACK_1, "attack_2": ATTACK_2}.items()
+)
+
+ATTACK_EVENT_TIMELINE = _with(
+    DDOS_IP_CTE,
+    """seconds AS (
+  SELECT 'attack_1' AS event, unnest(generate_series(TIMESTAMP '2018-12-21 23:07:59', TIMESTAMP '2018-12-21 23:08:20', INTERVAL 1 SECOND)) AS second
+  UNION ALL
+  SELECT 'attack_2', unnest(generate_series(TIMESTAMP '2019-01-10 14:00:00', TIMESTAMP '2019-01-10 18:00:00', INTERVAL 1 SECOND)))""",
+) + """SELECT event, second, count(*) FILTER (label = 0) AS benign_flows,
+       CAST(coalesce(sum(orig_bytes) FILTER (label = 0), 0) AS BIGINT) AS benign_bytes,
+       count(*) FILTER (label = 1) AS malicious_flows,
+       CAST(coalesce(sum(orig_bytes) FILTER (label = 1), 0) AS BIGINT) AS malicious_bytes,
+       CAST(coalesce(sum(least(orig_bytes, 5000)) FILTER (label = 1 AND source_ip IN ('192.168.1.196', '192.168.1.195')), 0) AS BIGINT) AS watched_capped_bytes,
+       CAST(coalesce(sum(len(regexp_extract_all(conn_history, 'DT'))), 0) AS BIGINT) AS pattern_total
+FROM seconds LEFT JOIN ddos_ip ON timestamp = second GROUP BY ALL"""
+
+# The profile of the two extracts as the log lines give them.
+_EXTRACTED = _with(
+    FLOWS_CTE,
+    "endpoint_rows AS (SELECT * REPLACE (CAST(timestamp AS VARCHAR) AS timestamp, CAST(orig_bytes AS VARCHAR) AS orig_bytes, "
+    "CAST(source_port AS VARCHAR) AS source_port, CAST(destination_port AS VARCHAR) AS destination_port) "
+    "FROM flows WHERE malware_name IN ('Benign', 'DDoS'))",
+    "state_rows AS (SELECT * FROM endpoint_rows)",
+)
+WHOLE_STUDY = _EXTRACTED.rstrip() + ",\n" + ATTACK_PROFILE.removeprefix("WITH ")
+
 # ---------------------------------------------------------------- by query name
 
 BY_QUERY: dict[str, str] = {
@@ -662,4 +734,11 @@ BY_QUERY: dict[str, str] = {
     "band_report_by_file": BAND_REPORT_BY_FILE,
     "history_pattern_by_file": HISTORY_PATTERN_BY_FILE,
     "unique_ports_by_file": UNIQUE_PORTS_BY_FILE,
+    "distinct_flow_table": DISTINCT_FLOW_TABLE,
+    "capture_inventory": CAPTURE_INVENTORY,
+    "port_protocol_report": PORT_PROTOCOL_REPORT,
+    "ddos_target_profile": DDOS_TARGET_PROFILE,
+    "source_window_lookup": SOURCE_WINDOW_LOOKUP,
+    "attack_event_timeline": ATTACK_EVENT_TIMELINE,
+    "whole_study_from_logs": WHOLE_STUDY,
 }

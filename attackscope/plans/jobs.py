@@ -8,10 +8,15 @@ parse of the whole log tree.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attackscope.constants import BAND_RELATIVE_ERROR, HIGH_VOLUME_BYTES
+from attackscope.constants import BAND_RELATIVE_ERROR, CONN_LOG_SUFFIX, HIGH_VOLUME_BYTES, TimeWindow
+from attackscope.operators import labelling
+from attackscope.operators.captures import distinct_flows, port_protocol_counts
 from attackscope.operators.clean import FLOW_SCHEMA, parse_flows
 from attackscope.operators.extracts import (
     ENDPOINT_SCHEMA,
@@ -23,9 +28,11 @@ from attackscope.operators.extracts import (
     type_endpoint_rows,
     type_state_rows,
 )
-from attackscope.operators.profile import value_counts
+from attackscope.operators.graph import edges
+from attackscope.operators.profile import attack_profile, value_counts, within
+from attackscope.operators.series import TIMELINE_EVENTS, malicious
 from attackscope.operators.volume import band_report, band_volume, volume_metrics, volume_summary
-from attackscope.sources.logs import conn_log_lines
+from attackscope.sources.logs import conn_log_lines, union_captures
 from attackscope.sources.reports import read_csv_report, read_csv_text, write_csv_report
 from attackscope.sources.tables import save_table
 
@@ -167,8 +174,48 @@ def load_extract_csv(spark: SparkSession, csv_path: str, kind: str, path: str) -
     raise ValueError(f"unknown extract kind {kind!r}")
 
 
-def all_reports(lines: DataFrame, out: str, relative_error: float = BAND_RELATIVE_ERROR, zone: str = "UTC") -> DataFrame:
-    """From log lines to every report under ``out``; returns ``report, path, rows``.
+def write_distinct_flows(lines: DataFrame, path: str, zone: str = "UTC") -> DataFrame:
+    """Write the flow table with every distinct connection line once, and read it back."""
+    distinct = distinct_flows(conn_log_lines(lines), zone)
+    distinct.write.mode("overwrite").parquet(path)
+    return lines.sparkSession.read.schema(distinct.schema).parquet(path)
+
+
+def write_port_protocol_report(flows: DataFrame, path: str) -> DataFrame:
+    """Write which protocols, services and ports each family uses as CSV, and read it back by header."""
+    report = port_protocol_counts(flows)
+    write_csv_report(report, path)
+    return read_csv_report(flows.sparkSession, path, [(f.name, f.dataType.simpleString()) for f in report.schema])
+
+
+def write_event_graphs(ddos_ip: DataFrame, path: str, events: Sequence[TimeWindow] = TIMELINE_EVENTS) -> None:
+    """Write the port graph and the address graph of each event's malicious flows under ``path/<event>``."""
+    for event in events:
+        rows = malicious(within(ddos_ip, event))
+        for name, ends in {"ports": ("source_port", "destination_port"), "addresses": ("source_ip", "destination_ip")}.items():
+            edges(rows, *ends).write.mode("overwrite").parquet(f"{path}/{event.name}/{name}")
+
+
+def label_unlabelled(lines: DataFrame, out: str, zone: str = "UTC") -> DataFrame:
+    """Judge every flow line of the logs without labels by what the labelled logs teach.
+
+    Returns ``file_path, line_no, malicious_score, predicted_label``. How many
+    labelled flows that were kept out of learning are judged right is written
+    to ``out/held_out_accuracy`` as CSV.
+    """
+    spark, plain = lines.sparkSession, labelling.is_unlabelled()
+    parsed = parse_flows(lines.where(plain | F.col("file_path").endswith(CONN_LOG_SUFFIX)), carry=("file_path", "line_no"), zone=zone)
+    labelling.with_crowd(parsed).write.mode("overwrite").parquet(f"{out}/flows")  # read for learning, measuring and judging
+    flows = spark.read.parquet(f"{out}/flows")
+    known = labelling.known_labels(flows.where(~plain))
+    model = labelling.learn_malicious(known.where(~F.col("held_out")))
+    checked = labelling.malicious_scores(known.where("held_out"), model, ["malicious"])
+    write_csv_report(labelling.held_out_accuracy(checked), f"{out}/held_out_accuracy", single_file=True)
+    return labelling.malicious_scores(flows.where(plain), model, ["file_path", "line_no"])
+
+
+def write_all_reports(lines: DataFrame, out: str, relative_error: float = BAND_RELATIVE_ERROR, zone: str = "UTC") -> dict[str, DataFrame]:
+    """From log lines to every report under ``out``; returns each output by its name, which is also its folder.
 
     Writes the flow table, then the family counts, the band report, the volume
     summary, the high-volume report and both extracts, each as a CSV folder, and finally
@@ -176,7 +223,7 @@ def all_reports(lines: DataFrame, out: str, relative_error: float = BAND_RELATIV
     """
     spark = lines.sparkSession
     flows = ingest_log_lines(lines, f"{out}/flows", zone)
-    outputs = {
+    return {
         "flows": flows,
         "family_counts": write_family_counts(flows, f"{out}/family_counts"),
         "traffic_volume_by_name": write_band_report(flows, f"{out}/traffic_volume_by_name", relative_error),
@@ -184,21 +231,30 @@ def all_reports(lines: DataFrame, out: str, relative_error: float = BAND_RELATIV
         "origin_bytes_high": write_high_volume_report(flows, f"{out}/origin_bytes_high"),
         "ddos_report": write_endpoint_extract(flows, f"{out}/ddos_report"),
         "ddos_report_conn": write_state_extract(flows, f"{out}/ddos_report_conn"),
+        "ddos_ip": load_extract_csv(spark, f"{out}/ddos_report", "endpoint", f"{out}/ddos_ip"),
+        "ddos_conn": load_extract_csv(spark, f"{out}/ddos_report_conn", "state", f"{out}/ddos_conn"),
     }
-    outputs["ddos_ip"] = load_extract_csv(spark, f"{out}/ddos_report", "endpoint", f"{out}/ddos_ip")
-    outputs["ddos_conn"] = load_extract_csv(spark, f"{out}/ddos_report_conn", "state", f"{out}/ddos_conn")
-    paths = {
-        "flows": f"{out}/flows",
-        "ddos_ip": f"{out}/ddos_ip",
-        "ddos_conn": f"{out}/ddos_conn",
-    }
-    manifest = None
-    for name, df in outputs.items():
-        row = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("report"), F.lit(paths.get(name, f"{out}/{name}")).alias("path"), "rows"
-        )
-        manifest = row if manifest is None else manifest.unionByName(row)
-    return manifest
+
+
+def all_reports(lines: DataFrame, out: str, relative_error: float = BAND_RELATIVE_ERROR, zone: str = "UTC") -> DataFrame:
+    """:func:`write_all_reports`, returning ``report, path, rows`` of what was written."""
+    sizes = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), F.lit(f"{out}/{name}").alias("path"), "rows")
+        for name, df in write_all_reports(lines, out, relative_error, zone).items()
+    ]
+    return reduce(DataFrame.unionByName, sizes)
+
+
+def whole_study(captures: Sequence[DataFrame], out: str, relative_error: float = BAND_RELATIVE_ERROR, zone: str = "UTC") -> DataFrame:
+    """From the log lines of several captures to every report and the attack profile, all under ``out``.
+
+    The profile is taken from the two extracts as they were written and loaded
+    again. Flows that several captures hold count each time.
+    """
+    written = write_all_reports(union_captures(*captures), out, relative_error, zone)
+    profile = attack_profile(written["ddos_ip"], written["ddos_conn"])
+    profile.write.mode("overwrite").parquet(f"{out}/attack_profile")
+    return profile.sparkSession.read.schema(profile.schema).parquet(f"{out}/attack_profile")
 
 
 __all__ = [
@@ -208,16 +264,22 @@ __all__ = [
     "family_counts",
     "family_counts_by_file",
     "ingest_log_lines",
+    "label_unlabelled",
     "load_endpoint_extract",
     "load_extract_csv",
     "load_state_extract",
     "store_by_time_source",
     "stored_volume",
+    "whole_study",
+    "write_all_reports",
     "write_band_report",
+    "write_distinct_flows",
     "write_endpoint_extract",
+    "write_event_graphs",
     "write_family_counts",
     "write_flow_table",
     "write_high_volume_report",
+    "write_port_protocol_report",
     "write_state_extract",
     "write_volume_summary",
 ]

@@ -19,8 +19,9 @@ from attackscope.constants import (
     ATTACK_1_WIDE,
     ATTACK_2,
     GRAPH_SAMPLE_SIZE,
+    WATCHED_SOURCES,
 )
-from attackscope.operators import graph, profile, ranking, series, trend, volume, windows
+from attackscope.operators import captures, graph, profile, ranking, series, trend, volume, windows
 from attackscope.operators.clean import malformed_lines, parse_flows
 from attackscope.operators.extracts import (
     attack_slice,
@@ -107,6 +108,31 @@ def all_reports_from_logs(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.all_reports(read_table(spark, folder, "conn_log_lines"), run_folder(spark, "reports"))
 
 
+def whole_study_from_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole study in one run: every report, both extracts and the attack profile, over all log roots."""
+    return jobs.whole_study([read_table(spark, folder, "conn_log_lines")], run_folder(spark, "study"))
+
+
+def distinct_flow_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The flow table with repeated lines and copied captures counted once, stored as Parquet."""
+    return jobs.write_distinct_flows(read_table(spark, folder, "conn_log_lines"), run_folder(spark, "distinct_flows"))
+
+
+def capture_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log file: flows, damaged, repeated and late lines, time span and whether it was closed."""
+    return captures.capture_inventory(log_lines(spark, folder))
+
+
+def port_protocol_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Protocols, services and destination ports of each family, written as a CSV report."""
+    return jobs.write_port_protocol_report(flows(spark, folder), run_folder(spark, "port_protocol"))
+
+
+def label_unlabelled_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """A malicious score and label for every flow of the logs without labels, learnt from the labelled ones."""
+    return jobs.label_unlabelled(read_table(spark, folder, "conn_log_lines"), run_folder(spark, "labelling"))
+
+
 # ---------------------------------------------------------------- loading the extracts
 
 
@@ -135,6 +161,11 @@ def top_source_attack1(spark: SparkSession, folder: str) -> DataFrame:
     return profile.top_source_histories(cluster_endpoint_table(spark, folder), ATTACK_1)
 
 
+def source_window_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Whom the most watched source attacked in each attack, looked up in the table ordered by time and source."""
+    return profile.source_targets(cluster_endpoint_table(spark, folder), WATCHED_SOURCES[0])
+
+
 # ---------------------------------------------------------------- attack profile
 
 
@@ -207,6 +238,11 @@ def source_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     return profile.source_fan_out(ddos_ip(spark, folder))
 
 
+def ddos_target_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How hard DDoS traffic hit each address: flows, sources, bytes, time span and busiest second."""
+    return profile.target_profile(ddos_ip(spark, folder))
+
+
 # ---------------------------------------------------------------- attack periods
 
 
@@ -332,6 +368,13 @@ def bytes_trend_polynomial(spark: SparkSession, folder: str) -> DataFrame:
     return trend.bytes_trend(ddos_ip(spark, folder))
 
 
+def attack_event_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every second of both attacks with all series side by side; their graphs are written along the way."""
+    loaded = ddos_ip(spark, folder)
+    jobs.write_event_graphs(loaded, run_folder(spark, "event_graphs"))
+    return series.event_timeline(loaded)
+
+
 # ---------------------------------------------------------------- graphs
 
 
