@@ -5,6 +5,10 @@ language and source usually look. "Usually" is read from KLL quantile sketches,
 which are built per task and merged: first per language and source, then per
 language, then over everything. A small source borrows the limits of its
 language, and a small language those of the whole corpus.
+
+The spread is read near the median, so that junk does not widen the limits
+until it makes up about a third of a group. A source with more junk than that is
+held by its language and the corpus, far beyond whose limits its own cannot lie.
 """
 
 from __future__ import annotations
@@ -28,8 +32,12 @@ METRICS = {
     "word_length": ("word_chars", "n_words", 5.0),
 }
 
-#: Limits lie this many times the 10-90 % range away from the median.
-SPREADS = 4.0
+#: The spread on either side is the distance from the median to these quantiles.
+NEAR_MEDIAN = (0.35, 0.65)
+#: Limits lie this many spreads away from the median, about five standard deviations of a normal distribution.
+SPREADS = 13.0
+#: A source's limits lie at most this many times as far out as those of its language or of the corpus.
+LEEWAY = 2.0
 #: Groups with fewer documents use the limits of the next larger group.
 MIN_GROUP = 200
 
@@ -64,28 +72,37 @@ def group_limits(counted: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     def merged(*keys: str) -> DataFrame:
         return sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in METRICS)).where("n > 0")
 
-    def limits(level: DataFrame) -> Column:
+    def limits(level: DataFrame, times: float = 1.0) -> Column:
         sides = []
         for m, (_, _, least) in METRICS.items():
-            low, middle, high = (F.kll_sketch_get_quantile_double(level[m], F.lit(q)) for q in (0.1, 0.5, 0.9))
+            low, middle, high = (F.kll_sketch_get_quantile_double(level[m], F.lit(q)) for q in (NEAR_MEDIAN[0], 0.5, NEAR_MEDIAN[1]))
             sides += [
-                (middle - F.greatest(SPREADS * (middle - low), F.lit(least))).alias(f"{m}_low"),
-                (middle + F.greatest(SPREADS * (high - middle), F.lit(least))).alias(f"{m}_high"),
+                (middle - times * F.greatest(SPREADS * (middle - low), F.lit(least))).alias(f"{m}_low"),
+                (middle + times * F.greatest(SPREADS * (high - middle), F.lit(least))).alias(f"{m}_high"),
             ]
         return F.struct(*sides)
 
+    def bounded() -> Column:
+        sides = []
+        for m in METRICS:
+            lowest, highest = F.least(f"lang_bound.{m}_low", f"all_bound.{m}_low"), F.greatest(f"lang_bound.{m}_high", f"all_bound.{m}_high")
+            sides += [F.greatest(f"own.{m}_low", lowest).alias(f"{m}_low"), F.least(f"own.{m}_high", highest).alias(f"{m}_high")]
+        return F.struct(*sides)
+
     own = sketches.select("lang", "source", "n", limits(sketches).alias("own"))
     by_lang = merged("lang")
-    by_lang = by_lang.select(F.col("lang").alias("_lang"), F.col("n").alias("lang_n"), limits(by_lang).alias("of_lang"))
+    by_lang = by_lang.select(
+        F.col("lang").alias("_lang"), F.col("n").alias("lang_n"), limits(by_lang).alias("of_lang"), limits(by_lang, LEEWAY).alias("lang_bound")
+    )
     overall = merged()
-    overall = overall.select(limits(overall).alias("of_all"))
+    overall = overall.select(limits(overall).alias("of_all"), limits(overall, LEEWAY).alias("all_bound"))
     return (
         own.join(by_lang, own.lang.eqNullSafe(by_lang._lang))
         .crossJoin(F.broadcast(overall))  # one row
         .select(
             F.col("lang").alias("_lang"),
             F.col("source").alias("_source"),
-            F.when(F.col("n") >= min_group, F.col("own"))
+            F.when(F.col("n") >= min_group, bounded())
             .when(F.col("lang_n") >= min_group, F.col("of_lang"))
             .otherwise(F.col("of_all"))
             .alias("_limits"),

@@ -3,6 +3,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pytest
+
 from attackscope.llm.quality_rules import keep_good_documents, quality_verdicts
 
 SENTENCE = "the river {0} runs past old mill number {0} and turns north near a quiet town"
@@ -46,3 +48,13 @@ def test_junk_goes_and_clean_documents_stay(documents):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == set(range(240))
     assert keep_good_documents(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("percent", [15, 30, 60])
+def test_much_junk_in_one_source_does_not_pass(documents, percent):
+    """Clean texts and texts full of symbols, both made up for the test."""
+    clean = [SENTENCE.format(f"w{i}") for i in range(1000)]
+    junk = [" ".join(f"{w}###" for w in text.split()) for text in clean[: 4 * percent]]
+    rows = [(t, "en", "hot") for t in clean[4 * percent : 400]] + [(t, "en", "web") for t in clean[400:]]
+    kept = keep_good_documents(documents(rows + [(t, "en", "hot") for t in junk]))
+    assert {r.doc_id for r in kept.collect()} == set(range(len(rows)))
