@@ -6,51 +6,59 @@ notice always lies whole in one of them. Shingles that no notice has cannot be
 shared with one and are left out of the signatures. Each band is one minimum. A
 notice of a single shingle makes up at least a twelfth of its window's, so 80
 bands retrieve it with a probability of 99.9 %, and longer ones more surely.
-Retrieved notices are verified by exact containment. Everything is built from
-Spark's own functions.
+Retrieved notices are verified by exact containment. Notices of different
+licences can differ in a single word, such as the version. A notice that another
+licence's would pass for therefore also needs a shingle that the other lacks.
+Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from attackscope.llm.license_texts import NOTICES
+
 SHINGLE = 5  # words
 SIMILARITY = 0.8
 BANDS = 80
-
-#: Usual short notices of public licences.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
+#: Parts of words that most notices have and few other texts.
+USUAL_WORDS = ("licens", "gnu", "gpl", "clause", "commons")
 
 
 def _words(text: str) -> list[str]:
     return re.sub(r"[^\w]+|_", " ", text.lower()).split()
 
 
-def _needed_words(shingles: list[str]) -> list[str]:
-    """Words of which a text must have one to hold enough of a notice's shingles.
+def _needed_words(notices: Iterable[set[str]]) -> list[str]:
+    """Words of which a text must have one to hold enough of any notice's shingles.
 
-    A word in more shingles than may be missing is needed by itself; a notice
-    without such a word needs the longest word of some shingle.
+    Words that are in more shingles than may be missing are needed by
+    themselves; a long notice takes several. Few words serve many notices.
     """
-    may_miss = len(shingles) - math.ceil(SIMILARITY * len(shingles))
-    counts = Counter(word for s in shingles for word in set(s.split()))
-    alone = sorted(word for word, n in counts.items() if n > may_miss)
-    return [max(alone, key=len)] if alone else [max(s.split(), key=len) for s in shingles]
+    needed = [*USUAL_WORDS]
+    for shingles in notices:
+        may_miss = len(shingles) - math.ceil(SIMILARITY * len(shingles))
+        if any(sum(word in s for s in shingles) > may_miss for word in needed):
+            continue
+        left = set(shingles)
+        for word in sorted({w for s in shingles for w in s.split()}, key=lambda w: (-sum(w in s for s in shingles) if len(w) > 7 else 0, -len(w), w)):
+            if len(shingles) - len(left) > may_miss:
+                break
+            needed.append(word)
+            left = {s for s in left if word not in s}
+    return needed
+
+
+def _rivals(notice: set[str], others: Iterable[set[str]]) -> list[list[str]]:
+    """For each other licence's notice that would pass for this one: the shingles that tell them apart."""
+    telling = {tuple(sorted(notice - other)) for other in others if len(notice & other) >= SIMILARITY * len(notice)}
+    return [list(t) for t in sorted(telling) if t]
 
 
 def _shingles(words: Column) -> Column:
@@ -69,43 +77,52 @@ def _bands(shingles: Column) -> Column:
     return F.array(*(F.struct(F.lit(band).alias("band"), _lowest(shingles, band).alias("low")) for band in range(BANDS)))
 
 
-def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
+def license_notices(docs: DataFrame, notices: Mapping[str, str | Iterable[str]] = NOTICES) -> DataFrame:
     """``doc_id, license, similarity, first_word`` for each licence that a document mentions.
 
-    ``docs`` needs ``doc_id, text``. ``similarity`` is the share of the notice's
-    five-word shingles found in the best window, at least 0.8, and ``first_word``
-    where that window begins. Case and punctuation do not matter. Null, empty
-    and short texts match nothing; repeated rows are reported once. Notices of
-    fewer than five words are refused.
+    ``docs`` needs ``doc_id, text``; ``notices`` has one or more texts for each
+    licence. ``similarity`` is the share of a notice's five-word shingles found
+    in the best window for the licence's best notice, at least 0.8, and
+    ``first_word`` where that window begins. A licence without a version (GPL)
+    is left out where the document names one (GPL-3.0). Case and punctuation do
+    not matter. Null, empty and short texts match nothing; repeated rows are
+    reported once. Notices of fewer than five words are refused.
     """
-    if short := [name for name, text in notices.items() if len(_words(text)) < SHINGLE]:
+    texts = sorted({(name, " ".join(_words(t))) for name, own in notices.items() for t in ([own] if isinstance(own, str) else own)})
+    if short := [text for _, text in texts if len(text.split()) < SHINGLE]:
         raise ValueError(f"notices need at least {SHINGLE} words: {short}")
-    known = {name: sorted({" ".join(w[i : i + SHINGLE]) for i in range(len(w) - SHINGLE + 1)}) for name, w in ((n, _words(t)) for n, t in notices.items())}
-    vocabulary = sorted({s for shingles in known.values() for s in shingles})
-    length_class = {name: 1 << (len(_words(text)) - 1).bit_length() for name, text in notices.items()}
-
-    rows = [(name, length_class[name], shingles) for name, shingles in known.items()]
-    templates = docs.sparkSession.createDataFrame(rows, "license string, step int, notice array<string>")
-    templates = templates.select("license", "step", "notice", F.explode(_bands(F.col("notice"))).alias("at")).select("license", "step", "notice", "at.*")
+    known = [(name, w, {" ".join(w[i : i + SHINGLE]) for i in range(len(w) - SHINGLE + 1)}) for name, w in ((n, t.split()) for n, t in texts)]
+    vocabulary = sorted({s for _, _, shingles in known for s in shingles})
+    rows = [
+        (i, name, 1 << (len(w) - 1).bit_length(), sorted(shingles), _rivals(shingles, (other for n, _, other in known if n != name)))
+        for i, (name, w, shingles) in enumerate(known)
+    ]
+    templates = docs.sparkSession.createDataFrame(rows, "id int, license string, step int, notice array<string>, rivals array<array<string>>")
+    banded = templates.select("id", "step", F.explode(_bands(F.col("notice"))).alias("at")).select("id", "step", "at.*")
 
     plain = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "))
-    needed = sorted({word for shingles in known.values() for word in _needed_words(shingles)})
+    needed = _needed_words(shingles for _, _, shingles in known)
     mentions = F.exists(F.array(F.lower("text")), lambda text: reduce(Column.__or__, (text.contains(word) for word in needed)))
     words = docs.where(mentions).select("doc_id", F.split(plain, " ").alias("words"))
-    steps = words.select("doc_id", "words", F.explode(F.lit(sorted(set(length_class.values())))).alias("step"))
-    begins = F.explode(F.sequence(F.lit(0), F.size("words") - 1, F.col("step")))
-    windows = (
-        steps.select("doc_id", "words", "step", begins.alias("first_word"))
-        .select("doc_id", "step", "first_word", _shingles(F.slice("words", F.col("first_word") + 1, 2 * F.col("step"))).alias("shingles"))
-        .withColumn("shingles", F.array_intersect("shingles", F.lit(vocabulary)))
-        .where(F.size("shingles") > 0)
-    )
+    steps = words.select("doc_id", "words", F.explode(F.lit(sorted({row[2] for row in rows}))).alias("step"))
+
+    def window(begin: Column) -> Column:
+        shingles = _shingles(F.slice("words", begin + 1, 2 * F.col("step")))
+        return F.struct(begin.alias("first_word"), F.filter(shingles, lambda s: s.isin(vocabulary)).alias("shingles"))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size("words") - 1, F.col("step")), window)
+    windows = steps.select("doc_id", "step", F.explode(F.filter(windows, lambda w: F.size(w["shingles"]) > 0)).alias("window")).select("doc_id", "step", "window.*")
     retrieved = windows.select("*", F.explode(_bands(F.col("shingles"))).alias("at")).select("doc_id", "step", "first_word", "shingles", "at.*")
     similarity = F.size(F.array_intersect("shingles", "notice")) / F.size("notice")
-    return (
-        retrieved.join(F.broadcast(templates), ["step", "band", "low"])  # a row per notice and band
+    found = (
+        retrieved.join(F.broadcast(banded), ["step", "band", "low"])  # a row per notice and band
+        .join(F.broadcast(templates.drop("step")), "id")  # a row per notice
+        .where(F.forall("rivals", lambda telling: F.arrays_overlap(telling, "shingles")))
         .select("doc_id", "license", "first_word", similarity.alias("similarity"))
         .where(F.col("similarity") >= SIMILARITY)
         .groupBy("doc_id", "license")
         .agg(F.max("similarity").alias("similarity"), F.min_by("first_word", F.struct(-F.col("similarity"), "first_word")).alias("first_word"))
     )
+    of_document = found.groupBy("doc_id").agg(F.collect_list(F.struct("license", "similarity", "first_word")).alias("all"))  # one per licence at most
+    named = F.filter("all", lambda one: ~F.exists("all", lambda other: other["license"].startswith(F.concat(one["license"], F.lit("-")))))
+    return of_document.select("doc_id", F.inline(named))

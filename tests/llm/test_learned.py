@@ -48,12 +48,41 @@ def test_mixed_and_wordless_texts(documents):
 
 def test_notices_are_found_wherever_they_stand(documents):
     filler = "nothing to see here at all " * 40
-    texts = [f"{filler[: n * 5]} {text.upper()} {filler}" for n, text in enumerate(NOTICES.values())]
-    texts += [None, "", "MIT", "released under the", filler, " ".join(NOTICES.values()), "Released under the MPL License today"]
+    notices = [(name, text) for name, own in NOTICES.items() for text in own]
+    texts = [f"{filler[: n % 40 * 5]} {text.upper()} {filler}" for n, (_, text) in enumerate(notices)]
+    texts += [None, "", "MIT", "released under the", filler, f" {filler} ".join(text for _, text in notices), "Released under the MPL License today"]
     docs = documents(texts).union(documents(texts).limit(1))
     found = {(r.doc_id, r.license): r.similarity for r in license_notices(docs).collect()}
-    last = len(NOTICES) + 5
-    assert found == {**{(i, name): 1.0 for i, name in enumerate(NOTICES)}, **{(last, name): 1.0 for name in NOTICES}}
+    last = len(notices) + 5
+    versioned = [name for name in NOTICES if not any(other.startswith(f"{name}-") for other in NOTICES)]
+    assert found == {**{(i, name): 1.0 for i, (name, _) in enumerate(notices)}, **{(last, name): 1.0 for name in versioned}}
     assert license_notices(docs.limit(0)).count() == 0
     with pytest.raises(ValueError):
         license_notices(docs, {"short": "free to use"})
+
+
+def test_usual_wordings_name_their_licence(documents):
+    header = """# This program is free software: you can redistribute it and/or modify
+        # it under the terms of the GNU {} as published by
+        # the Free Software Foundation, either version {} of the License, or
+        # (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+        following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions
+        and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+        and the following disclaimer in the documentation and/or other materials provided with the distribution. {}
+        THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""
+    third = """3. Neither the name of the company nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission."""
+    wanted = {
+        "Licensed under the MIT License": "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "MIT",
+        header.format("General Public License", 3): "GPL-3.0",
+        header.format("General Public License", 2): "GPL-2.0",
+        header.format("Lesser General Public License", 3): "LGPL-3.0",
+        header.format("Affero General Public License", 3): "AGPL-3.0",
+        bsd.format(""): "BSD-2-Clause",
+        bsd.format(third): "BSD-3-Clause",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+    }
+    found = [(r.doc_id, r.license) for r in license_notices(documents(list(wanted))).collect()]
+    assert sorted(found) == list(enumerate(wanted.values()))
