@@ -11,6 +11,7 @@ their places, which is a lookup by length and rank.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -26,19 +27,24 @@ from attackscope.llm.storage import stored
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Lies beside the rank file and lists the tokens that are never split, such as ``<|endoftext|>``.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _encoders: dict[str, object] = {}
 
 
 def encoder(path: str):
-    """The byte-level BPE tokenizer of a rank file (token and id per line), made once per process."""
+    """The byte-level BPE tokenizer of a rank file (token and id per line) with its added tokens, made once per process."""
     if path not in _encoders:
         import tiktoken
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encoders[path] = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(os.path.dirname(path), TOKENIZER_FILE), encoding="utf-8") as description:
+            added = {token["content"]: token["id"] for token in json.load(description)["added_tokens"]}
+        ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
+        _encoders[path] = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
     return _encoders[path]
 
 
@@ -52,12 +58,12 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, capacity: in
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)).encode_ordinary
+        encode = encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)).encode
         ranks = np.zeros(capacity + 1, np.int64).tolist()
         for batch in batches:
             rows, doc_ids = [], []
             for at, text in enumerate(batch.column("text")):
-                ids = np.array([*encode(text.as_py() or ""), END_OF_TEXT], "<u4")
+                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), END_OF_TEXT], "<u4")
                 first = len(ids) % capacity or capacity
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     own = ids[max(0, end - capacity) if piece else 0 : end]

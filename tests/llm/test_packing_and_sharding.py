@@ -21,7 +21,6 @@ def made_up_texts():
 def test_packing_restores_every_token(documents):
     texts = made_up_texts()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = pack_documents(documents(texts), with_ids=True).collect()
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
