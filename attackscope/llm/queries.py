@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from attackscope.llm import (
     decontamination,
+    filter_audit,
     language_mix,
     license_scan,
     near_duplicates,
@@ -101,3 +102,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select(
         "doc_id", F.col("_n_words").alias("n_words"), F.col("_n_removed").alias("n_removed"), F.sha2(words.cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes, keeps and loses in every order of applying them, by language."""
+    return filter_audit.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
