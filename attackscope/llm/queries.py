@@ -17,7 +17,10 @@ from attackscope.llm import (
     repeated_bytes,
     repeated_words,
     sharding,
+    web_archives,
 )
+from attackscope.llm.storage import stored
+from attackscope.sources.tables import run_folder
 
 #: Documents that score at least this much are predicted to be good.
 GOOD_SCORE = 0.3
@@ -107,3 +110,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What each of five filters removes, keeps and loses in every order of applying them, by language."""
     return filter_audit.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives and list what the archives hold, as read back."""
+    archives = run_folder(spark, "web-archives")
+    web_archives.write_archives(_table(spark, folder, "pages"), archives)
+    found = stored(web_archives.read_archives(spark, archives, with_payload=False), "archive-records")
+    page_of = lambda name: F.regexp_extract(name, "<urn:page:(.+)>", 1).try_cast("long")
+    return found.where("not is_gap").select(
+        page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_of("refers_to").alias("refers_to")
+    )
