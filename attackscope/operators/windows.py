@@ -16,10 +16,12 @@ from attackscope.constants import ATTACK_FAMILY, TOP_K, VOLUME_METRICS
 from attackscope.functions import band_column
 from attackscope.operators.profile import family_is, profile_tagged
 from attackscope.operators.volume import band_volume
-from attackscope.sources.tables import work_root
+from attackscope.sources.tables import store
 
 # How many times the usual traffic an attack has at least.
 ATTACK_FACTOR = 10
+# Hourly counts that differ by a few flows are alike, however small they are.
+FEW_FLOWS = 10
 # Busy minutes and burst seconds this far apart still belong together.
 MAX_GAP_MINUTES = 5
 MAX_GAP_SECONDS = 60
@@ -46,83 +48,98 @@ def traffic_per_minute(flows: DataFrame, keys: Sequence[str] = ("label",)) -> Da
     )
 
 
+def _quiet_levels(per_minute: DataFrame, factor: int) -> DataFrame:
+    """``scope, day, quiet``: what an hour without an attack usually has around that day.
+
+    In ascending order, the hourly counts of quiet times lie close together, and
+    an attack begins with a jump to ``factor`` times as many. So neither the length
+    of an attack nor the size of another one moves the level, which is the median
+    of the hours below the first jump on the day itself and the days beside it.
+    """
+    hours = per_minute.groupBy("scope", F.to_date("minute").alias("day"), F.hour("minute").alias("hour")).agg(F.sum("flows").alias("flows"))
+    ascending = Window.partitionBy("scope").orderBy("flows")
+    jump = F.col("flows") + FEW_FLOWS >= factor * (F.lag("flows", 1, 0).over(ascending) + FEW_FLOWS)
+    quiet = hours.withColumn("jump", jump.cast("int")).withColumn("jumps", F.sum("jump").over(ascending)).where("jumps = 0")
+    near = F.explode(F.sequence(F.date_sub("day", 1), F.date_add("day", 1))).alias("day")
+    return quiet.select("scope", near, "flows").groupBy("scope", "day").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY flows)").alias("quiet"))
+
+
 def attack_windows(flows: DataFrame, family: str = ATTACK_FAMILY, key: str | None = None, factor: int = ATTACK_FACTOR) -> DataFrame:
-    """When a family attacked: periods of far more flows than usual, or the burst inside them.
-
-    1. The quiet level is the median hour of all days on which the family
-       occurs, hours without a flow included, so neither a stray timestamp nor
-       a long attack moves it much, and a capture of nothing but a flood has a
-       quiet level of zero.
-    2. Minutes busier than ``factor`` times that level join into periods. A
-       period counts if it has more flows than ``factor`` quiet hours and more
-       than a hundredth of the busiest hour. It may be as short as a second.
-    3. Seconds with ``factor`` times the period's median second are a burst. If
-       a burst holds a tenth of the period's flows, it is the window; otherwise
-       the whole period is, without seconds far below its median.
+    """When a family attacked: whole periods of far more flows than usual, and the burst inside each.
+
+    1. Minutes busier than ``factor`` times the quiet level of their day join into
+       periods. A period counts if it has more flows than ``factor`` quiet hours.
+       It may be as short as a second, and other attacks don't matter to it.
+    2. Seconds at its edges or inside it that are far below its median are left out.
+    3. Seconds with ``factor`` times the period's median second are bursts; the
+       one with the most flows is reported beside the period.
 
     One row per window: ``window_start`` and ``window_end`` (first and last
-    second), ``seconds`` (those with flows), ``flows``, ``orig_bytes`` and
-    ``peak_flows`` (busiest second). With ``key``, each value of that column is
-    looked at on its own and comes first in the result.
+    second), ``seconds`` (those with flows), ``flows``, ``orig_bytes``,
+    ``peak_flows`` (busiest second), and ``burst_start``, ``burst_end`` and
+    ``burst_flows``, null where the traffic was steady. With ``key``, each value of
+    that column is looked at on its own and comes first in the result.
 
     The flows are read once, into counts per second. All that follows works on
     those, which grow with the time span and not with the traffic.
     """
-    work_root(flows.sparkSession)
     own = flows.where((F.col("malware_name") == F.lit(family)) & F.col("timestamp").isNotNull())
-    per_second = (
+    per_second = store(
         own.groupBy((F.col(key) if key else F.lit("")).alias("scope"), F.col("timestamp").alias("second"))
         .agg(F.count(F.lit(1)).alias("flows"), F.sum(F.coalesce("orig_bytes", F.lit(0).cast("bigint"))).cast("bigint").alias("orig_bytes"))
-        .withColumn("minute", minute_of(F.col("second")))
-        .checkpoint(eager=True)
+        .withColumn("minute", minute_of(F.col("second"))),
+        "flows-per-second",
     )
     per_minute = per_second.groupBy("scope", "minute").agg(F.sum("flows").alias("flows"))
-    hours = per_minute.groupBy("scope", F.to_date("minute").alias("day"), F.hour("minute").alias("hour")).agg(F.sum("flows").alias("flows"))
-    levels = (
-        hours.groupBy("scope")
-        .agg(F.sort_array(F.collect_list("flows"), asc=False).alias("hourly"), F.count_distinct("day").cast("int").alias("days"))
-        .select("scope", F.coalesce(F.get("hourly", F.col("days") * 12), F.lit(0)).alias("quiet"), F.get("hourly", F.lit(0)).alias("busiest"))
-    )
     in_order = Window.partitionBy("scope").orderBy("minute")
     gap = F.timestamp_diff("MINUTE", F.lag("minute").over(in_order), F.col("minute"))
+    whole = Window.partitionBy("scope", "period")
     busy = (
-        per_minute.join(levels, "scope")
+        per_minute.withColumn("day", F.to_date("minute"))
+        .join(_quiet_levels(per_minute, factor), ["scope", "day"], "left")
+        .withColumn("quiet", F.coalesce("quiet", F.lit(0)))
         .where(F.col("flows") * 60 > factor * F.col("quiet"))
         .withColumn("period", F.sum(F.when(gap <= MAX_GAP_MINUTES, 0).otherwise(1)).over(in_order))
-        .withColumn("period_flows", F.sum("flows").over(Window.partitionBy("scope", "period")))
-        .where((F.col("period_flows") > factor * F.col("quiet")) & (F.col("period_flows") * 100 > F.col("busiest")))
+        .withColumn("stands_out", F.sum("flows").over(whole) > factor * F.max("quiet").over(whole))
+        .where("stands_out")
     )
-    seconds = per_second.join(busy.select("scope", "minute", "period", "period_flows"), ["scope", "minute"])
-    typical = seconds.groupBy("scope", "period").agg(F.median("flows").alias("typical"))
+    seconds = per_second.join(busy.select("scope", "minute", "period"), ["scope", "minute"])
+    seconds = seconds.join(seconds.groupBy("scope", "period").agg(F.median("flows").alias("typical")), ["scope", "period"])
     in_period = Window.partitionBy("scope", "period").orderBy("second")
     pause = F.timestamp_diff("SECOND", F.lag("second").over(in_period), F.col("second"))
-    seconds = seconds.join(typical, ["scope", "period"])
-    hot = (
+    bursts = (
         seconds.where(F.col("flows") > factor * F.col("typical"))
         .withColumn("burst", F.sum(F.when(pause <= MAX_GAP_SECONDS, 0).otherwise(1)).over(in_period))
+        .groupBy("scope", "period", "burst")
+        .agg(F.sum("flows").cast("bigint").alias("burst_flows"), F.min("second").alias("burst_start"), F.max("second").alias("burst_end"))
+        .groupBy("scope", "period")
+        .agg(F.max(F.struct("burst_flows", "burst_start", "burst_end")).alias("largest"))
+    )
+    periods = (
+        seconds.where(F.col("flows") * factor >= F.col("typical"))
+        .groupBy("scope", "period")
+        .agg(
+            F.min("second").alias("window_start"),
+            F.max("second").alias("window_end"),
+            F.count(F.lit(1)).alias("seconds"),
+            F.sum("flows").cast("bigint").alias("flows"),
+            F.sum("orig_bytes").cast("bigint").alias("orig_bytes"),
+            F.max("flows").alias("peak_flows"),
+        )
+    )
+    return periods.join(bursts, ["scope", "period"], "left").select(
+        *([F.col("scope").alias(key)] if key else []), *periods.columns[2:], "largest.burst_start", "largest.burst_end", "largest.burst_flows"
     )
-    measures = [
-        F.min("second").alias("window_start"),
-        F.max("second").alias("window_end"),
-        F.count(F.lit(1)).alias("seconds"),
-        F.sum("flows").cast("bigint").alias("flows"),
-        F.sum("orig_bytes").cast("bigint").alias("orig_bytes"),
-        F.max("flows").alias("peak_flows"),
-    ]
-    bursts = hot.groupBy("scope", "period", "burst", "period_flows").agg(*measures).where(F.col("flows") * 10 >= F.col("period_flows"))
-    bursts = bursts.drop("burst", "period_flows")
-    steady = seconds.where(F.col("flows") * factor >= F.col("typical"))  # not the quiet seconds at the edges
-    whole = steady.groupBy("scope", "period").agg(*measures).join(bursts.select("scope", "period"), ["scope", "period"], "left_anti")
-    found = bursts.unionByName(whole).drop("period")
-    return found.withColumnRenamed("scope", key) if key else found.drop("scope")
 
 
 def window_minutes(windows: DataFrame) -> DataFrame:
     """One row per minute covered by a window: ``minute, window_name, window_start, window_end``.
 
-    ``window_name`` is the window's start as ``YYYY-MM-DD HH:MM`` text.
+    ``window_name`` is the window's start as ``YYYY-MM-DD HH:MM`` text. The rows
+    are stored, so Spark knows how few they are and sends them to the rows they
+    are joined with, instead of shuffling those by minute.
     """
-    return windows.select(
+    minutes = windows.select(
         F.substring(F.col("window_start").cast("string"), 1, 16).alias("window_name"),
         "window_start",
         "window_end",
@@ -130,6 +147,7 @@ def window_minutes(windows: DataFrame) -> DataFrame:
             F.sequence(minute_of(F.col("window_start")), minute_of(F.col("window_end")), F.expr("INTERVAL 1 MINUTE"))
         ).alias("minute"),
     )
+    return store(minutes, "window-minutes")
 
 
 def _inside() -> Column:
@@ -160,9 +178,7 @@ def profile_detected_windows(
     One row per detected window, dimension and kept value:
     ``window_name, window_start, window_end, dimension, value, count, rank``.
     """
-    work_root(flows.sparkSession)
-    # Small (one row per window minute) and read three times: computed once.
-    minutes = window_minutes(attack_windows(flows, family)).checkpoint(eager=True)
+    minutes = window_minutes(attack_windows(flows, family))
     bounds = minutes.select("window_name", "window_start", "window_end").distinct()
     endpoint = tag_by_windows(family_is(ddos_ip, family), minutes)
     state = tag_by_windows(family_is(ddos_conn, family), minutes)

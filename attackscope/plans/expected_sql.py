@@ -405,37 +405,39 @@ HOT_MINUTES_CTES = (
   SELECT timestamp AS second, date_trunc('minute', timestamp) AS minute, count(*) AS flows,
          sum(coalesce(orig_bytes, 0)) AS orig_bytes
   FROM flows WHERE timestamp IS NOT NULL AND malware_name = 'DDoS' GROUP BY 1, 2)""",
-    """every_hour AS (
-  SELECT d.day + to_hours(h) AS hour FROM (SELECT DISTINCT date_trunc('day', second) AS day FROM per_second) d, range(24) r(h))""",
     """hourly AS (
-  SELECT e.hour, coalesce(sum(p.flows), 0) AS flows
-  FROM every_hour e LEFT JOIN per_second p ON date_trunc('hour', p.second) = e.hour GROUP BY 1)""",
-    """levels AS (SELECT quantile_disc(flows, 0.5 ORDER BY flows) AS quiet, max(flows) AS busiest FROM hourly)""",
+  SELECT *, sum(jump) OVER (ORDER BY flows) AS jumps
+  FROM (SELECT *, CAST(flows + 10 >= 10 * (lag(flows, 1, 0) OVER (ORDER BY flows) + 10) AS INTEGER) AS jump
+        FROM (SELECT date_trunc('hour', second) AS hour, sum(flows) AS flows FROM per_second GROUP BY 1)))""",
+    """levels AS (
+  SELECT CAST(hour AS DATE) + d AS day, quantile_disc(flows, 0.5 ORDER BY flows) AS quiet
+  FROM hourly, (VALUES (-1), (0), (1)) near(d) WHERE jumps = 0 GROUP BY 1)""",
     """periods AS (
   SELECT *, sum(CASE WHEN date_diff('minute', prev, minute) <= 5 THEN 0 ELSE 1 END) OVER (ORDER BY minute) AS period
-  FROM (SELECT m.*, l.*, lag(minute) OVER (ORDER BY minute) AS prev
-        FROM (SELECT minute, sum(flows) AS minute_flows FROM per_second GROUP BY 1) m, levels l
+  FROM (SELECT *, lag(minute) OVER (ORDER BY minute) AS prev
+        FROM (SELECT m.*, coalesce(l.quiet, 0) AS quiet
+              FROM (SELECT minute, sum(flows) AS minute_flows FROM per_second GROUP BY 1) m
+              LEFT JOIN levels l ON l.day = CAST(m.minute AS DATE))
         WHERE minute_flows * 60 > 10 * quiet))""",
     """kept AS (
-  SELECT * FROM (SELECT *, sum(minute_flows) OVER (PARTITION BY period) AS period_flows FROM periods)
-  WHERE period_flows > 10 * quiet AND period_flows * 100 > busiest)""",
+  SELECT * FROM periods
+  QUALIFY sum(minute_flows) OVER (PARTITION BY period) > 10 * max(quiet) OVER (PARTITION BY period))""",
     """active AS (
-  SELECT s.*, k.period, k.period_flows, median(s.flows) OVER (PARTITION BY k.period) AS typical
+  SELECT s.*, k.period, median(s.flows) OVER (PARTITION BY k.period) AS typical
   FROM per_second s JOIN kept k USING (minute))""",
     """hot AS (
   SELECT *, sum(CASE WHEN date_diff('second', prev, second) <= 60 THEN 0 ELSE 1 END)
               OVER (PARTITION BY period ORDER BY second) AS burst
   FROM (SELECT *, lag(second) OVER (PARTITION BY period ORDER BY second) AS prev FROM active WHERE flows > 10 * typical))""",
     """bursts AS (
-  SELECT period, min(second) AS window_start, max(second) AS window_end, count(*) AS seconds, sum(flows) AS flows,
-         sum(orig_bytes) AS orig_bytes, max(flows) AS peak_flows
-  FROM hot GROUP BY period, burst, period_flows HAVING sum(flows) * 10 >= period_flows)""",
+  SELECT period, min(second) AS burst_start, max(second) AS burst_end, CAST(sum(flows) AS BIGINT) AS burst_flows
+  FROM hot GROUP BY period, burst
+  QUALIFY row_number() OVER (PARTITION BY period ORDER BY burst_flows DESC, burst_start DESC) = 1)""",
     """detected AS (
-  SELECT window_start, window_end, CAST(seconds AS BIGINT) AS seconds, CAST(flows AS BIGINT) AS flows,
-         CAST(orig_bytes AS BIGINT) AS orig_bytes, CAST(peak_flows AS BIGINT) AS peak_flows
-  FROM (SELECT * FROM bursts UNION ALL
-        SELECT period, min(second), max(second), count(*), sum(flows), sum(orig_bytes), max(flows)
-        FROM active WHERE flows * 10 >= typical AND period NOT IN (SELECT period FROM bursts) GROUP BY period))""",
+  SELECT w.* EXCLUDE (period), burst_start, burst_end, burst_flows
+  FROM (SELECT period, min(second) AS window_start, max(second) AS window_end, count(*) AS seconds,
+               CAST(sum(flows) AS BIGINT) AS flows, CAST(sum(orig_bytes) AS BIGINT) AS orig_bytes, max(flows) AS peak_flows
+        FROM active WHERE flows * 10 >= typical GROUP BY period) w LEFT JOIN bursts USING (period))""",
 )
 ATTACK_WINDOWS = _with(FLOWS_CTE, *HOT_MINUTES_CTES) + "SELECT * FROM detected"
 

@@ -31,7 +31,7 @@ from attackscope.operators.extracts import (
 from attackscope.plans import jobs
 from attackscope.sources.logs import conn_log_lines
 from attackscope.sources.reports import read_csv_report
-from attackscope.sources.tables import run_folder, save_table, work_root
+from attackscope.sources.tables import run_folder, save_table
 
 # ---------------------------------------------------------------- inputs
 
@@ -252,7 +252,7 @@ def traffic_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attack_windows_detected(spark: SparkSession, folder: str) -> DataFrame:
-    """Periods and bursts of far more DDoS flows than usual, to the second."""
+    """Periods of far more DDoS flows than usual, to the second, each with its burst."""
     return windows.attack_windows(flows(spark, folder))
 
 
@@ -269,15 +269,13 @@ def attack_profile_detected_windows(spark: SparkSession, folder: str) -> DataFra
 
 def port_graph_detected_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Flow-weighted port graph of malicious endpoint rows inside each detected attack window."""
-    work_root(spark)
-    minutes = windows.window_minutes(windows.attack_windows(flows(spark, folder))).checkpoint(eager=True)
+    minutes = windows.window_minutes(windows.attack_windows(flows(spark, folder)))
     return windows.edges_by_window(series.malicious(ddos_ip(spark, folder)), minutes, "source_port", "destination_port")
 
 
 def source_fan_out_detected_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Per detected attack window and DDoS source: flows, distinct destinations and ports."""
-    work_root(spark)
-    minutes = windows.window_minutes(windows.attack_windows(flows(spark, folder))).checkpoint(eager=True)
+    minutes = windows.window_minutes(windows.attack_windows(flows(spark, folder)))
     tagged = windows.tag_by_windows(profile.family_is(ddos_ip(spark, folder)), minutes)
     return profile.fan_out_tagged(tagged)
 
@@ -294,7 +292,7 @@ def family_band_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Per family, metric and band: flows inside detected attack windows and outside, with shares."""
     flow_table = flows(spark, folder)
     stored = jobs.stored_volume(flow_table, run_folder(spark, "volume"), with_timestamp=True)
-    minutes = windows.window_minutes(windows.attack_windows(stored)).checkpoint(eager=True)
+    minutes = windows.window_minutes(windows.attack_windows(stored))
     return windows.band_shift(stored, minutes)
 
 

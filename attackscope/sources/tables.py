@@ -50,3 +50,14 @@ def save_table(df: DataFrame, name: str, path: str, partition_by: tuple[str, ...
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
     return df.sparkSession.read.parquet(path)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder of the shared work folder and read it back.
+
+    Unlike a checkpoint, the result has a known size, by which Spark picks the
+    right join.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -133,10 +133,12 @@ def test_detected_windows_are_the_two_attacks(spark, folder):
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")
     found = queries.attack_windows_detected(spark, path).orderBy("window_start").collect()
-    spans = [(r.window_start, r.window_end) for r in found]
-    assert len(spans) == 2
-    (s1, e1), (s2, e2) = spans
-    # The burst of the first attack, to a few seconds, and the whole of the second attack.
+    assert len(found) == 2
+    hour, (s2, e2) = found[0], found[1][:2]
+    # The hour of the first attack and its burst, to a few seconds, and the whole of the second attack.
+    assert dt.datetime(2018, 12, 21, 22, 59) <= hour.window_start <= dt.datetime(2018, 12, 21, 23, 1)
+    assert dt.datetime(2018, 12, 21, 23, 59) <= hour.window_end <= dt.datetime(2018, 12, 22, 0, 1)
+    s1, e1 = hour.burst_start, hour.burst_end
     near = dt.timedelta(seconds=3)
     assert abs(s1 - dt.datetime(2018, 12, 21, 23, 7, 55)) <= near and abs(e1 - dt.datetime(2018, 12, 21, 23, 8, 24)) <= near
     assert dt.datetime(2019, 1, 10, 13, 25) <= s2 <= dt.datetime(2019, 1, 10, 14, 0)

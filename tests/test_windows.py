@@ -17,8 +17,11 @@ FLOWS = "timestamp timestamp_ntz, malware_name string, orig_bytes bigint, file_p
 
 def traffic(spark, *parts):
     """Each part: (first second, seconds, step between them, flows in each)."""
-    rows = [(start + dt.timedelta(seconds=i), "DDoS", 1, "a") for start, n, step, each in parts for i in range(0, n, step) for _ in range(each)]
-    return spark.createDataFrame([*rows, (None, "DDoS", 1, "a")], FLOWS)
+    rows = spark.createDataFrame([], FLOWS).union(spark.sql("SELECT CAST(NULL AS timestamp_ntz), 'DDoS', 1L, 'a'"))
+    for start, n, step, each in parts:
+        flows = spark.range(0, (n + step - 1) // step * each).select(F.timestamp_add("SECOND", F.floor(F.col("id") / each) * step, F.lit(start).cast("timestamp_ntz")))
+        rows = rows.union(flows.select("*", F.lit("DDoS"), F.lit(1).cast("bigint"), F.lit("a")))
+    return rows
 
 
 def bounds(found):
@@ -32,6 +35,31 @@ def test_short_burst_over_quiet_traffic(spark):
         assert bounds(found) == [(burst, burst + dt.timedelta(seconds=15))]
 
 
+def test_small_attack_beside_a_large_one(spark):
+    small = (NOON, 1800, 1, 5)
+    large = (NOON + dt.timedelta(hours=8), 3600, 1, 278)
+    quiet = (NOON - dt.timedelta(hours=9), 26 * 3600, 600, 1)
+    ends = [(start, start + dt.timedelta(seconds=n - 1)) for start, n, *_ in (small, large)]
+    for parts, want in (((small, quiet), ends[:1]), ((small, large, quiet), ends), ((small, large), ends)):
+        assert bounds(attack_windows(traffic(spark, *parts))) == want
+
+
+def test_flood_of_most_of_a_day(spark):
+    morning = NOON.replace(hour=3)
+    for hours in (11, 14, 21):
+        flood = (morning, hours * 3600, 1, 2)
+        for rest in ([], [(NOON.replace(hour=0), 24 * 3600 - 1, 240, 1)]):
+            assert bounds(attack_windows(traffic(spark, flood, *rest))) == [(morning, morning + dt.timedelta(seconds=hours * 3600 - 1))]
+
+
+def test_peak_is_reported_beside_the_whole_attack(spark):
+    peak = NOON + dt.timedelta(minutes=20)
+    found = attack_windows(traffic(spark, (NOON, 3600, 1, 10), (peak, 20, 1, 300))).first()
+    last = dt.timedelta(seconds=1)
+    assert (found.window_start, found.window_end, found.flows) == (NOON, NOON + dt.timedelta(hours=1) - last, 42_000)
+    assert (found.burst_start, found.burst_end, found.burst_flows) == (peak, peak + dt.timedelta(seconds=20) - last, 6_200)
+
+
 def test_capture_of_nothing_but_a_flood_is_one_window(spark):
     flood = (NOON, 200, 1, 20)
     whole = [(NOON, NOON + dt.timedelta(seconds=199))]
