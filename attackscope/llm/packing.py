@@ -14,7 +14,8 @@ import base64
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -31,23 +32,43 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_encoders: dict[str, object] = {}
+_encoders: dict[str, Callable[[str], list[int]]] = {}
 
 
-def encoder(path: str):
-    """The byte-level BPE tokenizer of a rank file (token and id per line) with its added tokens, made once per process."""
+def encoder(path: str) -> Callable[[str], list[int]]:
+    """Texts to ids by the byte-level BPE of a rank file (token and id per line) with its added tokens, made once per process.
+
+    ``tiktoken`` gives up on white space of over a million characters; such texts
+    go to the slower ``tokenizers``, which makes the same ids.
+    """
     if path not in _encoders:
         import tiktoken
 
+        description = os.path.join(os.path.dirname(path), TOKENIZER_FILE)
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        with open(os.path.join(os.path.dirname(path), TOKENIZER_FILE), encoding="utf-8") as description:
-            added = {token["content"]: token["id"] for token in json.load(description)["added_tokens"]}
+        with open(description, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
         ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
-        _encoders[path] = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        fast = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+        def encode(text: str) -> list[int]:
+            try:
+                return fast.encode(text, allowed_special="all")
+            except ValueError:
+                return _whole_tokenizer(description).encode(text, add_special_tokens=False).ids
+
+        _encoders[path] = encode
     return _encoders[path]
 
 
+@cache
+def _whole_tokenizer(description: str) -> object:
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(description)
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Tokenise every text, end it with ``END_OF_TEXT`` and cut it into pieces of at most ``capacity`` ids.
 
@@ -58,12 +79,12 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, capacity: in
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)).encode
+        encode = encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
         ranks = np.zeros(capacity + 1, np.int64).tolist()
         for batch in batches:
             rows, doc_ids = [], []
             for at, text in enumerate(batch.column("text")):
-                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), END_OF_TEXT], "<u4")
+                ids = np.array([*encode(text.as_py() or ""), END_OF_TEXT], "<u4")
                 first = len(ids) % capacity or capacity
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     own = ids[max(0, end - capacity) if piece else 0 : end]

@@ -60,7 +60,8 @@ def group_limits(counted: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     """``lang, source, _limits``: a struct of ``<metric>_low`` and ``<metric>_high`` for every group.
 
     ``counted`` is the result of ``text_statistics``. Texts without a word have
-    no metrics and do not shape the limits.
+    no metrics and do not shape the limits. The limits are stored: knowing their
+    size, Spark sends them to the documents rather than shuffling whole texts.
     """
     sketches = stored(
         counted.where(_statistic("n_words") > 0)
@@ -96,7 +97,7 @@ def group_limits(counted: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     )
     overall = merged()
     overall = overall.select(limits(overall).alias("of_all"), limits(overall, LEEWAY).alias("all_bound"))
-    return (
+    return stored(
         own.join(by_lang, own.lang.eqNullSafe(by_lang._lang))
         .crossJoin(F.broadcast(overall))  # one row
         .select(
@@ -106,7 +107,8 @@ def group_limits(counted: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
             .when(F.col("lang_n") >= min_group, F.col("of_lang"))
             .otherwise(F.col("of_all"))
             .alias("_limits"),
-        )
+        ),
+        "quality-limits",
     )
 
 

@@ -17,8 +17,8 @@ from attackscope.llm.storage import stored
 
 DIMENSIONS = ("source", "lang", "length")
 _VALUE_BITS, _TIE_BITS, _DIGIT_BITS = 14, 16, 10
-#: Groups above this share of a shard are placed one by one, before the tree is built.
-HEAVY_SHARE = 1 / 256
+#: After a split, groups change sides until the halves differ by less than this share, or so many have moved.
+EVEN_ENOUGH, MOVES = 1 / 1000, 12
 
 
 def _size(text: str) -> Column:
@@ -45,9 +45,10 @@ def _chosen(column: dict[int, Column], other: Column) -> Column:
     return picked
 
 
-def _split(groups: DataFrame, overall: Row, quotas: dict[int, float]) -> dict[int, tuple[str, int]]:
-    """For every node, its widest dimension and the coordinate below which ``quotas[node]`` bytes lie."""
-    spans = groups.groupBy("node").agg(*(F.stddev(d).alias(d) for d in DIMENSIONS)).collect()  # a row per node
+def _split(groups: DataFrame, overall: Row) -> dict[int, tuple[str, int]]:
+    """For every node, its widest dimension and the coordinate up to which half of its bytes lie."""
+    spans = groups.groupBy("node").agg(F.sum("bytes").alias("bytes"), *(F.stddev(d).alias(d) for d in DIMENSIONS)).collect()  # a row per node
+    quotas = {r.node: r.bytes / 2 for r in spans}
     widest = {r.node: max(DIMENSIONS, key=lambda d: (r[d] or 0) / (overall[d] or 1)) for r in spans}
     at = _chosen({node: F.col(d) for node, d in widest.items()}, F.lit(0).cast("bigint"))
     cut, below = dict.fromkeys(widest, 0), dict.fromkeys(widest, 0.0)
@@ -71,17 +72,30 @@ def _split(groups: DataFrame, overall: Row, quotas: dict[int, float]) -> dict[in
     return {node: (d, cut[node]) for node, d in widest.items()}
 
 
-def _heavy_groups(groups: DataFrame, target: float, shards: int) -> tuple[dict[int, int], list[float]]:
-    """Place the heaviest groups, largest first, on the emptiest shard; what is then left of each shard's target.
+def _evened(groups: DataFrame) -> dict[int, int]:
+    """Which groups to move across a split, and where to, so that both halves weigh nearly the same.
 
-    Their number is bounded: all groups together weigh ``shards * target``.
+    A cut can only fall between groups, so one half is too heavy by up to a group.
+    Each turn moves the group that comes nearest to half the difference.
     """
-    room, place = [target] * shards, {}
-    for r in groups.where(F.col("bytes") > target * HEAVY_SHARE).orderBy(F.desc("bytes"), "group_key").select("group_key", "bytes").collect():
-        best = max(range(shards), key=lambda s: room[s])
-        place[r.group_key] = best
-        room[best] -= r.bytes
-    return place, room
+    weights = dict(groups.groupBy("node").agg(F.sum("bytes")).collect())  # a row per node
+    moved: dict[int, int] = {}
+    for _ in range(MOVES):
+        excess = {}
+        for node, weight in weights.items():
+            if (more := weight - weights.get(node ^ 1, 0)) > weight * EVEN_ENOUGH:
+                excess[node] = more
+        if not excess:
+            break
+        half = _chosen({node: F.lit(more // 2) for node, more in excess.items()}, F.lit(None).cast("bigint"))
+        nearest = F.min(F.struct(F.abs(F.col("bytes") - half).alias("off"), "group_key", "bytes")).alias("group")
+        found = groups.where(F.col("node").isin(*excess) & ~F.col("group_key").isin(*moved)).groupBy("node").agg(nearest).collect()
+        for node, (_, key, size) in found:
+            if size < excess[node]:
+                moved[key] = node ^ 1
+                weights[node] -= size
+                weights[node ^ 1] = weights.get(node ^ 1, 0) + size
+    return moved
 
 
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
@@ -124,19 +138,18 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
         .select("group_key", "bytes", *DIMENSIONS),
         "shard-groups",
     )
-    place, room = _heavy_groups(groups, target, shards)
-    heavy = docs.sparkSession.createDataFrame(list(place.items()), "group_key long, heavy_shard int")
-    nodes = groups.join(F.broadcast(heavy), "group_key", "left").withColumn("node", F.lit(0))
-
     overall = groups.agg(*(F.stddev(d).alias(d) for d in DIMENSIONS)).first()
-    for level in range(int(math.log2(shards))):
-        width = shards >> level + 1
-        quotas = {n: float(sum(max(r, 0) for r in room[2 * n * width : (2 * n + 1) * width])) for n in range(1 << level)}
-        cuts = _split(nodes.where("heavy_shard is null"), overall, quotas)
+    nodes = groups.withColumn("node", F.lit(0))
+    for _ in range(int(math.log2(shards))):
+        cuts = _split(nodes, overall)
         goes_right = _chosen({n: F.col(d) > c for n, (d, c) in cuts.items()}, F.lit(False))
-        nodes = nodes.withColumn("node", F.col("node") * 2 + goes_right.cast("int"))
+        nodes = stored(nodes.withColumn("node", F.col("node") * 2 + goes_right.cast("int")), "shard-nodes")
+        node = F.col("node")
+        for key, other in _evened(nodes).items():
+            node = F.when(F.col("group_key") == key, other).otherwise(node)
+        nodes = nodes.withColumn("node", node)
 
-    placed = listed.join(nodes.select("group_key", F.coalesce("heavy_shard", "node").alias("shard")), "group_key")
+    placed = listed.join(nodes.select("group_key", F.col("node").alias("shard")), "group_key")
     return with_slots(placed).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 

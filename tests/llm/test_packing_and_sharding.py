@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from attackscope.llm.packing import pack_documents, plan_sequences
+from attackscope.llm.packing import RANK_FILE, encoder, pack_documents, plan_sequences
 from attackscope.llm.sharding import shard_documents
 
 
@@ -38,6 +38,13 @@ def test_packing_restores_every_token(documents):
     assert pack_documents(documents(texts).limit(0)).count() == 0
 
 
+def test_very_long_white_space():
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "a" + " " * 2_000_000 + "b" + "\n" * 1_500_000
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert encoder(os.path.join(folder, RANK_FILE))(text) == whole.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize(("crowded", "waste"), [(False, 1.01), (True, 1.06)])
 def test_plan_uses_every_piece_and_wastes_little(crowded, waste):
     rng = np.random.default_rng(1)
@@ -68,6 +75,15 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, documents):
     assert all(len(p) == 1 for p in places.values())
 
 
+def test_shards_of_a_small_table_with_heavy_documents(documents):
+    rng = random.Random(3)
+    texts = [(f"{i} " + "x" * min(40_000, int(rng.paretovariate(0.9) * 100)), "en", "web") for i in range(1000)]
+    sizes = [0] * 16
+    for r in shard_documents(documents(texts)).collect():
+        sizes[r.shard] += r.size
+    assert max(sizes) < 1.03 * sum(sizes) / 16
+
+
 def test_sharding_of_tiny_tables(documents):
     assert shard_documents(documents([]), 4).count() == 0
     assert len(shard_documents(documents(["big " * 500] * 40), 4).select("shard").distinct().collect()) == 4

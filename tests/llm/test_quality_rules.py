@@ -58,3 +58,15 @@ def test_much_junk_in_one_source_does_not_pass(documents, percent):
     rows = [(t, "en", "hot") for t in clean[4 * percent : 400]] + [(t, "en", "web") for t in clean[400:]]
     kept = keep_good_documents(documents(rows + [(t, "en", "hot") for t in junk]))
     assert {r.doc_id for r in kept.collect()} == set(range(len(rows)))
+
+
+def test_limits_travel_to_the_texts(spark, documents):
+    """The documents are larger than the broadcast limit, their limits are not."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 200_000)
+    try:
+        kept = keep_good_documents(documents([(SENTENCE.format(i) * 30, "en", f"s{i % 3}") for i in range(900)]))
+        kept.count()
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
