@@ -17,6 +17,8 @@ from attackscope.llm.storage import stored
 
 DIMENSIONS = ("source", "lang", "length")
 _VALUE_BITS, _TIE_BITS, _DIGIT_BITS = 14, 16, 10
+#: A group above one part in so many of a node is heavy there, and is dealt to a half before the rest is cut.
+HEAVY_PARTS = 16
 #: After a split, groups change sides until the halves differ by less than this share, or so many have moved.
 EVEN_ENOUGH, MOVES = 1 / 1000, 12
 
@@ -45,11 +47,27 @@ def _chosen(column: dict[int, Column], other: Column) -> Column:
     return picked
 
 
-def _split(groups: DataFrame, overall: Row) -> dict[int, tuple[str, int]]:
-    """For every node, its widest dimension and the coordinate up to which half of its bytes lie."""
+def _deal_heavy(groups: DataFrame, weights: dict[int, int]) -> tuple[dict[int, int], dict[int, float]]:
+    """Which half the few groups take that are heavy for their node, and the bytes that the left half still needs.
+
+    The heaviest goes first, always to the emptier half. A node has at most
+    ``HEAVY_PARTS`` of them.
+    """
+    limit = _chosen({node: F.lit(weight // HEAVY_PARTS) for node, weight in weights.items()}, F.lit(None).cast("bigint"))
+    sides, dealt = {}, {node: [0, 0] for node in weights}
+    for r in groups.where(F.col("bytes") > limit).orderBy(F.desc("bytes"), "group_key").select("node", "group_key", "bytes").collect():
+        side = int(dealt[r.node][0] > dealt[r.node][1])
+        sides[r.group_key] = side
+        dealt[r.node][side] += r.bytes
+    return sides, {node: weight / 2 - dealt[node][0] for node, weight in weights.items()}
+
+
+def _split(groups: DataFrame, overall: Row) -> Column:
+    """Whether a row goes to the right half: beyond the weighted median of its node's widest dimension."""
     spans = groups.groupBy("node").agg(F.sum("bytes").alias("bytes"), *(F.stddev(d).alias(d) for d in DIMENSIONS)).collect()  # a row per node
-    quotas = {r.node: r.bytes / 2 for r in spans}
     widest = {r.node: max(DIMENSIONS, key=lambda d: (r[d] or 0) / (overall[d] or 1)) for r in spans}
+    heavy, quotas = _deal_heavy(groups, {r.node: r.bytes for r in spans})
+    groups = groups.where(~F.col("group_key").isin(*heavy))
     at = _chosen({node: F.col(d) for node, d in widest.items()}, F.lit(0).cast("bigint"))
     cut, below = dict.fromkeys(widest, 0), dict.fromkeys(widest, 0.0)
     for shift in range(_VALUE_BITS + _TIE_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
@@ -69,7 +87,10 @@ def _split(groups: DataFrame, overall: Row) -> dict[int, tuple[str, int]]:
                     found.add(node)
                 else:
                     below[node] += size
-    return {node: (d, cut[node]) for node, d in widest.items()}
+    right = _chosen({node: F.col(d) > cut[node] for node, d in widest.items()}, F.lit(False))
+    for key, side in heavy.items():
+        right = F.when(F.col("group_key") == key, F.lit(bool(side))).otherwise(right)
+    return right
 
 
 def _evened(groups: DataFrame) -> dict[int, int]:
@@ -141,9 +162,7 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     overall = groups.agg(*(F.stddev(d).alias(d) for d in DIMENSIONS)).first()
     nodes = groups.withColumn("node", F.lit(0))
     for _ in range(int(math.log2(shards))):
-        cuts = _split(nodes, overall)
-        goes_right = _chosen({n: F.col(d) > c for n, (d, c) in cuts.items()}, F.lit(False))
-        nodes = stored(nodes.withColumn("node", F.col("node") * 2 + goes_right.cast("int")), "shard-nodes")
+        nodes = stored(nodes.withColumn("node", F.col("node") * 2 + _split(nodes, overall).cast("int")), "shard-nodes")
         node = F.col("node")
         for key, other in _evened(nodes).items():
             node = F.when(F.col("group_key") == key, other).otherwise(node)

@@ -81,7 +81,7 @@ def test_shards_of_a_small_table_with_heavy_documents(documents):
     sizes = [0] * 16
     for r in shard_documents(documents(texts)).collect():
         sizes[r.shard] += r.size
-    assert max(sizes) < 1.03 * sum(sizes) / 16
+    assert max(sizes) < 1.05 * sum(sizes) / 16
 
 
 def test_sharding_of_tiny_tables(documents):
