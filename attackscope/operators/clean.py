@@ -56,16 +56,17 @@ def parse_flows(lines: DataFrame, carry: Sequence[str] = (), zone: str = "UTC")
     (such as ``file_path``) are passed through in front of the flow columns.
     Timestamps are wall-clock times in ``zone``.
     """
-    raw = _raw_fields(flow_lines(lines), carry).withColumns(
-        {
-            "_trailer": F.split(F.col("trailer"), r"\s+", -1),
-            "timestamp": epoch_to_timestamp(F.col("timestamp"), zone),
-        }
-    )
-    label = empty_to_null(F.get(F.col("_trailer"), 1))  # white space at the end leaves an empty token
-    family = empty_to_null(F.get(F.col("_trailer"), 2))
+    raw = _raw_fields(flow_lines(lines), carry).withColumn("_trailer", F.split(F.col("trailer"), r"\s+", -1))
+    # White space at the end leaves an empty token.
+    label, family = (empty_to_null(F.get(F.col("_trailer"), i)) for i in (1, 2))
+    return typed_flows(raw.withColumns({"label": label, "malware_name": family}), carry, zone)
+
+
+def typed_flows(raw: DataFrame, carry: Sequence[str] = (), zone: str = "UTC") -> DataFrame:
+    """The flow columns, typed and cleaned, from columns of the same names that hold the log's text."""
+    raw = raw.withColumn("timestamp", epoch_to_timestamp(F.col("timestamp"), zone))
+    label, family = F.col("label"), F.col("malware_name")
     typed = {
-        "timestamp": F.col("timestamp"),
         "source_port": integer_or_null(F.col("source_port"), "int"),
         "destination_port": integer_or_null(F.col("destination_port"), "int"),
         "conn_duration": number_or_null(F.col("conn_duration")),

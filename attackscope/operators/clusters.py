@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from attackscope.sources.tables import store
 
 # A level ends when modularity rises by less than this in two turns.
-LEAST_GAIN = 1e-4
+LEAST_GAIN = 1e-3
 MAX_TURNS, MAX_LEVELS = 30, 6
 
 

@@ -9,10 +9,13 @@ third of the edges is a single row on each side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attackscope.constants import ENDPOINT_COLUMNS, GRAPH_SAMPLE_SIZE
+from attackscope.constants import ENDPOINT_COLUMNS, GRAPH_SAMPLE_SIZE, TimeWindow
+from attackscope.operators.series import in_events, malicious
 
 
 def endpoint_pairs(df: DataFrame) -> DataFrame:
@@ -37,6 +40,21 @@ def edges(df: DataFrame, src: str, dst: str) -> DataFrame:
     )
 
 
+def event_edges(df: DataFrame, events: Sequence[TimeWindow]) -> DataFrame:
+    """``event, graph, src, dst, flows, orig_bytes``: the address and port graphs of each event's malicious rows.
+
+    Ends are text in both graphs; a row that lacks one gives no edge.
+    """
+    ends = {"address": ("source_ip", "destination_ip"), "port": ("source_port", "destination_port")}
+    sides = (F.struct(F.lit(graph).alias("graph"), F.col(a).cast("string").alias("src"), F.col(b).cast("string").alias("dst")) for graph, (a, b) in ends.items())
+    rows = malicious(in_events(df, events)).select("event", "orig_bytes", F.explode(F.array(*sides)).alias("e"))
+    return (
+        rows.where("e.src IS NOT NULL AND e.dst IS NOT NULL")
+        .groupBy("event", "e.graph", "e.src", "e.dst")
+        .agg(F.count(F.lit(1)).alias("flows"), F.sum("orig_bytes").cast("bigint").alias("orig_bytes"))
+    )
+
+
 def vertices(edge_df: DataFrame) -> DataFrame:
     """Every endpoint of some edge, once (a vertex seen on both sides is one vertex)."""
     return edge_df.select(F.explode(F.array("src", "dst")).alias("id")).distinct()

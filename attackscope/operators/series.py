@@ -130,6 +130,19 @@ def burst_time_range(df: DataFrame, threshold: int = BURST_BYTES) -> DataFrame:
     )
 
 
+def in_events(df: DataFrame, events: Sequence[TimeWindow]) -> DataFrame:
+    """Every row once for each event it lies in, named by ``event``."""
+    names = F.array(*(F.when(in_window(F.col("timestamp"), e), F.lit(e.name)) for e in events))
+    return df.withColumn("event", F.explode(F.array_compact(names)))
+
+
+def event_values(df: DataFrame, events: Sequence[TimeWindow] = TIMELINE_EVENTS) -> DataFrame:
+    """``event, label, column, value``: distinct sources, destinations and histories of each event by label."""
+    columns = ("source_ip", "destination_ip", "conn_history")
+    each = F.explode(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns))).alias("v")
+    return labelled(in_events(df, events)).select("event", "label", each).select("event", "label", "v.*").distinct()
+
+
 def event_timeline(
     df: DataFrame,
     events: Sequence[TimeWindow] = TIMELINE_EVENTS,

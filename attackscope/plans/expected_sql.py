@@ -672,6 +672,72 @@ _EXTRACTED = _with(
 )
 WHOLE_STUDY = _EXTRACTED.rstrip() + ",\n" + ATTACK_PROFILE.removeprefix("WITH ")
 
+EVENT_STUDY = (
+    _EXTRACTED.rstrip()
+    + ",\n"
+    + DDOS_IP_CTE.strip()
+    + """, events(event, first, last) AS (VALUES
+  ('attack_1', TIMESTAMP '2018-12-21 23:07:59', TIMESTAMP '2018-12-21 23:08:20'),
+  ('attack_2', TIMESTAMP '2019-01-10 14:00:00', TIMESTAMP '2019-01-10 18:00:00')),
+ends AS (
+  SELECT event, 'address' AS graph, source_ip AS src, destination_ip AS dst, orig_bytes
+  FROM ddos_ip JOIN events ON timestamp BETWEEN first AND last WHERE label = 1
+  UNION ALL
+  SELECT event, 'port', CAST(source_port AS VARCHAR), CAST(destination_port AS VARCHAR), orig_bytes
+  FROM ddos_ip JOIN events ON timestamp BETWEEN first AND last WHERE label = 1)
+SELECT event, graph, src, dst, count(*) AS flows, CAST(sum(orig_bytes) AS BIGINT) AS orig_bytes
+FROM ends WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY ALL"""
+)
+INFECTION_STAGES = (
+    _with(
+        FLOWS_CTE,
+        """families AS (
+  SELECT source_ip, malware_name, min(timestamp) AS first_seen, max(timestamp) AS last_seen, count(*) AS flows
+  FROM flows WHERE timestamp IS NOT NULL AND source_ip IS NOT NULL AND malware_name <> 'Benign' GROUP BY 1, 2)""",
+    )
+    + """SELECT source_ip, CAST(row_number() OVER w AS INTEGER) AS stage, malware_name, first_seen, last_seen, flows,
+       date_diff('second', lag(first_seen) OVER w, first_seen) AS seconds_since_previous
+FROM families WINDOW w AS (PARTITION BY source_ip ORDER BY first_seen, malware_name)"""
+)
+PERIODIC_CONTACTS = (
+    _with(
+        FLOWS_CTE,
+        """calls AS (
+  SELECT source_ip, destination_ip, destination_port, timestamp, count(*) AS flows FROM flows
+  WHERE timestamp IS NOT NULL AND source_ip IS NOT NULL AND destination_ip IS NOT NULL AND destination_port IS NOT NULL GROUP BY ALL)""",
+        """gaps AS (
+  SELECT *, date_diff('second', lag(timestamp) OVER (PARTITION BY source_ip, destination_ip, destination_port ORDER BY timestamp), timestamp) AS gap
+  FROM calls)""",
+        """medians AS (SELECT *, median(gap) OVER (PARTITION BY source_ip, destination_ip, destination_port) AS middle FROM gaps)""",
+    )
+    + """SELECT source_ip, destination_ip, destination_port, CAST(sum(flows) AS BIGINT) AS flows, count(*) AS calls,
+       CAST(any_value(middle) AS DOUBLE) AS median_interval, CAST(median(abs(gap - middle)) AS DOUBLE) AS interval_deviation,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM medians GROUP BY 1, 2, 3 HAVING count(*) >= 10"""
+)
+PRE_ATTACK_CONTACTS = (
+    _with(
+        FLOWS_CTE,
+        """known AS (
+  SELECT timestamp, source_ip, destination_ip, malware_name IS NOT DISTINCT FROM 'DDoS' AS ddos FROM flows
+  WHERE timestamp IS NOT NULL AND source_ip IS NOT NULL AND destination_ip IS NOT NULL)""",
+        """active AS (SELECT DISTINCT source_ip AS attacker, timestamp AS start FROM known WHERE ddos)""",
+        """starts AS (
+  SELECT * FROM active a WHERE NOT EXISTS (
+    SELECT 1 FROM active b WHERE b.attacker = a.attacker AND b.start >= a.start - INTERVAL 600 SECOND AND b.start < a.start))""",
+        """sides AS (
+  SELECT timestamp, source_ip AS device, destination_ip AS peer FROM known WHERE NOT ddos AND source_ip <> destination_ip
+  UNION ALL
+  SELECT timestamp, destination_ip, source_ip FROM known WHERE NOT ddos AND source_ip <> destination_ip)""",
+        """near AS (
+  SELECT * FROM sides JOIN starts ON device = attacker AND timestamp >= start - INTERVAL 600 SECOND AND timestamp < start)""",
+        """partners AS (SELECT peer, count(DISTINCT device) AS partners FROM sides GROUP BY 1)""",
+    )
+    + """SELECT peer, count(DISTINCT attacker) AS attackers, count(DISTINCT (attacker, start)) AS attack_starts, count(*) AS contacts,
+       any_value(partners) AS partners
+FROM near JOIN partners USING (peer) GROUP BY peer"""
+)
+
 # ---------------------------------------------------------------- by query name
 
 BY_QUERY: dict[str, str] = {
@@ -743,4 +809,8 @@ BY_QUERY: dict[str, str] = {
     "source_window_lookup": SOURCE_WINDOW_LOOKUP,
     "attack_event_timeline": ATTACK_EVENT_TIMELINE,
     "whole_study_from_logs": WHOLE_STUDY,
+    "event_study_from_logs": EVENT_STUDY,
+    "infection_stages": INFECTION_STAGES,
+    "periodic_contacts": PERIODIC_CONTACTS,
+    "pre_attack_contacts": PRE_ATTACK_CONTACTS,
 }

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from attackscope.constants import BAND_RELATIVE_ERROR, CONN_LOG_SUFFIX, HIGH_VOLUME_BYTES, TimeWindow
 from attackscope.operators import labelling
-from attackscope.operators.captures import distinct_flows, port_protocol_counts
+from attackscope.operators.captures import capture_inventory, distinct_flows, port_protocol_counts
 from attackscope.operators.clean import FLOW_SCHEMA, parse_flows
 from attackscope.operators.extracts import (
     ENDPOINT_SCHEMA,
@@ -28,9 +28,11 @@ from attackscope.operators.extracts import (
     type_endpoint_rows,
     type_state_rows,
 )
-from attackscope.operators.graph import edges
+from attackscope.operators.graph import edges, event_edges
+from attackscope.operators.headed import flows_by_header
 from attackscope.operators.profile import attack_profile, value_counts, within
-from attackscope.operators.series import TIMELINE_EVENTS, malicious
+from attackscope.operators.series import TIMELINE_EVENTS, event_timeline, event_values, malicious
+from attackscope.operators.stages import stage_sequences
 from attackscope.operators.volume import band_report, band_volume, volume_metrics, volume_summary
 from attackscope.sources.logs import conn_log_lines, union_captures
 from attackscope.sources.reports import read_csv_report, read_csv_text, write_csv_report
@@ -196,6 +198,40 @@ def write_event_graphs(ddos_ip: DataFrame, path: str, events: Sequence[TimeWindo
             edges(rows, *ends).write.mode("overwrite").parquet(f"{path}/{event.name}/{name}")
 
 
+def ingest_by_header(lines: DataFrame, path: str, zone: str = "UTC") -> DataFrame:
+    """Store the flows of labelled and unlabelled logs, bound by their own headers, at ``path`` and read them back."""
+    flows = flows_by_header(lines, zone)
+    flows.write.mode("overwrite").parquet(path)
+    return lines.sparkSession.read.schema(flows.schema).parquet(path)
+
+
+def write_stage_sequences(stages: DataFrame, path: str) -> None:
+    """Write how many devices went through each sequence of stages (one small file)."""
+    write_csv_report(stage_sequences(stages), path, single_file=True)
+
+
+def event_study(lines: DataFrame, out: str, events: Sequence[TimeWindow] = TIMELINE_EVENTS, zone: str = "UTC") -> DataFrame:
+    """From log lines to the series, values and graphs of each event, all under ``out``; returns the graphs' edges.
+
+    ``lines`` needs ``file_path, line_no, line``. Writes the endpoint extract and
+    loads it again, then ``event_timeline`` (every second of every event),
+    ``event_values`` (distinct sources, destinations and histories by label),
+    ``event_edges`` and ``capture_inventory``.
+    """
+    spark = lines.sparkSession
+    write_endpoint_extract(ingest_log_lines(lines, f"{out}/flows", zone), f"{out}/ddos_report")
+    ddos_ip = load_extract_csv(spark, f"{out}/ddos_report", "endpoint", f"{out}/ddos_ip")
+    results = {
+        "event_timeline": event_timeline(ddos_ip, events),
+        "event_values": event_values(ddos_ip, events),
+        "event_edges": event_edges(ddos_ip, events),
+        "capture_inventory": capture_inventory(conn_log_lines(lines), zone),
+    }
+    for name, df in results.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    return spark.read.schema(results["event_edges"].schema).parquet(f"{out}/event_edges")
+
+
 def label_unlabelled(lines: DataFrame, out: str, zone: str = "UTC") -> DataFrame:
     """Judge every flow line of the logs without labels by what the labelled logs teach.
 
@@ -261,8 +297,10 @@ __all__ = [
     "ENDPOINT_SCHEMA",
     "STATE_SCHEMA",
     "all_reports",
+    "event_study",
     "family_counts",
     "family_counts_by_file",
+    "ingest_by_header",
     "ingest_log_lines",
     "label_unlabelled",
     "load_endpoint_extract",
@@ -280,6 +318,7 @@ __all__ = [
     "write_flow_table",
     "write_high_volume_report",
     "write_port_protocol_report",
+    "write_stage_sequences",
     "write_state_extract",
     "write_volume_summary",
 ]

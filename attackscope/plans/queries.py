@@ -21,7 +21,7 @@ from attackscope.constants import (
     GRAPH_SAMPLE_SIZE,
     WATCHED_SOURCES,
 )
-from attackscope.operators import captures, graph, profile, ranking, series, trend, volume, windows
+from attackscope.operators import captures, clusters, contacts, graph, profile, ranking, reach, series, stages, trend, volume, windows
 from attackscope.operators.clean import malformed_lines, parse_flows
 from attackscope.operators.extracts import (
     attack_slice,
@@ -31,7 +31,7 @@ from attackscope.operators.extracts import (
 from attackscope.plans import jobs
 from attackscope.sources.logs import conn_log_lines
 from attackscope.sources.reports import read_csv_report
-from attackscope.sources.tables import run_folder, save_table
+from attackscope.sources.tables import run_folder, save_table, store
 
 # ---------------------------------------------------------------- inputs
 
@@ -133,6 +133,46 @@ def label_unlabelled_logs(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.label_unlabelled(read_table(spark, folder, "conn_log_lines"), run_folder(spark, "labelling"))
 
 
+def ingest_logs_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    """The flows of labelled and unlabelled logs, with columns bound by the logs' own headers, stored as Parquet."""
+    return jobs.ingest_by_header(read_table(spark, folder, "conn_log_lines"), run_folder(spark, "flows_by_header"))
+
+
+def event_study_from_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Address and port graphs of both attacks straight from log lines; series and inventory are written along the way."""
+    return jobs.event_study(read_table(spark, folder, "conn_log_lines"), run_folder(spark, "event_study"))
+
+
+# ---------------------------------------------------------------- devices and what controls them
+
+
+def infection_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """The malicious families seen at each source address in order; common sequences are written as a CSV report."""
+    found = store(stages.infection_stages(flows(spark, folder)), "infection_stages")
+    jobs.write_stage_sequences(found, run_folder(spark, "stage_sequences"))
+    return found
+
+
+def periodic_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """How regularly each device calls each service."""
+    return contacts.periodic_contacts(flows(spark, folder))
+
+
+def pre_attack_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses that attackers were in contact with shortly before they began to flood."""
+    return contacts.pre_attack_contacts(flows(spark, folder))
+
+
+def rolling_attack_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Sources, source ports and targets of DDoS flows over every 24 hours, from a stored table of hourly summaries."""
+    return reach.rolling_reach(store(reach.hourly_reach(flows(spark, folder)), "hourly_reach"))
+
+
+def attack_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of addresses of malicious traffic that mostly deal with each other."""
+    return clusters.address_groups(series.malicious(ddos_ip(spark, folder)))
+
+
 # ---------------------------------------------------------------- loading the extracts
 
 

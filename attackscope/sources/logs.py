@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attackscope.constants import CONN_LOG_SUFFIX
 
+# Ends of the names of all connection logs, for ``read_log_tree``: those with labels and those without.
+ALL_LOGS = "{conn.log,conn.log.labeled}"
+
 
 def read_log_tree(
     spark: SparkSession,
@@ -36,6 +39,7 @@ def read_log_tree(
         spark.read.format("text")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", f"*{suffix}")
+        .option("lineSep", "\n")  # a carriage return can be part of a value
         .load(root)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
@@ -75,6 +79,11 @@ def union_captures(*captures: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, captures)
 
 
+def has_flows() -> Column:
+    """Whether a file is a connection log, with labels or (named exactly ``conn.log``) without."""
+    return F.col("file_path").endswith(CONN_LOG_SUFFIX) | (F.substring_index("file_path", "/", -1) == "conn.log")
+
+
 def conn_log_lines(lines: DataFrame, suffix: str = CONN_LOG_SUFFIX) -> DataFrame:
     """Keep lines of files whose name (last path segment) ends in ``suffix``.
 

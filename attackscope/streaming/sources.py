@@ -27,6 +27,7 @@ def log_line_stream(
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", f"*{suffix}")
+        .option("lineSep", "\n")  # a carriage return can be part of a value
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
