@@ -18,6 +18,7 @@ from attackscope.constants import BAND_RELATIVE_ERROR, CONN_LOG_SUFFIX, HIGH_VOL
 from attackscope.operators import labelling
 from attackscope.operators.captures import capture_inventory, distinct_flows, port_protocol_counts
 from attackscope.operators.clean import FLOW_SCHEMA, parse_flows
+from attackscope.operators.contacts import periodic_contacts, pre_attack_contacts
 from attackscope.operators.extracts import (
     ENDPOINT_SCHEMA,
     STATE_SCHEMA,
@@ -31,8 +32,9 @@ from attackscope.operators.extracts import (
 from attackscope.operators.graph import edges, event_edges
 from attackscope.operators.headed import flows_by_header
 from attackscope.operators.profile import attack_profile, value_counts, within
+from attackscope.operators.reach import hourly_reach
 from attackscope.operators.series import TIMELINE_EVENTS, event_timeline, event_values, malicious
-from attackscope.operators.stages import stage_sequences
+from attackscope.operators.stages import infection_stages, stage_sequences
 from attackscope.operators.volume import band_report, band_volume, volume_metrics, volume_summary
 from attackscope.sources.logs import conn_log_lines, union_captures
 from attackscope.sources.reports import read_csv_report, read_csv_text, write_csv_report
@@ -210,6 +212,19 @@ def write_stage_sequences(stages: DataFrame, path: str) -> None:
     write_csv_report(stage_sequences(stages), path, single_file=True)
 
 
+def device_study(flows: DataFrame, out: str) -> None:
+    """Write what the flows tell of single devices: stages and their sequences, heartbeats, contacts before attacks, hourly reach."""
+    results = {
+        "infection_stages": infection_stages(flows),
+        "periodic_contacts": periodic_contacts(flows),
+        "pre_attack_contacts": pre_attack_contacts(flows),
+        "hourly_reach": hourly_reach(flows),
+    }
+    for name, df in results.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    write_stage_sequences(flows.sparkSession.read.parquet(f"{out}/infection_stages"), f"{out}/stage_sequences")
+
+
 def event_study(lines: DataFrame, out: str, events: Sequence[TimeWindow] = TIMELINE_EVENTS, zone: str = "UTC") -> DataFrame:
     """From log lines to the series, values and graphs of each event, all under ``out``; returns the graphs' edges.
 
@@ -297,6 +312,7 @@ __all__ = [
     "ENDPOINT_SCHEMA",
     "STATE_SCHEMA",
     "all_reports",
+    "device_study",
     "event_study",
     "family_counts",
     "family_counts_by_file",

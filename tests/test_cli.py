@@ -50,3 +50,24 @@ def test_profile_and_stream_commands(spark, scratch):
     assert main(["stream", "--landing", f"{scratch}/logs", "--out", f"{scratch}/live", "--once", "--job", "family_counts", "--max-files", "1"]) == 0
     counts = {r.malware_name: r["count"] for r in read_family_counts(spark, f"{scratch}/live/family_counts").collect()}
     assert counts == {"DDoS": 20, "Benign": 11}
+
+
+def test_events_devices_and_label_commands(spark, scratch):
+    _tree(f"{scratch}/logs")
+    with open(f"{scratch}/logs/captures/b/conn.log", "w") as f:
+        f.write("#fields\tuid\tts\nCx\t1545433690.5\n")
+    inputs = ["--logs", f"{scratch}/logs", "--out"]
+    event = ["--event", "burst", "2018-12-21 23:08:00", "2018-12-21 23:08:09"]
+    assert main(["events", *inputs, f"{scratch}/events", *event]) == 0
+    timeline = spark.read.parquet(f"{scratch}/events/event_timeline")
+    assert timeline.count() == 10 and timeline.select("event").distinct().collect()[0].event == "burst"
+    edges = {(r.graph, r.flows) for r in spark.read.parquet(f"{scratch}/events/event_edges").collect()}
+    assert edges == {("address", 6), ("port", 6)}
+    assert spark.read.parquet(f"{scratch}/events/capture_inventory").count() == 2
+    assert main(["devices", *inputs, f"{scratch}/devices"]) == 0
+    assert [r.sequence for r in spark.read.option("header", True).csv(f"{scratch}/devices/stage_sequences").collect()] == ["DDoS"]
+    assert main(["label", *inputs, f"{scratch}/label"]) == 0
+    assert [r.line_no for r in spark.read.parquet(f"{scratch}/label/labels").collect()] == [2]
+    assert main(["ingest", *inputs, f"{scratch}/all", "--by-header"]) == 0
+    flows = spark.read.parquet(f"{scratch}/all")
+    assert flows.count() == 32 and flows.where("connection_uid = 'Cx'").first().timestamp.minute == 8
