@@ -13,6 +13,7 @@ broadcast to one pass over the documents; nothing is shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -210,9 +211,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     match nothing. An item without an id still marks words but is not listed.
     Repeated documents get equal results and repeated items count once.
     """
-    marked = docs.withColumns({"_n_words": F.lit(0).cast("bigint"), "_found": F.array().cast(FOUND)})
+    nothing = {"_n_words": F.lit(0).cast("bigint"), "_found": F.array().cast(FOUND)}
+    marked, more = docs.withColumns(nothing), []
     for i, block in enumerate(_blocks(benchmark)):
-        marked = _mark(stored(marked, "benchmark-matches") if i else marked, block)
+        if i == 0:
+            marked = _mark(marked, block)
+            continue
+        if i == 1:  # texts are written once, however many blocks follow
+            marked = stored(marked.withColumn("_row", F.monotonically_increasing_id()), "marked-documents")
+        found = _mark(marked.select("_row", "text").withColumns(nothing), block).where(F.size("_found") > 0)
+        more.append(stored(found.select("_row", F.col("_found").alias("_more")), "benchmark-matches"))
+    if more:
+        others = reduce(DataFrame.unionByName, more).groupBy("_row").agg(F.flatten(F.collect_list("_more")).alias("_more"))
+        every = F.concat("_found", F.coalesce("_more", nothing["_found"]))
+        marked = marked.join(others, "_row", "left").withColumn("_found", every).drop("_row", "_more")
     hit_words = F.flatten(F.transform("_found", lambda f: F.sequence(f["start"], f["start"] + f["size"] - 1)))
     named = F.filter(F.transform("_found", lambda f: f["item_id"]), lambda i: i.isNotNull())
     some = F.size("_found") > 0

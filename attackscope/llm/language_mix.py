@@ -22,6 +22,8 @@ from attackscope.llm import textops as ops
 #: Documents that each language is learnt from, at most.
 TRAINING_DOCUMENTS = 2_000
 UNKNOWN = "und"
+#: Text handled at once, times languages: what a task holds does not grow with the number of languages.
+LANGUAGE_BYTES = 8 << 20
 _CELLS = 1 << 16
 _STEPS = 8  # of EM after each change of the language set
 
@@ -96,9 +98,10 @@ def mixtures(texts: ops.Texts, model: LanguageModel) -> np.ndarray:
     if not filled.size or not model.languages:
         return shares
     cells, inside = _cells(letters.data), letters.data != 32
-    running = np.zeros((len(model.languages), len(cells) + 1))
-    np.cumsum(np.where(inside, model.log_likelihood[:, cells], 0), axis=1, out=running[:, 1:])
-    fit = (running[:, words.ends] - running[:, words.starts]).T
+    fit, running = np.empty((len(words.starts), len(model.languages))), np.zeros(len(cells) + 1)
+    for i, table in enumerate(model.log_likelihood):
+        np.cumsum(np.where(inside, table[cells], 0), out=running[1:])
+        fit[:, i] = running[words.ends] - running[words.starts]
     best = fit.max(1, keepdims=True)
     chance = np.exp(np.maximum(fit - best, -30))  # of each word in each language, next to its likeliest
     n = n_words[filled]
@@ -152,7 +155,9 @@ def document_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``languages`` maps each language in the text to its share, ``lang_pred`` has
     the largest share and ``score`` is that share. Null texts, texts without a
-    letter, and all texts if no language was learnt, are ``und`` with score 0.
+    letter, and all texts if no language was learnt, are ``und`` with score 0. A
+    text of several MiB is handled whole; a task needs about ten times its size for
+    each language then.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     chosen = docs.select("doc_id", "text")
@@ -160,7 +165,7 @@ def document_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNKNOWN], object)
-        for batch, texts in ops.chunks(batches):
+        for batch, texts in ops.chunks(batches, size=min(ops.CHUNK_BYTES, LANGUAGE_BYTES // max(1, len(names)))):
             shares = mixtures(texts, shared.value)
             shares[~_has_letter(texts)] = 0
             padded = np.concatenate([shares, (shares.sum(1, keepdims=True) == 0).astype(float)], axis=1)

@@ -62,8 +62,8 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Cut batches into slices of about ``CHUNK_BYTES`` of text; a longer text makes a slice alone."""
+def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Cut batches into slices of about ``size`` bytes of text; a longer text makes a slice alone."""
     for batch in batches:
         texts = batch.column(column)
         if texts.null_count:
@@ -75,7 +75,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
         at = 0
         while at < len(texts):
-            upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
+            upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
             bounds = offsets[at : upto + 1]
             yield batch.slice(at, upto - at), Texts(data[bounds[0] : bounds[-1]], bounds - bounds[0])
             at = upto
