@@ -162,11 +162,14 @@ def floods(flows: list[tuple[str, int, int]]) -> list[tuple]:
                 size[minute] += orig_bytes
         open_level = None
         for minute in range(max(n) + 2):
+            if n[minute] < 20:
+                open_level = None
+                continue
             before = sum(n[m] for m in range(minute - 60, minute)) / 60
-            if open_level is not None and not (n[minute] >= 20 and n[minute] >= 10 * open_level):
+            if open_level is not None and n[minute] < 10 * open_level:
                 open_level = None
             if open_level is None:
-                if n[minute] < 20 or n[minute] < 10 * before:
+                if n[minute] < 10 * before:
                     continue
                 open_level = before
                 found.append([address, minute, minute, 0, 0, 0])
