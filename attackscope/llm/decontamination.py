@@ -55,7 +55,7 @@ class Prepared(NamedTuple):
 
 
 def _prepare(texts: ops.Texts) -> Prepared:
-    lowered = ops.Texts(_LOWER[texts.data], texts.bounds)
+    lowered = ops.Texts(ops.looked_up(_LOWER, texts.data), texts.bounds)
     words = ops.runs(lowered, _WORD)
     return Prepared(lowered, words, ops.byte_hashes(lowered, words.starts, words.ends))
 

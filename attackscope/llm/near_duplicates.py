@@ -30,6 +30,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SEED = 42
 _BLOCK = 16  # bits: all values of a block can be counted in a small table
+_SHINGLES = 1 << 17  # hashed at once
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -46,25 +47,26 @@ def simhashes(texts: ops.Texts, shingle: int = SHINGLE_WORDS) -> np.ndarray:
     """One fingerprint per text: a bit is set if more than half the shingles' hashes have it."""
     import xxhash
 
-    spaced = ops.single_spaced(ops.Texts(_LOWER[texts.data], texts.bounds))
+    spaced = ops.single_spaced(ops.Texts(ops.looked_up(_LOWER, texts.data), texts.bounds))
     ends = np.flatnonzero(spaced.data == 32)
     first = np.searchsorted(ends, spaced.bounds)
-    starts = np.concatenate([[0], ends + 1])[:-1]
     n_words = np.diff(first)
     n_shingles = np.where(n_words > 0, np.maximum(n_words - shingle + 1, 1), 0)
-    from_word = np.repeat(first[:-1], n_shingles) + np.arange(n_shingles.sum()) - np.repeat(np.cumsum(n_shingles) - n_shingles, n_shingles)
-    last_word = from_word + np.repeat(np.minimum(n_words, shingle), n_shingles) - 1
-    raw, digest = spaced.data.tobytes(), xxhash.xxh64_intdigest
-    hashes = np.array([digest(raw[a:b], SEED) for a, b in zip(starts[from_word].tolist(), ends[last_word].tolist(), strict=True)], np.uint64)
-    result = np.zeros(texts.rows, np.uint64)
-    filled = np.flatnonzero(n_shingles)
-    if filled.size:
+    before = np.concatenate([[0], np.cumsum(n_shingles)])
+    raw, digest = memoryview(spaced.data), xxhash.xxh64_intdigest
+    ones = np.zeros((texts.rows, 64), np.int64)
+    for low in range(0, before[-1], _SHINGLES):
+        at = np.arange(low, min(low + _SHINGLES, before[-1]))
+        owner = np.searchsorted(before, at, "right") - 1
+        word = first[owner] + at - before[owner]
+        last = ends[word + np.minimum(n_words, shingle)[owner] - 1]
+        begin = np.where(word > 0, ends[word - 1] + 1, 0)
+        hashes = np.array([digest(raw[a:b], SEED) for a, b in zip(begin.tolist(), last.tolist(), strict=True)], np.uint64)
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        at = (np.cumsum(n_shingles) - n_shingles)[filled]
-        ones = np.add.reduceat(bits, at, axis=0, dtype=np.int32)
-        majority = 2 * ones > n_shingles[filled, None]
-        result[filled] = np.packbits(majority, axis=1, bitorder="little").view(np.uint64).ravel()
-    return result
+        own, begins = np.unique(owner, return_index=True)
+        ones[own] += np.add.reduceat(bits, begins, axis=0, dtype=np.int32)
+    majority = 2 * ones > n_shingles[:, None]
+    return np.packbits(majority, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:

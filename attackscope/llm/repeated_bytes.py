@@ -13,8 +13,8 @@ _GRAM = 32
 
 
 def _bytes(texts: ops.Texts) -> ops.Words:
-    at = np.arange(len(texts.data))
-    return ops.Words(at, at + 1, texts.bounds)
+    at = np.arange(len(texts.data) + 1)
+    return ops.Words(at[:-1], at[1:], texts.bounds)
 
 
 def _buckets(keys: np.ndarray) -> np.ndarray:

@@ -68,13 +68,26 @@ class Anchors(NamedTuple):
 
 
 def anchors(data: np.ndarray, units: ops.Words, unit: Unit) -> Anchors:
-    """The anchor of every window of a chunk; positions count units from the chunk's start."""
-    owner = units.owner
-    inside = np.flatnonzero(ops.same_owner(owner, unit.length))
+    """The anchor of every window of a chunk; positions count units from the chunk's start.
+
+    Windows are taken in ranges, so the arrays stay small for a long text too. A
+    run of windows that crosses two ranges is reported in two parts.
+    """
+    n = max(0, len(units.starts) - unit.length + 1)
+    parts = [_range_anchors(data, units, unit, low, min(low + ops.CHUNK_BYTES, n)) for low in range(0, max(n, 1), ops.CHUNK_BYTES)]
+    return Anchors(*(np.concatenate(p) for p in zip(*parts, strict=True)))
+
+
+def _range_anchors(data: np.ndarray, units: ops.Words, unit: Unit, low: int, high: int) -> Anchors:
+    """The anchors of the windows that start at the units from ``low`` to ``high``."""
+    upto = high + unit.length - 1
+    owner = np.repeat(np.arange(len(units.first) - 1), np.diff(np.clip(units.first, low, upto)))
+    inside = np.flatnonzero(ops.same_owner(owner, unit.length)) if high > low else np.zeros(0, np.int64)
     if not inside.size:
         none = np.zeros(0, np.int64)
         return Anchors(none.astype(np.uint64), none, none, none)
-    symbols = ops.byte_hashes(ops.Texts(data, np.zeros(1, np.int64)), units.starts, units.ends)
+    begin, end = units.starts[low], units.ends[upto - 1]
+    symbols = ops.byte_hashes(ops.Texts(data[begin:end], np.zeros(1, np.int64)), units.starts[low:upto] - begin, units.ends[low:upto] - begin)
     grams = ops.window_hashes(symbols, unit.gram)
     # Smallest hash, then leftmost: the position fills the lower half.
     lowest = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
@@ -86,7 +99,7 @@ def anchors(data: np.ndarray, units: ops.Words, unit: Unit) -> Anchors:
     at = (lowest[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     new = np.concatenate([[True], at[1:] != at[:-1]])
     ends = np.concatenate([np.flatnonzero(new)[1:], [len(at)]]) - 1
-    return Anchors(grams[at[new]], inside[new], inside[ends], owner[inside[new]])
+    return Anchors(grams[at[new]], inside[new] + low, inside[ends] + low, owner[inside[new]])
 
 
 def _pack(key: np.ndarray, values: dict[str, np.ndarray], sizes: dict[str, np.ndarray] | None = None) -> pa.Table:
@@ -102,7 +115,7 @@ def _pack(key: np.ndarray, values: dict[str, np.ndarray], sizes: dict[str, np.nd
         if sizes and name in sizes:
             size = sizes[name]
             starts = (np.cumsum(size) - size)[order]
-            value, ends = value[_slices(starts, size[order])], np.concatenate([[0], np.cumsum(size[order])])[cuts]
+            value, ends = _gathered(value, starts, size[order]), np.concatenate([[0], np.cumsum(size[order])])[cuts]
         else:
             value, ends = value[order], cuts * value.itemsize
         value = np.ascontiguousarray(value)
@@ -115,6 +128,16 @@ def _slices(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
+def _gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The content of many slices, one after another, copied some slices at a time."""
+    upto = np.concatenate([[0], np.cumsum(sizes)])
+    result = np.empty(upto[-1], data.dtype)
+    cuts = np.unique(np.append(np.searchsorted(upto, np.arange(0, upto[-1], ops.CHUNK_BYTES)), len(sizes)))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        result[upto[a] : upto[b]] = data[_slices(starts[a:b], sizes[a:b])]
+    return result
+
+
 def _unpack(table: pa.Table, name: str, kind: type = np.int64) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
@@ -168,7 +191,7 @@ def repeats(grouped: DataFrame, unit: Unit, places: int) -> DataFrame:
             part = (ops.scrambled(doc.view(np.uint64)) % parts[at[some]].astype(np.uint64)).astype(np.uint64)
             begin, end = units.starts[a.first[some]], units.ends[a.last[some] + unit.length - 1]
             values = (ops.scrambled(a.key[some] + part), (parts[at[some]] > 1).astype(np.int64), doc, a.first[some] - units.first[a.owner[some]])
-            for name, value in zip(fields, (*values, a.last[some] - a.first[some] + 1, end - begin, data[_slices(begin, end - begin)]), strict=True):
+            for name, value in zip(fields, (*values, a.last[some] - a.first[some] + 1, end - begin, _gathered(data, begin, end - begin)), strict=True):
                 fields[name].append(value)
         joined = {n: np.concatenate(v) if v else np.zeros(0, np.uint8 if n == "text" else np.int64) for n, v in fields.items()}
         group = docs.column("_group")[0].as_py() if len(docs) else 0
@@ -267,7 +290,7 @@ def cut_repeats(docs: DataFrame, unit: Unit, cut: Callable[[ops.Texts, ops.Words
         for batch, texts in ops.chunks(iter(table.combine_chunks().to_batches())):
             units = unit.locate(texts)
             n_units = np.diff(units.first)
-            steps = np.zeros(len(units.starts) + 1, np.int64)
+            steps = np.zeros(len(units.starts) + 1, np.int32)
             ids = batch.column("doc_id")
             known = np.flatnonzero(ids.is_valid().to_numpy(zero_copy_only=False))
             value = ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)[known]
@@ -276,13 +299,13 @@ def cut_repeats(docs: DataFrame, unit: Unit, cut: Callable[[ops.Texts, ops.Words
             base = np.repeat(units.first[known], high - low)
             np.add.at(steps, base + start[at], 1)
             np.add.at(steps, base + end[at] + unit.length - 1, -1)
-            gone = np.cumsum(steps[:-1]) > 0
+            gone = np.cumsum(steps[:-1], dtype=np.int32) > 0
             opened = gone.copy()
             opened[1:] &= ~gone[:-1]
             opened[units.first[:-1][n_units > 0]] = gone[units.first[:-1][n_units > 0]]
             stays = cut(texts, units, gone)
             kept = np.ascontiguousarray(texts.data[stays])
-            ends = np.concatenate([[0], np.cumsum(stays)])[texts.bounds].astype(np.int32)
+            ends = ops.sums_before(stays, texts.bounds).astype(np.int32)
             kept = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(kept)])
             kept = pc.if_else(batch.column("text").is_valid(), kept, None)
             counts = [n_units, ops.span_totals(gone, units.first[:-1], units.first[1:]), ops.span_totals(opened, units.first[:-1], units.first[1:])]

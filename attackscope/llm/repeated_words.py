@@ -67,10 +67,10 @@ def _cut(texts: ops.Texts, words: ops.Words, gone: np.ndarray) -> np.ndarray:
     """Bytes that stay when a removed word goes together with the white space after it."""
     edges = np.append(words.starts, len(texts.data))
     ends = np.minimum(edges[1:], texts.bounds[1:][words.owner])
-    steps = np.zeros(len(texts.data) + 1, np.int64)
+    steps = np.zeros(len(texts.data) + 1, np.int32)
     np.add.at(steps, words.starts[gone], 1)
     np.add.at(steps, ends[gone], -1)
-    return np.cumsum(steps[:-1]) == 0
+    return np.cumsum(steps[:-1], dtype=np.int32) == 0
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:

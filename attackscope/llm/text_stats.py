@@ -63,7 +63,7 @@ def count_statistics(texts: ops.Texts) -> dict[str, np.ndarray]:
     in_repeat = ops.covered(inside[twice], REPEAT_WINDOW, len(hashes))
 
     lines = ops.lines(texts)
-    word_bytes = ops.NOT_SPACE[texts.data]
+    word_bytes = ops.looked_up(ops.NOT_SPACE, texts.data)
     with_word = np.flatnonzero(ops.span_totals(word_bytes, lines.starts, lines.ends))
     line_owner = lines.owner[with_word]
     _, line_again = _repeated(ops.byte_hashes(texts, lines.starts[with_word], lines.ends[with_word]) ^ per_owner[line_owner])
@@ -74,14 +74,14 @@ def count_statistics(texts: ops.Texts) -> dict[str, np.ndarray]:
     n_words = np.diff(words.first)
     return {
         "n_words": n_words,
-        "word_chars": texts.totals(word_bytes & _CHARACTER_START[texts.data]),
-        "n_symbols": texts.totals(_SYMBOLS[texts.data]),
+        "word_chars": texts.totals(word_bytes & ops.looked_up(_CHARACTER_START, texts.data)),
+        "n_symbols": texts.totals(ops.looked_up(_SYMBOLS, texts.data)),
         "n_dup_lines": np.bincount(line_owner[line_again], minlength=texts.rows),
         "n_repeat_words": _per_text(in_repeat, words.first),
         "n_lines": np.bincount(line_owner, minlength=texts.rows),
-        "n_upper": texts.totals(_UPPER[texts.data]),
-        "n_marks": texts.totals(_MARKS[texts.data]),
-        "n_digits": texts.totals(_DIGITS[texts.data]),
+        "n_upper": texts.totals(ops.looked_up(_UPPER, texts.data)),
+        "n_marks": texts.totals(ops.looked_up(_MARKS, texts.data)),
+        "n_digits": texts.totals(ops.looked_up(_DIGITS, texts.data)),
         "n_echo_words": _per_text(echo, words.first),
         "n_distinct_words": n_words - _per_text(word_again, words.first),
     }

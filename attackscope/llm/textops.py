@@ -3,7 +3,9 @@
 A batch's text column is one UTF-8 buffer. Words, lines, windows and their
 hashes are found on that buffer with numpy, many documents at a time, without
 creating a Python object per word. All separators are ASCII, so working on
-bytes never splits a character.
+bytes never splits a character. A single text can be much longer than a chunk:
+sums and hashes over it are built block by block, so no array of eight bytes
+for each of its bytes is needed.
 """
 
 from __future__ import annotations
@@ -81,17 +83,36 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             at = upto
 
 
+def looked_up(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``table[data]`` for a table of 256 one-byte entries; read-only."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
+def _blocks(n: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of at most ``CHUNK_BYTES`` positions that cover 0 to ``n``."""
+    return ((low, min(low + CHUNK_BYTES, n)) for low in range(0, n, CHUNK_BYTES))
+
+
+def sums_before(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The sum of ``values[:p]`` for each position p of ``at``, which is in ascending order."""
+    sums, carry = np.zeros(len(at), np.int64), 0
+    for low, high in _blocks(len(values)):
+        running = np.cumsum(values[low:high], dtype=np.int64) + carry
+        a, b = np.searchsorted(at, [low, high], "right")
+        sums[a:b] = running[at[a:b] - low - 1]
+        carry = running[-1]
+    return sums
+
+
 def span_totals(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Sums of ``values[starts:ends]`` for many spans at once."""
-    running = np.zeros(len(values) + 1, np.int64)
-    np.cumsum(values, out=running[1:])
-    return running[ends] - running[starts]
+    """Sums of ``values[starts:ends]`` for many spans at once, starts and ends in ascending order."""
+    return sums_before(values, ends) - sums_before(values, starts)
 
 
 def runs(texts: Texts, member: np.ndarray) -> Words:
     """Maximal runs of the bytes that ``member`` marks, never across documents."""
     inside = np.zeros(len(texts.data) + 2, bool)
-    inside[1:-1] = member[texts.data]
+    inside[1:-1] = looked_up(member, texts.data)
     before, after = inside[:-2].copy(), inside[2:].copy()
     cuts = texts.bounds[1:-1]
     before[cuts[cuts < len(before)]] = False
@@ -105,13 +126,12 @@ def single_spaced(texts: Texts) -> Texts:
     """The same words, each followed by exactly one space."""
     data = np.insert(texts.data, texts.bounds[1:], 32)
     bounds = texts.bounds + np.arange(len(texts.bounds))
-    in_word = NOT_SPACE[data]
+    in_word = looked_up(NOT_SPACE, data)
     follows = np.zeros(len(data), bool)
     follows[1:] = in_word[:-1] & ~in_word[1:]
     data[follows] = 32
     kept = in_word | follows
-    upto = np.concatenate([[0], np.cumsum(kept)])
-    return Texts(data[kept], upto[bounds])
+    return Texts(data[kept], sums_before(kept, bounds))
 
 
 def lines(texts: Texts) -> Words:
@@ -152,14 +172,30 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def byte_hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of byte spans."""
-    return span_hashes(_BYTE_VALUES[texts.data], starts, ends)
+    """Hashes of byte spans, starts and ends in ascending order; equal to ``span_hashes`` of the bytes' values."""
+    powers, inverses = _powers_upto(CHUNK_BYTES + 1)
+    before_start, before_end = np.zeros(len(starts), np.uint64), np.zeros(len(ends), np.uint64)
+    shift = np.ones(len(starts), np.uint64)
+    carry = np.zeros(1, np.uint64)
+    for low, high in _blocks(len(texts.data)):
+        values = _BYTE_VALUES[texts.data[low:high]] * powers[: high - low]
+        running = np.cumsum(values, dtype=np.uint64) * np.uint64(pow(_BASE, low, 1 << 64)) + carry
+        for at, sums in ((starts, before_start), (ends, before_end)):
+            a, b = np.searchsorted(at, [low, high], "right")
+            sums[a:b] = running[at[a:b] - low - 1]
+        a, b = np.searchsorted(starts, [low, high])
+        shift[a:b] = inverses[starts[a:b] - low] * np.uint64(pow(_INVERSE, low, 1 << 64))
+        carry = running[-1:]
+    return scrambled((before_end - before_start) * shift)
 
 
 def window_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
     """The hash of every run of ``size`` consecutive symbols."""
-    at = np.arange(max(0, len(symbols) - size + 1))
-    return span_hashes(symbols, at, at + size)
+    hashes = np.empty(max(0, len(symbols) - size + 1), np.uint64)
+    for low, high in _blocks(len(hashes)):
+        at = np.arange(high - low)
+        hashes[low:high] = span_hashes(symbols[low : high + size - 1], at, at + size)
+    return hashes
 
 
 def same_owner(owner: np.ndarray, size: int) -> np.ndarray:
