@@ -9,6 +9,8 @@ bands retrieve it with a probability of 99.9 %, and longer ones more surely.
 Retrieved notices are verified by exact containment. Notices of different
 licences can differ in a single word, such as the version. A notice that another
 licence's would pass for therefore also needs a shingle that the other lacks.
+Notices shorter than a shingle, such as a tag in a source file, are one shingle
+of their own length.
 Everything is built from Spark's own functions.
 """
 
@@ -61,10 +63,10 @@ def _rivals(notice: set[str], others: Iterable[set[str]]) -> list[list[str]]:
     return [list(t) for t in sorted(telling) if t]
 
 
-def _shingles(words: Column) -> Column:
-    """Distinct runs of ``SHINGLE`` words; none if there are fewer words."""
-    last = F.size(words) - SHINGLE + 1
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.array_join(F.slice(words, i, SHINGLE), " "))
+def _shingles(words: Column, size: Column) -> Column:
+    """Distinct runs of ``size`` words; none if there are fewer words."""
+    last = F.size(words) - size + 1
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.array_join(F.slice(words, i, size), " "))
     return F.when(last > 0, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
 
 
@@ -85,38 +87,40 @@ def license_notices(docs: DataFrame, notices: Mapping[str, str | Iterable[str]]
     in the best window for the licence's best notice, at least 0.8, and
     ``first_word`` where that window begins. A licence without a version (GPL)
     is left out where the document names one (GPL-3.0). Case and punctuation do
-    not matter. Null, empty and short texts match nothing; repeated rows are
-    reported once. Notices of fewer than five words are refused.
+    not matter. Notices of fewer than five words must occur as they are. Null and
+    empty texts match nothing; repeated rows are reported once. Notices without a
+    word are refused.
     """
     texts = sorted({(name, " ".join(_words(t))) for name, own in notices.items() for t in ([own] if isinstance(own, str) else own)})
-    if short := [text for _, text in texts if len(text.split()) < SHINGLE]:
-        raise ValueError(f"notices need at least {SHINGLE} words: {short}")
-    known = [(name, w, {" ".join(w[i : i + SHINGLE]) for i in range(len(w) - SHINGLE + 1)}) for name, w in ((n, t.split()) for n, t in texts)]
+    if empty := [name for name, text in texts if not text]:
+        raise ValueError(f"notices without a word: {empty}")
+    known = [(name, w, {" ".join(w[i : i + SHINGLE]) for i in range(max(1, len(w) - SHINGLE + 1))}) for name, w in ((n, t.split()) for n, t in texts)]
     vocabulary = sorted({s for _, _, shingles in known for s in shingles})
     rows = [
-        (i, name, 1 << (len(w) - 1).bit_length(), sorted(shingles), _rivals(shingles, (other for n, _, other in known if n != name)))
+        (i, name, 1 << (len(w) - 1).bit_length(), min(SHINGLE, len(w)), sorted(shingles), _rivals(shingles, (other for n, _, other in known if n != name)))
         for i, (name, w, shingles) in enumerate(known)
     ]
-    templates = docs.sparkSession.createDataFrame(rows, "id int, license string, step int, notice array<string>, rivals array<array<string>>")
-    banded = templates.select("id", "step", F.explode(_bands(F.col("notice"))).alias("at")).select("id", "step", "at.*")
+    templates = docs.sparkSession.createDataFrame(rows, "id int, license string, step int, size int, notice array<string>, rivals array<array<string>>")
+    banded = templates.select("id", "step", "size", F.explode(_bands(F.col("notice"))).alias("at")).select("id", "step", "size", "at.*")
 
     plain = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "))
     needed = _needed_words(shingles for _, _, shingles in known)
     mentions = F.exists(F.array(F.lower("text")), lambda text: reduce(Column.__or__, (text.contains(word) for word in needed)))
     words = docs.where(mentions).select("doc_id", F.split(plain, " ").alias("words"))
-    steps = words.select("doc_id", "words", F.explode(F.lit(sorted({row[2] for row in rows}))).alias("step"))
+    classes = F.array(*(F.struct(F.lit(step).alias("step"), F.lit(size).alias("size")) for step, size in sorted({row[2:4] for row in rows})))
+    steps = words.select("doc_id", "words", F.inline(classes))
 
     def window(begin: Column) -> Column:
-        shingles = _shingles(F.slice("words", begin + 1, 2 * F.col("step")))
+        shingles = _shingles(F.slice("words", begin + 1, 2 * F.col("step")), F.col("size"))
         return F.struct(begin.alias("first_word"), F.filter(shingles, lambda s: s.isin(vocabulary)).alias("shingles"))
 
     windows = F.transform(F.sequence(F.lit(0), F.size("words") - 1, F.col("step")), window)
-    windows = steps.select("doc_id", "step", F.explode(F.filter(windows, lambda w: F.size(w["shingles"]) > 0)).alias("window")).select("doc_id", "step", "window.*")
-    retrieved = windows.select("*", F.explode(_bands(F.col("shingles"))).alias("at")).select("doc_id", "step", "first_word", "shingles", "at.*")
+    windows = steps.select("doc_id", "step", "size", F.explode(F.filter(windows, lambda w: F.size(w["shingles"]) > 0)).alias("window")).select("doc_id", "step", "size", "window.*")
+    retrieved = windows.select("*", F.explode(_bands(F.col("shingles"))).alias("at")).select("doc_id", "step", "size", "first_word", "shingles", "at.*")
     similarity = F.size(F.array_intersect("shingles", "notice")) / F.size("notice")
     found = (
-        retrieved.join(F.broadcast(banded), ["step", "band", "low"])  # a row per notice and band
-        .join(F.broadcast(templates.drop("step")), "id")  # a row per notice
+        retrieved.join(F.broadcast(banded), ["step", "size", "band", "low"])  # a row per notice and band
+        .join(F.broadcast(templates.drop("step", "size")), "id")  # a row per notice
         .where(F.forall("rivals", lambda telling: F.arrays_overlap(telling, "shingles")))
         .select("doc_id", "license", "first_word", similarity.alias("similarity"))
         .where(F.col("similarity") >= SIMILARITY)

@@ -37,6 +37,8 @@ def _gnu(family: str, version: str) -> list[str]:
     return [
         *(f"{lead} the {name}{v}" for lead in ("under", "of") for v in (f", version {number}", f" v{number}", f" {number}")),
         f"version {number} of the {name}",
+        f"under {family}v{number}",
+        f"under the {family}v{number}",
         *_under(f"{family}v{number} license", f"{family} v{number}", f"{family} version {number}", f"{family}-{version}"),
         f"{published}, either version {number} of the License",
         f"{published}; version {number} of the License",
@@ -94,6 +96,7 @@ NOTICES: dict[str, list[str]] = {
     **{name: _gnu(*name.split("-")) for name in _GNU_TITLES},
     "ISC": [
         *_under("ISC License"),
+        "SPDX-License-Identifier: ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice",
         "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice",
     ],
@@ -101,10 +104,21 @@ NOTICES: dict[str, list[str]] = {
         *_under("MIT License"),
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "https://opensource.org/licenses/MIT",
+        "MIT License Copyright",
+        "SPDX-License-Identifier: MIT",
+    ],
+    "MIT-0": [
+        *_under("MIT No Attribution License"),
+        "MIT No Attribution Copyright",
+        "SPDX-License-Identifier: MIT-0",
     ],
     "MPL-2.0": [
         *(f"{lead} the Mozilla Public License{v} 2.0" for lead in ("under", "of") for v in (", v.", ", version", "", " v")),
         "Mozilla Public License Version 2.0 1. Definitions",
         "SPDX-License-Identifier: MPL-2.0",
     ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain",
+        "SPDX-License-Identifier: Unlicense",
+    ],
 }

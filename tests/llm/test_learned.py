@@ -58,7 +58,26 @@ def test_notices_are_found_wherever_they_stand(documents):
     assert found == {**{(i, name): 1.0 for i, (name, _) in enumerate(notices)}, **{(last, name): 1.0 for name in versioned}}
     assert license_notices(docs.limit(0)).count() == 0
     with pytest.raises(ValueError):
-        license_notices(docs, {"short": "free to use"})
+        license_notices(docs, {"empty": "--"})
+
+
+def test_short_tags_are_found_exactly(documents):
+    filler = "some words of a source file " * 9
+    wanted = {
+        "// SPDX-License-Identifier: MIT": {"MIT"},
+        "# SPDX-License-Identifier: MIT-0": {"MIT-0"},
+        f"{filler} SPDX-License-Identifier: (MIT OR Unlicense) {filler}": {"MIT"},
+        f"{filler} Released under GPLv3. {filler}": {"GPL-3.0"},
+        "published under the LGPLv3": {"LGPL-3.0"},
+        "MIT License\n\nCopyright (c) some year": {"MIT"},
+        "SPDX License: see the MIT identifier": set(),
+        "SPDX-License-Identifier:": set(),
+        "it came under GPLv4": set(),
+    }
+    rows = license_notices(documents(list(wanted))).collect()
+    assert {(r.doc_id, r.license, r.similarity) for r in rows} == {(i, name, 1.0) for i, names in enumerate(wanted.values()) for name in names}
+    own = license_notices(documents(["Free to use, they say", "free for use"]), {"short": "free to use", "one": "say"}).collect()
+    assert sorted((r.doc_id, r.license) for r in own) == [(0, "one"), (0, "short")]
 
 
 def test_usual_wordings_name_their_licence(documents):
