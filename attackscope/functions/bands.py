@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Band names as they appear inside report column names, longest first, so
-# that ``very_high`` is not read as ``high``.
-_BAND_SEARCH_ORDER = ("very_high", "high", "low", "normal")
-
 
 def band_of(value: Column, q25: Column, q75: Column, q95: Column) -> Column:
     """``low`` if at most q25, ``normal`` if at most q75, ``high`` if at most q95, else ``very_high``.
@@ -36,10 +32,7 @@ def band_count_column(metric: str, band: str) -> str:
 
 def band_from_name(col: Column) -> Column:
     """The band named inside a report column name; null when none is named."""
-    expr = F.lit(None).cast("string")
-    for band in reversed(_BAND_SEARCH_ORDER):
-        expr = F.when(col.contains(band), F.lit(band)).otherwise(expr)
-    return expr
+    return F.nullif(F.regexp_extract(col, "_category_(.+)_count$", 1), F.lit(""))
 
 
 def metric_from_name(col: Column) -> Column:

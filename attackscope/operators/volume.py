@@ -338,6 +338,6 @@ def band_report_long(report: DataFrame) -> DataFrame:
     return long.select(
         "malware_name",
         metric_from_name(F.col("column_name")).alias("metric"),
-        band_from_name(F.regexp_extract(F.col("column_name"), "_category_(.*)$", 1)).alias("band"),
+        band_from_name(F.col("column_name")).alias("band"),
         F.col("count").cast("bigint").alias("count"),
     )
